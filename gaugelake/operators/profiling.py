@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugelake.frames import union_all
 from gaugelake.functions import rules
 from gaugelake.functions.measures import is_missing, percent
-from gaugelake.operators.validation import classify, with_eventtime
+from gaugelake.operators.validation import GOOD_OUTCOME, classify, with_eventtime
 
 _RULE_FLAGS = {
     "bad_date": rules.BAD_DATE,
@@ -28,6 +29,19 @@ def reason_shares(raw: DataFrame) -> DataFrame:
     ).where(F.col("bad_reason").isNotNull())
 
 
+def run_outcomes(raw: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Each run's rows per outcome. The good ones are the rest, and need no second validation."""
+    rows, good = F.col("count"), F.lit(GOOD_OUTCOME)
+    delivered = raw.groupBy("run_id", good.alias("outcome")).count()
+    rejected = rejects.groupBy("run_id", F.col("bad_reason").alias("outcome")).count()
+    return (
+        union_all([delivered, rejected, rejected.withColumns({"outcome": good, "count": -rows})])
+        .groupBy("run_id", "outcome")
+        .agg(F.sum(rows).alias("row_count"))
+        .where(F.col("row_count") > 0)
+    )
+
+
 def violation_combinations(raw: DataFrame) -> DataFrame:
     """Rows and stations per combination of broken rules, each rule tested on its own."""
     broken = rules.basic_rules()

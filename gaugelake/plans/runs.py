@@ -14,11 +14,14 @@ from gaugelake.operators.validation import bad_rows
 from gaugelake.plans.ingest import GOOD_STORED, REJECTS_STORED
 from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.storage.lake import Lake
-from gaugelake.storage.table import Table
+from gaugelake.storage.table import Folders, Table
 
 RUN_FINISHED = "run finished"
 
 _JOURNAL = "_finished_runs"
+_STAGING_LOG = "staged_runs"
+
+_Commit = Callable[[int], None]
 
 
 def run_ids(runs: DataFrame) -> list[int]:
@@ -30,16 +33,18 @@ def overwrite_runs(
     good: Table, raw: DataFrame, runs: DataFrame, progress: Progress = log_progress
 ) -> None:
     """Let each run replace the days it keeps rows for. A run that keeps none changes nothing."""
-    commit = _stage_days(good, raw, runs)
-    for run_id in run_ids(runs):
+    queue = run_ids(runs)
+    commit = _stage_days(good, raw, runs, queue)
+    for run_id in queue:
         commit(run_id)
         progress(GOOD_STORED, run_id)
 
 
 def quarantine_runs(bad: Table, raw: DataFrame, runs: DataFrame) -> None:
     """Append each run's rejects, unless the table has them already."""
-    commit = _stage_rejects(bad, raw, runs)
-    for run_id in run_ids(runs):
+    queue = run_ids(runs)
+    commit = _stage_rejects(bad, raw, runs, queue)
+    for run_id in queue:
         commit(run_id)
 
 
@@ -48,17 +53,14 @@ def ingest_runs(
 ) -> list[int]:
     """Apply the unfinished runs to both tables, record each as finished, and return their ids.
 
-    A run that was stopped midway is simply applied again: its days are replaced by the same
-    rows, and the bad table knows whether its rejects were stored.
+    Each table notes a run in the commit that applies it, so of a run that was stopped midway
+    only the missing steps are taken.
     """
     journal = lake.location / _JOURNAL
     finished = {int(name) for name in journal.names()}
     pending = [run_id for run_id in run_ids(runs) if run_id not in finished]
-    if not pending:
-        return []
-    runs = runs.where(F.col("run_id").isin(pending))
-    commit_days = _stage_days(lake.good, raw, runs)
-    commit_rejects = _stage_rejects(lake.bad, raw, runs)
+    commit_days = _stage_days(lake.good, raw, runs, pending)
+    commit_rejects = _stage_rejects(lake.bad, raw, runs, pending)
     for run_id in pending:
         commit_days(run_id)
         progress(GOOD_STORED, run_id)
@@ -70,22 +72,42 @@ def ingest_runs(
     return pending
 
 
-def _stage_days(good: Table, raw: DataFrame, runs: DataFrame) -> Callable[[int], None]:
-    staged = good.stage_batches(kept_rows(raw, runs), F.col("run_id"))
+def _stage_days(good: Table, raw: DataFrame, runs: DataFrame, queue: list[int]) -> _Commit:
+    return _stage(good, kept_rows(raw, runs), queue, "overwrite")
 
-    def commit(run_id: int) -> None:
-        if days := staged.get(run_id):
-            good.commit("overwrite", days, replacing=days)
 
-    return commit
+def _stage_rejects(bad: Table, raw: DataFrame, runs: DataFrame, queue: list[int]) -> _Commit:
+    return _stage(bad, bad_rows(classify_runs(raw, runs), "run_id"), queue, "append")
+
+
+def _stage(table: Table, rows: DataFrame, queue: list[int], operation: str) -> _Commit:
+    """Stage the queued runs that ``table`` has not absorbed, and return how to commit one.
+
+    What was staged is logged. A restart takes it over instead of writing it again, provided that
+    the table has seen no commits since but those of the logged runs.
+    """
+
+    def absorbed(run_id: int) -> bool:
+        return f"run {run_id}" in table.head.notes
 
+    def is_reusable(entry: dict) -> bool:
+        own_commits = sum(map(absorbed, entry["runs"]))
+        return {*wanted} <= {*entry["runs"]} and table.head.number == entry["version"] + own_commits
 
-def _stage_rejects(bad: Table, raw: DataFrame, runs: DataFrame) -> Callable[[int], None]:
-    staged = bad.stage_batches(bad_rows(classify_runs(raw, runs), "run_id"), F.col("run_id"))
+    wanted = [run_id for run_id in queue if not absorbed(run_id)]
+    log = table.location / _STAGING_LOG
+    entries = log.names()
+    staged: dict[int, Folders] = {}
+    if entries and is_reusable(entry := (log / entries[-1]).read_json()):
+        staged = dict(entry["staged"])
+    elif wanted:
+        staged = table.stage_batches(rows.where(F.col("run_id").isin(wanted)), F.col("run_id"))
+        entry = {"version": table.head.number, "runs": wanted, "staged": list(staged.items())}
+        (log / f"{len(entries):010d}.json").create_json(entry)
 
     def commit(run_id: int) -> None:
-        note = f"run {run_id}"
-        if run_id in staged and note not in bad.head.notes:
-            bad.commit("append", staged[run_id], notes={note: True})
+        if run_id in staged and not absorbed(run_id):
+            replacing = staged[run_id] if operation == "overwrite" else ()
+            table.commit(operation, staged[run_id], replacing, notes={f"run {run_id}": True})
 
     return commit

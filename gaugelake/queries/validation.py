@@ -89,16 +89,11 @@ FROM checked GROUP BY ALL
 
 def public_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate against the source's published formats, quarantine what fails, count outcomes."""
-    rows = validation.classify(read_dataset(spark, data_dir, "raw_observations"), strict=True)
-    failed = F.col("bad_reason").isNotNull()
+    raw = read_dataset(spark, data_dir, "raw_observations")
     quarantine = working_lake(spark).table("strict_rejects")
-    quarantine.create(extended(RUN_OBSERVATION, bad_reason=TEXT)).append(rows.where(failed))
-    stored = quarantine.read()
-    return (
-        stored.unionByName(rows.where(~failed).select(stored.columns))
-        .groupBy("run_id", validation.outcome())
-        .agg(F.count("*").alias("row_count"))
-    )
+    quarantine.create(extended(RUN_OBSERVATION, bad_reason=TEXT))
+    quarantine.append(validation.classify(raw, strict=True).where(F.isnotnull("bad_reason")))
+    return profiling.run_outcomes(raw, quarantine.read())
 
 
 PUBLIC_SCHEMA_VALIDATION_SQL = f"""

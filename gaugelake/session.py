@@ -1,6 +1,6 @@
 """Spark sessions and their settings. Library functions use whatever session they are given."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -27,13 +27,13 @@ def session_builder(local_cores: int | None = None) -> SparkSession.Builder:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Tune one call with a setting that affects speed only, unless the session has its own."""
-    unset = spark.conf.get(key, None) is None
-    if unset:
-        spark.conf.set(key, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Tune one call with settings that leave results alone, unless the session has its own."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        if unset:
+        for key in unset:
             spark.conf.unset(key)

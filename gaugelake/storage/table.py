@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from gaugelake import schemas
 from gaugelake.frames import empty_frame
 from gaugelake.functions.time import event_day
-from gaugelake.session import default_setting
+from gaugelake.session import default_settings
 from gaugelake.storage.location import Location, OwnFiles
 
 # Folders by ISO day. A table that is not stored by day has the single key WHOLE_TABLE.
@@ -38,10 +38,15 @@ Notes = Mapping[str, Any]
 
 _FILES = schemas.columns(event_day=schemas.DAY, file_path=schemas.TEXT, size_bytes=schemas.LONG)
 
-# Listing a folder and creating a file take time whatever their size. So folders are listed by one
-# task per core rather than one each, and the files of a small write are spread over all cores.
+# Spark would list each folder in a task of its own; one task per core is much quicker.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+_DAY_WRITE_SETTINGS = {
+    # Creating a file takes time whatever its size, so even a small write uses all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # Unlike the legacy default, this type has statistics by which readers can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 def days_in(rows: DataFrame) -> list[str]:
@@ -272,7 +277,7 @@ class Table:
 
     def _scan(self, paths: list[str], source: str, schema: StructType | None = None) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
-        with default_setting(self.spark, _LISTING_TASKS, cores):
+        with default_settings(self.spark, {_LISTING_TASKS: cores}):
             return self.spark.read.load(paths, source, schema, basePath=self._data.path)
 
     def _write(self, rows: DataFrame, name: str, partitioning: list[str], rebalance: bool) -> None:
@@ -285,7 +290,7 @@ class Table:
         rows = rows.select(*declared, *partitioning)
         if rebalance:
             rows = rows.hint("rebalance", *partitioning)
-        with default_setting(rows.sparkSession, _SMALLEST_TASK, "1k"):
+        with default_settings(rows.sparkSession, _DAY_WRITE_SETTINGS if self.head.by_day else {}):
             rows.write.partitionBy(partitioning).parquet((self._data / name).path)
 
     def _paths(self, state: Version, days: Days | None) -> list[str]:

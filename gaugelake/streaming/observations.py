@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugelake.domain import clock_ms
-from gaugelake.frames import cached, literal_frame
+from gaugelake.frames import literal_frame
 from gaugelake.operators.deliveries import day_owners, kept_rows, owned_rows
 from gaugelake.operators.validation import bad_rows, classify, good_rows, stamped
 from gaugelake.plans.ingest import GOOD_STORED
@@ -27,13 +27,13 @@ def route(raw: DataFrame, lake: Lake, progress: Progress = log_progress) -> Data
     """Append every row to the good or the bad table, stamped with the time of its batch."""
 
     def store(batch: Batch) -> None:
-        with cached(classify(stamped(batch.rows, clock_ms()))) as rows:
-            if batch.is_new_to(lake.good):
-                lake.good.append(good_rows(rows), batch.receipt)
-            progress(GOOD_STORED, batch.number)
-            if batch.is_new_to(lake.bad):
-                lake.bad.append(bad_rows(rows), batch.receipt)
-            progress(BATCH_STORED, batch.number)
+        rows = classify(stamped(batch.rows, clock_ms()))
+        if batch.is_new_to(lake.good):
+            lake.good.append(good_rows(rows), batch.receipt)
+        progress(GOOD_STORED, batch.number)
+        if batch.is_new_to(lake.bad):
+            lake.bad.append(bad_rows(rows), batch.receipt)
+        progress(BATCH_STORED, batch.number)
 
     return into_lake(raw, lake, "route", store)
 
@@ -53,16 +53,15 @@ def keep_newest_runs(
             return
         owners = dict(lake.good.head.notes.get(_DAY_OWNERS, {}))
         accepted, taken_over = [], []
-        with cached(kept_rows(batch.rows, runs)) as kept:
-            for claim in day_owners(kept).collect():
-                day, rank = str(claim.event_day), [claim.ingestion_ts, claim.run_id]
-                if day not in owners or rank > owners[day]:
-                    owners[day] = rank
-                    taken_over.append(day)
-                if rank == owners[day]:
-                    accepted.append((claim.event_day, claim.run_id))
-            rows = owned_rows(kept, literal_frame(lake.spark, accepted, _DAY_OWNER))
-            staged = lake.good.stage(rows)
+        kept = kept_rows(batch.rows, runs)
+        for claim in day_owners(kept).collect():
+            day, rank = str(claim.event_day), [claim.ingestion_ts, claim.run_id]
+            if day not in owners or rank > owners[day]:
+                owners[day] = rank
+                taken_over.append(day)
+            if rank == owners[day]:
+                accepted.append((claim.event_day, claim.run_id))
+        staged = lake.good.stage(owned_rows(kept, literal_frame(lake.spark, accepted, _DAY_OWNER)))
         lake.good.commit("overwrite", staged, taken_over, {**batch.receipt, _DAY_OWNERS: owners})
         progress(BATCH_STORED, batch.number)
 
