@@ -33,13 +33,20 @@ def recover_eventtime(text: Column) -> Column:
     return parse_eventtime(F.regexp_replace(text, _RECOVERABLE_FORMS, "$1T$2$3"))
 
 
+def source_text(time: Column | str = "eventtime") -> Column:
+    """An instant in the form in which the source writes it."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(time), epoch)
+    return F.translate(wall_clock.cast("string"), " ", "T")
+
+
 def day_number(micros: Column) -> Column:
     """Whole UTC days from 1970-01-01 to an instant in epoch microseconds, rounded down."""
     midnight = micros - F.pmod(micros, F.lit(DAY_MICROS))
     return F.call_function("div", midnight, F.lit(DAY_MICROS)).cast("int")
 
 
-def event_day(time: str = "eventtime") -> Column:
+def event_day(time: Column | str = "eventtime") -> Column:
     return F.date_from_unix_date(day_number(F.unix_micros(time))).alias("event_day")
 
 

@@ -30,15 +30,21 @@ def failure_shares(good: DataFrame, bad: DataFrame, min_rows: int = 20) -> DataF
 
 
 def learn_centres(shares: DataFrame, clusters: int, seed: int) -> list[tuple[float, float]]:
-    """The k-means centres of ``shares``, from the least to the most often missing."""
-    if shares.isEmpty():
-        return [(0.0, 0.0)]
+    """The k-means centres of ``shares``, from the least to the most often missing.
+
+    With no more distinct points than ``clusters``, each point is a centre.
+    """
+    few = shares.select(SHARES).distinct().take(clusters + 1)
+    if len(few) <= clusters:
+        return sorted(map(tuple, few)) or [(0.0, 0.0)]
     points = shares.select(array_to_vector(F.array(*SHARES)).alias("features"))
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(points)
     return sorted({tuple(centre.tolist()) for centre in model.clusterCenters()})
 
 
-def cluster_stations(good: DataFrame, bad: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
+def cluster_stations(
+    good: DataFrame, bad: DataFrame, clusters: int = 4, seed: int = 0
+) -> DataFrame:
     """Each station's failure shares and nearest centre. Cluster 1 misses the fewest readings."""
     shares = materialize(failure_shares(good, bad))
     missing, rejected = map(F.col, SHARES)

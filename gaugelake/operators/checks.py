@@ -93,6 +93,25 @@ def day_count_differences(good: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def weeks_to_reload(good: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per calendar week, the span of days that hold fewer rows than the source claims.
+
+    Spans do not overlap and are at most a week long, so each can be one chunk of a backfill.
+    """
+    return (
+        day_count_differences(good, reports)
+        .where(F.col("difference") < 0)
+        .groupBy(F.trunc("event_day", "week").alias("week_start"))
+        .agg(
+            F.min("event_day").alias("start_day"),
+            F.max("event_day").alias("end_day"),
+            F.count("*").alias("short_days"),
+            F.count_if(F.col("stored_rows") == 0).alias("empty_days"),
+            F.sum(-F.col("difference")).alias("lacking_rows"),
+        )
+    )
+
+
 def value_ranges(good: DataFrame, bounds: tuple[int, int] = PLAUSIBLE_RANGE) -> DataFrame:
     """Per datatype, the extremes of its measurements and how many lie outside ``bounds``."""
     low, high = bounds

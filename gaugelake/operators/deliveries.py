@@ -27,6 +27,16 @@ def dated_within(raw: DataFrame, window: DayWindow) -> DataFrame:
     return raw.where(F.col("date").between(f"{window.start}T00:00:00", f"{window.end}T23:59:59"))
 
 
+def window_coverage(raw: DataFrame, window: DayWindow) -> DataFrame:
+    """Per day of ``window``, the good rows delivered for it and the runs that delivered them."""
+    return (
+        classify(dated_within(raw, window))
+        .where(F.col("bad_reason").isNull())
+        .groupBy("event_day")
+        .agg(F.count("*").alias("good_rows"), F.count_distinct("run_id").alias("runs"))
+    )
+
+
 def classify_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """The classified rows of listed runs, each with its run's ingestion time and window."""
     return classify(raw.join(runs, "run_id"))

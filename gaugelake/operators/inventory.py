@@ -125,3 +125,36 @@ def orphans(files: DataFrame, snapshots: DataFrame) -> DataFrame:
         .where(F.col("modified_at") < F.col("last_commit"))
         .select("file_path", "table_name", "size_bytes", "modified_at", cause.alias("cause"))
     )
+
+
+def footprint(files: DataFrame, snapshots: DataFrame, keep: int = VERSIONS_KEPT) -> DataFrame:
+    """Each table's files and bytes by ``status``, which tells what maintenance would free.
+
+    Files are 'live', 'retained' for a kept snapshot, 'released' by expiry, an 'orphan', or
+    'in flight' if a write that is still running may yet commit them.
+    """
+    position = F.struct(*_SNAPSHOT_ORDER)
+
+    def commits(role: str) -> DataFrame:
+        snapshot_id = F.col("snapshot_id").alias(f"{role}_snapshot_id")
+        return snapshots.select("table_name", snapshot_id, position.alias(role))
+
+    kept = (
+        kept_snapshots(snapshots, keep)
+        .groupBy("table_name")
+        .agg(F.min(position).alias("oldest_kept"), F.max("committed_at").alias("last_commit"))
+    )
+    status = (
+        F.when(F.isnull("added") & (F.col("modified_at") < F.col("last_commit")), "orphan")
+        .when(F.isnull("added"), "in flight")
+        .when(F.isnull("removed"), "live")
+        .when(F.col("removed") <= F.col("oldest_kept"), "released")
+        .otherwise("retained")
+    )
+    return (
+        files.join(commits("added"), ["table_name", "added_snapshot_id"], "left")
+        .join(commits("removed"), ["table_name", "removed_snapshot_id"], "left")
+        .join(kept, "table_name", "left")
+        .groupBy("table_name", status.alias("status"))
+        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes"))
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.measures import is_missing, percent
 from gaugelake.functions.time import event_day
-from gaugelake.schemas import GOOD, READING_KEY
+from gaugelake.schemas import GOOD
 
 # From a target, a source and their key to the merged rows, each with the action taken.
 Merge = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
@@ -62,8 +62,9 @@ def latest_readings(candidates: DataFrame) -> DataFrame:
     into merges. A row without a ``candidates`` count of its own stands for one.
     """
     rank = F.struct("ingestion_ts", (~is_missing()).alias("measured"), "value", "attributes_arr")
+    # This aggregate sorts, and is quickest if the first key tells most rows apart in eight bytes.
     return (
-        candidates.groupBy(READING_KEY)
+        candidates.groupBy("eventtime", "station", "datatype")
         .agg(
             F.max(rank).alias("winner"),
             F.sum(F.coalesce("candidates", F.lit(1))).alias("candidates"),

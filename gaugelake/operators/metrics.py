@@ -26,6 +26,11 @@ def rows_after(good: DataFrame, mark: int) -> DataFrame:
     return good.where(F.col("ingestion_ts") > mark)
 
 
+def newest_load(rows: DataFrame, column: str = "ingestion_ts") -> int | None:
+    """The greatest ingestion time of ``rows``, or None if there are none."""
+    return rows.agg(F.max(column)).first()[0]
+
+
 def station_metrics(good: DataFrame) -> DataFrame:
     """Each station's readings, missing readings and their percentage."""
     return good.groupBy("station").agg(*observation_counts()).select("*", missing_pct())
@@ -89,23 +94,25 @@ def backlog(state: DataFrame, good: DataFrame) -> DataFrame:
     have passed, which leaves at most one row per mark and day however many loads there are.
     """
     mark = "last_ingestion_ts_ms"
-    loads = good.groupBy("ingestion_ts", event_day()).agg(F.count("*").alias("rows"))
+    passed = F.size(F.filter("marks", lambda value: value < F.col("ingestion_ts")))
     bands = (
-        loads.withColumn("marks", state.agg(F.collect_set(mark)).scalar())
-        .withColumn("passed", F.filter("marks", lambda value: value < F.col("ingestion_ts")))
-        .groupBy("passed", "event_day")
-        .agg(F.sum("rows").alias("rows"))
+        good.groupBy("ingestion_ts", event_day())
+        .agg(F.count("*").alias("rows"))
+        .withColumn("marks", state.agg(F.collect_set(mark)).scalar())
+        .groupBy("marks", passed.alias("passed"), "event_day")
+        .agg(F.sum("rows").alias("rows"), F.max("ingestion_ts").alias("newest"))
     )
-    pending = (
-        bands.select("*", F.explode("passed").alias(mark))
+    pending = F.col("newest") > F.col(mark)
+    findings = {
+        "newest_ingestion_ts": F.max("newest"),
+        "pending_rows": F.sum(F.when(pending, F.col("rows"))),
+        "pending_days": F.size(F.collect_set(F.when(pending, F.col("event_day")))).cast("bigint"),
+    }
+    per_mark = (
+        bands.select("*", F.explode_outer("marks").alias(mark))
         .groupBy(mark)
-        .agg(
-            F.sum("rows").alias("pending_rows"), F.count_distinct("event_day").alias("pending_days")
-        )
+        .agg(*[finding.alias(name) for name, finding in findings.items()])
     )
-    newest = good.agg(F.coalesce(F.max("ingestion_ts"), F.lit(0))).scalar()
-    return (
-        state.join(pending, mark, "left")
-        .fillna({"pending_rows": 0, "pending_days": 0})
-        .select(*state.columns, newest.alias("newest_ingestion_ts"), "pending_rows", "pending_days")
+    return state.join(per_mark, mark, "left").select(
+        *state.columns, *[F.coalesce(name, F.lit(0)).alias(name) for name in findings]
     )

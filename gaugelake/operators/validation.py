@@ -10,7 +10,7 @@ from gaugelake.functions.rules import (
     parse_integer,
     published_format_rules,
 )
-from gaugelake.functions.time import event_day, parse_eventtime
+from gaugelake.functions.time import event_day, parse_eventtime, source_text
 from gaugelake.schemas import BAD, GOOD
 
 GOOD_OUTCOME = "good"
@@ -37,6 +37,23 @@ def classify(raw: DataFrame, strict: bool = False) -> DataFrame:
     return with_eventtime(raw).withColumn("bad_reason", first_broken(rules))
 
 
+def reclassify(good: DataFrame) -> DataFrame:
+    """Stored good rows as they would have been delivered, with the first rule that they break."""
+    return good.withColumns(
+        {
+            "date": source_text(),
+            "attributes": F.array_join("attributes_arr", ",", ""),
+            "bad_reason": first_broken(basic_rules()),
+        }
+    )
+
+
+def slimmed(classified: DataFrame, *carried: str) -> DataFrame:
+    """Only what `good_rows` and `bad_rows` need, for rows that are cached between the two."""
+    delivered_date = F.when(F.isnotnull("bad_reason"), F.col("date"))
+    return classified.withColumn("date", delivered_date).select(*BAD.names, "eventtime", *carried)
+
+
 def normalise(rows: DataFrame, *carried: str) -> DataFrame:
     """Valid rows in the shape of the good table, with their day and any ``carried`` columns."""
     derived = {

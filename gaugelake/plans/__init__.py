@@ -1 +1 @@
-"""Batch jobs that change a lake. Each can be stopped at any point and run again."""
+"""Batch jobs on a lake. Each can be stopped at any point and run again."""

@@ -1,14 +1,16 @@
 """Reload a window of days chunk by chunk, so that a stop costs at most one chunk's work."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.domain import DayWindow
 from gaugelake.frames import literal_frame
 from gaugelake.functions.measures import is_missing
-from gaugelake.operators.deliveries import dated_within, kept_rows, newest_rows
+from gaugelake.operators.deliveries import dated_within, day_owners, kept_rows, owned_rows
 from gaugelake.plans.progress import Progress, log_progress
-from gaugelake.schemas import DAY, LONG, columns
+from gaugelake.schemas import DAY, DAY_OWNER, LONG, columns
 from gaugelake.storage.table import Table
 
 CHUNK_FINISHED = "chunk finished"
@@ -27,17 +29,29 @@ def backfill(
     """Replace each day of ``chunks`` by its newest run's rows; return the days replaced per chunk.
 
     A chunk is recorded under ``name`` in the very commit that replaces its days. Calling again
-    with that name resumes the backfill, and another name starts afresh.
+    with that name resumes the backfill, and another name starts afresh. The days' owners are
+    found in one pass for all chunks, so each chunk reads only its own dates of its own runs.
     """
-    replaced = {}
-    for chunk in chunks:
-        note = f"backfill {name} {chunk}"
-        if note not in good.head.notes:
-            days = good.stage(newest_rows(kept_rows(dated_within(raw, chunk), runs)))
-            good.commit("overwrite", days, replacing=days, notes={note: len(days)})
-            progress(CHUNK_FINISHED, chunk)
-        replaced[chunk] = good.head.notes[note]
-    return replaced
+    notes = {chunk: f"backfill {name} {chunk}" for chunk in chunks}
+    pending = [chunk for chunk in chunks if notes[chunk] not in good.head.notes]
+    owners = _owners_of_days(raw, runs, pending)
+    for chunk in pending:
+        own = {day: owners[day] for day in chunk.days() if day in owners}
+        delivered = dated_within(raw, chunk).where(F.col("run_id").isin(set(own.values())))
+        claims = literal_frame(good.spark, own.items(), DAY_OWNER)
+        days = good.stage(owned_rows(kept_rows(delivered, runs), claims))
+        good.commit("overwrite", days, replacing=days, notes={notes[chunk]: len(days)})
+        progress(CHUNK_FINISHED, chunk)
+    return {chunk: good.head.notes[note] for chunk, note in notes.items()}
+
+
+def _owners_of_days(raw: DataFrame, runs: DataFrame, chunks: list[DayWindow]) -> dict[date, int]:
+    """The newest run of each day from the first to the last of ``chunks``."""
+    if not chunks:
+        return {}
+    span = DayWindow(min(chunk.start for chunk in chunks), max(chunk.end for chunk in chunks))
+    owners = day_owners(kept_rows(dated_within(raw, span), runs))
+    return dict(owners.select(DAY_OWNER.names).collect())
 
 
 def backfill_report(good: Table, replaced: dict[DayWindow, int], before: int) -> DataFrame:
@@ -45,8 +59,10 @@ def backfill_report(good: Table, replaced: dict[DayWindow, int], before: int) ->
     days = [(day, c.start, c.end, count) for c, count in replaced.items() for day in c.days()]
     covered = [day for day, *_ in days]
     old = good.read(covered, before).groupBy("event_day").agg(F.count("*").alias("rows_before"))
-    new = good.read(covered).groupBy("event_day").agg(
-        F.count("*").alias("rows_after"), F.count_if(is_missing()).alias("missing_after")
+    new = (
+        good.read(covered)
+        .groupBy("event_day")
+        .agg(F.count("*").alias("rows_after"), F.count_if(is_missing()).alias("missing_after"))
     )
     counts = ["rows_before", "rows_after", "missing_after"]
     return (

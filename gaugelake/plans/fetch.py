@@ -29,26 +29,29 @@ def download(
     retry pages that stayed unavailable or came back broken. Pages landed by an earlier, perhaps
     stopped, download are not fetched again.
     """
-    spark = requests.sparkSession
-    landing = Location(spark, landing_path)
-    attempts = attempt_log(empty_frame(spark, RESPONSE))
-    if landing.names():
-        attempts = materialize(attempt_log(read_responses(spark, landing.path)))
+    landing = Location(requests.sparkSession, landing_path)
+    attempts = _attempts_in(landing)
     for _ in range(sweeps):
-        wanted = materialize(missing_pages(requests, attempts, service.page_size).where("retryable"))
+        lacking = missing_pages(requests, attempts, service.page_size)
+        wanted = materialize(lacking.where("retryable"))
         if wanted.isEmpty():
             break
         folder = landing / f"sweep-{len(landing.names()):06d}"
         next_id = attempts.agg(F.coalesce(F.max("page_id"), F.lit(0)) + 1).scalar()
-        fetched = fetch_pages(wanted, service)
-        land_responses(
-            fetched.withColumn("page_id", next_id + F.monotonically_increasing_id()), folder.path
-        )
-        attempts = attempts.unionByName(materialize(attempt_log(read_responses(spark, folder.path))))
+        page_id = next_id + F.monotonically_increasing_id()
+        land_responses(fetch_pages(wanted, service).withColumn("page_id", page_id), folder.path)
+        attempts = attempts.unionByName(_attempts_in(folder))
         progress(SWEEP_LANDED, folder.path)
     return _completeness(requests, attempts, service.page_size)
 
 
+def _attempts_in(folder: Location) -> DataFrame:
+    """The log of the attempts landed in ``folder``, stored so that each body is read only once."""
+    if not folder.names():
+        return attempt_log(empty_frame(folder.spark, RESPONSE))
+    return materialize(attempt_log(read_responses(folder.spark, folder.path)))
+
+
 def _completeness(requests: DataFrame, attempts: DataFrame, page_size: int) -> DataFrame:
     landed = (
         attempts.groupBy(PAGE_KEY)

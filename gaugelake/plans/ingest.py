@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from gaugelake.domain import DayWindow
 from gaugelake.frames import cached
+from gaugelake.functions.time import event_day
 from gaugelake.operators.page_audit import unusable_responses
 from gaugelake.operators.pages import assess, counted_pages, flatten_pages
-from gaugelake.operators.validation import bad_rows, classify, good_rows, stamped
+from gaugelake.operators.validation import bad_rows, classify, good_rows, slimmed, stamped
 from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.schemas import TEXT, columns
 from gaugelake.storage.lake import Lake
@@ -50,8 +51,9 @@ def ingest_responses(
     records = flatten_pages(counted_pages(responses), extra_keys, keep_empty_pages=True)
     is_record = F.col("record_no").isNotNull()
     valid = F.col("bad_reason").isNull()
-    in_window = F.col("event_day").between(window.start, window.end)
-    with cached(classify(stamped(records, ingestion_ts), strict)) as rows:
+    in_window = event_day().between(window.start, window.end)
+    classified = classify(stamped(records, ingestion_ts), strict)
+    with cached(slimmed(classified, "record_no", *extra_keys)) as rows:
         counts = rows.agg(
             F.count_if(~is_record | (F.col("record_no") == 1)),
             F.count_if(valid & in_window),

@@ -9,11 +9,15 @@ What is new is thus decided by versions and not by ingestion times. Replays, shr
 backfills and rollbacks all come out right, and a stop between two steps is made up for later.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from gaugelake.domain import METRICS_JOB
-from gaugelake.operators.metrics import ledger_entries, mark_of, roll_up, swap_entries, updated_at
+from gaugelake.operators.metrics import (
+    ledger_entries,
+    mark_of,
+    newest_load,
+    roll_up,
+    swap_entries,
+    updated_at,
+)
 from gaugelake.plans.marks import store_mark
 from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.plans.transform import MARK_STORED, METRICS_STORED
@@ -28,6 +32,7 @@ _NEWEST_LOAD = "newest load"
 
 
 def ledger_table(lake: Lake) -> Table:
+    """The counts per day and station, created on first use."""
     return lake.table("station_day").create(LEDGER, by_day=True)
 
 
@@ -36,7 +41,7 @@ def refresh_metrics(
 ) -> int:
     """Bring ledger, metrics and mark up to date with the good table, and return the mark."""
     ledger = ledger_table(lake)
-    if days := lake.good.days_changed_since(ledger.head.notes.get(_SOURCE_VERSION, 0)):
+    if days := lake.good.head.days_changed_since(ledger.head.notes.get(_SOURCE_VERSION, 0)):
         entries = ledger.stage(ledger_entries(lake.good.read(days)))
         ledger.commit("overwrite", entries, days, notes={_SOURCE_VERSION: lake.good.head.number})
         progress(LEDGER_STORED, f"{len(days)} days")
@@ -55,15 +60,11 @@ def _absorb_ledger(metrics: Table, ledger: Table, now_ms: int) -> None:
     notes = metrics.head.notes
     absorbed = notes.get(_SOURCE_VERSION)
     if absorbed in ledger.retained():
-        days = ledger.days_changed_since(absorbed)
+        days = ledger.head.days_changed_since(absorbed)
         entries = ledger.read(days)
         totals = swap_entries(metrics.read(), ledger.read(days, absorbed), entries, now_ms)
     else:
         entries = ledger.read()
         totals = updated_at(roll_up(entries), now_ms)
-    newest = max(_newest_load(entries), notes.get(_NEWEST_LOAD, 0))
+    newest = max(newest_load(entries, "max_ingestion_ts") or 0, notes.get(_NEWEST_LOAD, 0))
     metrics.overwrite(totals, notes={_SOURCE_VERSION: ledger.head.number, _NEWEST_LOAD: newest})
-
-
-def _newest_load(entries: DataFrame) -> int:
-    return entries.agg(F.max("max_ingestion_ts")).first()[0] or 0

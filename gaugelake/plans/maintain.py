@@ -13,7 +13,8 @@ from gaugelake.operators.inventory import kept_snapshots, layout, released_files
 from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.schemas import DAY, INT, columns
 from gaugelake.storage.lake import Lake
-from gaugelake.storage.table import Days, Table
+from gaugelake.storage.table import Table
+from gaugelake.storage.versions import Days
 
 REWRITE_STAGED = "rewrite staged"
 TABLE_COMPACTED = "table compacted"

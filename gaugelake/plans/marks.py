@@ -16,15 +16,14 @@ _MARK = "last_ingestion_ts_ms"
 
 def seed_mark(state: Table, job: str, now_ms: int) -> None:
     """Give ``job`` the mark 0, unless it has a state row."""
-    stored = state.read()
-    if stored.where(F.col("job_name") == job).isEmpty():
-        seed = literal_frame(state.spark, [(job, 0, now_ms)], STATE)
-        state.overwrite(insert_absent(stored, seed, _KEY))
+    if state.read().where(F.col("job_name") == job).isEmpty():
+        store_mark(state, job, 0, now_ms)
 
 
 def store_mark(state: Table, job: str, mark: int, now_ms: int) -> None:
     """Replace or insert the state row of ``job`` and leave the others alone."""
-    _upsert(state, literal_frame(state.spark, [(job, mark, now_ms)], STATE))
+    others = state.read().where(F.col("job_name") != job)
+    state.overwrite(others.unionByName(literal_frame(state.spark, [(job, mark, now_ms)], STATE)))
 
 
 def advance_marks(state: Table, good: DataFrame, now_ms: int, new_jobs: list[str]) -> DataFrame:
@@ -38,11 +37,7 @@ def advance_marks(state: Table, good: DataFrame, now_ms: int, new_jobs: list[str
     moved = jobs.where(F.col("pending_rows") > 0)
     if not moved.isEmpty():
         marks = moved.select("job_name", F.col("newest_ingestion_ts").alias(_MARK))
-        _upsert(state, updated_at(marks, now_ms))
+        state.overwrite(replace_or_insert(state.read(), updated_at(marks, now_ms), _KEY))
     return jobs.select(
         "job_name", F.col(_MARK).alias("old_mark"), F.col("pending_rows").alias("new_rows")
     )
-
-
-def _upsert(state: Table, rows: DataFrame) -> None:
-    state.overwrite(replace_or_insert(state.read(), rows, _KEY))

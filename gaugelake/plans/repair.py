@@ -11,8 +11,8 @@ from gaugelake.operators.quarantine import (
     revalidate,
     with_recovery_action,
 )
-from gaugelake.operators.validation import normalise, stamped
-from gaugelake.plans.ingest import GOOD_STORED
+from gaugelake.operators.validation import bad_rows, normalise, reclassify, stamped
+from gaugelake.plans.ingest import GOOD_STORED, REJECTS_STORED
 from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.schemas import LONG, columns
 from gaugelake.storage.lake import Lake
@@ -51,3 +51,31 @@ def fold_rejects(bad: Table) -> None:
     """Rewrite the bad table with one row per distinct reject and a count of its copies."""
     bad.add_columns(FOLDED)
     bad.overwrite(fold_repeats(bad.read()), bad.head.notes)
+
+
+def mend_stored_rows(lake: Lake, progress: Progress = log_progress) -> DataFrame:
+    """Move invalid rows from the good to the bad table, and correct wrong ``date_epoch_ms``.
+
+    Only days with such a row are rewritten; they are returned with what was done to them. The
+    rejects are stored first, noted with the version they came from, so a restart keeps them once.
+    """
+    millis = F.unix_millis("eventtime")
+    valid, misdated = F.isnull("bad_reason"), ~F.col("date_epoch_ms").eqNullSafe(millis)
+    findings = materialize(
+        reclassify(lake.good.read())
+        .where(~valid | misdated)
+        .groupBy("event_day")
+        .agg(
+            F.count_if(~valid).alias("rows_rejected"),
+            F.count_if(valid).alias("epochs_corrected"),
+        )
+    )
+    if days := [day for (day,) in findings.select("event_day").collect()]:
+        rows = reclassify(lake.good.read(days))
+        note = f"mended version {lake.good.head.number}"
+        if note not in lake.bad.head.notes:
+            lake.bad.append(bad_rows(rows), notes={note: True})
+        progress(REJECTS_STORED, note)
+        mended = lake.good.stage(rows.where(valid).withColumn("date_epoch_ms", millis))
+        lake.good.commit("overwrite", mended, replacing=days)
+    return findings

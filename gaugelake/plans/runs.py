@@ -14,7 +14,8 @@ from gaugelake.operators.validation import bad_rows
 from gaugelake.plans.ingest import GOOD_STORED, REJECTS_STORED
 from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.storage.lake import Lake
-from gaugelake.storage.table import Folders, Table
+from gaugelake.storage.table import Table
+from gaugelake.storage.versions import Folders
 
 RUN_FINISHED = "run finished"
 
@@ -81,33 +82,43 @@ def _stage_rejects(bad: Table, raw: DataFrame, runs: DataFrame, queue: list[int]
 
 
 def _stage(table: Table, rows: DataFrame, queue: list[int], operation: str) -> _Commit:
-    """Stage the queued runs that ``table`` has not absorbed, and return how to commit one.
+    """Stage the queued runs that ``table`` has not absorbed, and return how to commit one."""
+    wanted = [run_id for run_id in queue if not _absorbed(table, run_id)]
+    staged = _staged_before_stop(table, wanted)
+    if wanted and not staged:
+        staged = table.stage_batches(rows.where(F.col("run_id").isin(wanted)), F.col("run_id"))
+        log = table.location / _STAGING_LOG
+        entry = {"version": table.head.number, "runs": wanted, "staged": list(staged.items())}
+        (log / f"{len(log.names()):010d}.json").create_json(entry)
 
-    What was staged is logged. A restart takes it over instead of writing it again, provided that
-    the table has seen no commits since but those of the logged runs.
-    """
+    def commit(run_id: int) -> None:
+        if run_id in staged:
+            replacing = staged[run_id] if operation == "overwrite" else ()
+            table.commit(operation, staged[run_id], replacing, notes={_note(run_id): True})
+
+    return commit
 
-    def absorbed(run_id: int) -> bool:
-        return f"run {run_id}" in table.head.notes
 
-    def is_reusable(entry: dict) -> bool:
-        own_commits = sum(map(absorbed, entry["runs"]))
-        return {*wanted} <= {*entry["runs"]} and table.head.number == entry["version"] + own_commits
+def _staged_before_stop(table: Table, wanted: list[int]) -> dict[int, Folders]:
+    """What a stopped job had staged of the ``wanted`` runs, so that it need not be written again.
 
-    wanted = [run_id for run_id in queue if not absorbed(run_id)]
+    It is taken over only if that job covered all of them, and if the table has seen no commits
+    since but that job's own. Anything else may have released the folders.
+    """
     log = table.location / _STAGING_LOG
     entries = log.names()
-    staged: dict[int, Folders] = {}
-    if entries and is_reusable(entry := (log / entries[-1]).read_json()):
-        staged = dict(entry["staged"])
-    elif wanted:
-        staged = table.stage_batches(rows.where(F.col("run_id").isin(wanted)), F.col("run_id"))
-        entry = {"version": table.head.number, "runs": wanted, "staged": list(staged.items())}
-        (log / f"{len(entries):010d}.json").create_json(entry)
+    if not entries:
+        return {}
+    entry = (log / entries[-1]).read_json()
+    own_commits = sum(_absorbed(table, run_id) for run_id in entry["runs"])
+    if not set(wanted) <= set(entry["runs"]) or table.head.number != entry["version"] + own_commits:
+        return {}
+    return {run_id: folders for run_id, folders in entry["staged"] if run_id in wanted}
 
-    def commit(run_id: int) -> None:
-        if run_id in staged and not absorbed(run_id):
-            replacing = staged[run_id] if operation == "overwrite" else ()
-            table.commit(operation, staged[run_id], replacing, notes={f"run {run_id}": True})
 
-    return commit
+def _note(run_id: int) -> str:
+    return f"run {run_id}"
+
+
+def _absorbed(table: Table, run_id: int) -> bool:
+    return _note(run_id) in table.head.notes

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.domain import METRICS_JOB
-from gaugelake.frames import cached
 from gaugelake.operators.deliveries import kept_rows
 from gaugelake.operators.merge import accumulate
-from gaugelake.operators.metrics import mark_of, rows_after, station_batch
+from gaugelake.operators.metrics import mark_of, newest_load, rows_after, station_batch
 from gaugelake.plans.marks import store_mark
 from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.plans.runs import run_ids
@@ -20,7 +19,7 @@ from gaugelake.storage.lake import Lake
 from gaugelake.storage.scratch import materialize
 from gaugelake.storage.table import Table
 
-ROWS_COUNTED = "new rows counted"
+NEW_ROWS_SOUGHT = "new rows sought"
 METRICS_STORED = "metrics stored"
 MARK_STORED = "mark stored"
 
@@ -42,14 +41,15 @@ def add_new_rows(
     """
     stored_mark = mark_of(lake.state.read(), job)
     mark = max(stored_mark, lake.metrics.head.notes.get(_COUNTED_THROUGH, stored_mark))
-    with cached(station_batch(rows_after(good, mark))) as batch:
-        newest = batch.agg(F.max("batch_max_ingestion_ts_ms")).first()[0]
-        progress(ROWS_COUNTED, job)
-        if newest is not None:
-            mark = newest
-            merged = accumulate(lake.metrics.read(), batch, now_ms)
-            lake.metrics.overwrite(merged, notes={_COUNTED_THROUGH: mark})
-            progress(METRICS_STORED, job)
+    new_rows = rows_after(good, mark)
+    newest = newest_load(new_rows)
+    progress(NEW_ROWS_SOUGHT, job)
+    if newest is not None:
+        mark = newest
+        batch = station_batch(new_rows.where(F.col("ingestion_ts") <= mark))
+        merged = accumulate(lake.metrics.read(), batch, now_ms)
+        lake.metrics.overwrite(merged, notes={_COUNTED_THROUGH: mark})
+        progress(METRICS_STORED, job)
     if mark > stored_mark:
         store_mark(lake.state, job, mark, now_ms)
         progress(MARK_STORED, job)

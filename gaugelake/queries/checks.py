@@ -67,6 +67,23 @@ GROUP BY event_day, source_rows HAVING difference <> 0
 """
 
 
+def reload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chunks of days to load again because the lake lacks rows that the source reports."""
+    return checks.weeks_to_reload(
+        read_dataset(spark, data_dir, "lake_good"),
+        read_dataset(spark, data_dir, "source_day_counts"),
+    )
+
+
+RELOAD_PLAN_SQL = f"""
+SELECT date_trunc('week', event_day)::DATE AS week_start, min(event_day) AS start_day,
+    max(event_day) AS end_day, count(*) AS short_days,
+    count(*) FILTER (stored_rows = 0) AS empty_days,
+    sum(source_rows - stored_rows)::BIGINT AS lacking_rows
+FROM ({CHECK_ROWS_PER_DAY_SQL}) WHERE stored_rows < source_rows GROUP BY week_start
+"""
+
+
 def check_value_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per datatype, the stored measurements against the plausible range."""
     return checks.value_ranges(read_dataset(spark, data_dir, "lake_good"))
@@ -130,7 +147,8 @@ SELECT ingestion_ts, count(station) AS good_rows, coalesce(max(rejects), 0) AS b
     count(*) FILTER (value < 0) AS invalid_rows,
     count(*) FILTER (date_epoch_ms <> millis) AS epoch_mismatches,
     count(*) FILTER (millis > ingestion_ts) AS future_rows,
-    count(*) FILTER (replace(station, ' ', '') = '' OR replace(datatype, ' ', '') = '') AS blank_rows
+    count(*) FILTER (replace(station, ' ', '') = '' OR replace(datatype, ' ', '') = '')
+        AS blank_rows
 FROM good FULL JOIN bad USING (ingestion_ts) GROUP BY ingestion_ts
 """
 

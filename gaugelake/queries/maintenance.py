@@ -93,7 +93,8 @@ surviving AS (
 both_versions AS (
     SELECT event_day, ingestion_ts, false AS restored FROM overwritten
     UNION ALL SELECT event_day, ingestion_ts, true FROM surviving
-    UNION ALL SELECT event_day, ingestion_ts, true FROM stored ANTI JOIN surviving USING (event_day))
+    UNION ALL SELECT event_day, ingestion_ts, true
+    FROM stored ANTI JOIN surviving USING (event_day))
 SELECT event_day, count(*) FILTER (NOT restored) AS rows_before,
     count(*) FILTER (restored) AS rows_after,
     max(ingestion_ts) FILTER (NOT restored) AS ingestion_ts_before,
@@ -168,3 +169,20 @@ FROM history h
 WHERE NOT was_added AND h.modified_at < (
     SELECT max(committed_at) FROM table_snapshots s WHERE s.table_name = h.table_name)
 """
+
+
+def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's bytes that are in use, held for old snapshots, or free to be removed."""
+    return inventory.footprint(*_inventory(spark, data_dir))
+
+
+STORAGE_FOOTPRINT_SQL = f"""
+WITH {_HISTORY}
+SELECT table_name,
+    CASE WHEN file_path IN (SELECT file_path FROM ({ORPHAN_FILES_SQL})) THEN 'orphan'
+         WHEN file_path IN (SELECT file_path FROM ({SNAPSHOT_EXPIRY_SQL})) THEN 'released'
+         WHEN NOT was_added THEN 'in flight'
+         WHEN was_removed THEN 'retained' ELSE 'live' END AS status,
+    count(*) AS files, sum(size_bytes)::BIGINT AS total_bytes
+FROM history GROUP BY table_name, status
+"""

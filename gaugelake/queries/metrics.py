@@ -93,7 +93,7 @@ def restart_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics after each of three waves of loads, each update stopped once and restarted."""
     good = read_dataset(spark, data_dir, "lake_good")
     arrived = [good.where(F.col("ingestion_ts") < F.unix_millis(start_of(d))) for d in WAVE_ENDS]
-    stops = (transform.ROWS_COUNTED, transform.METRICS_STORED, transform.MARK_STORED)
+    stops = (transform.NEW_ROWS_SOUGHT, transform.METRICS_STORED, transform.MARK_STORED)
     lake = create_tables(working_lake(spark))
     waves = []
     for wave, (rows, stop) in enumerate(zip([*arrived, good], stops, strict=True), start=1):
@@ -121,7 +121,8 @@ def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state table after every job, and one new job, moved its mark past the stored rows."""
     state = lake_with(spark, data_dir, "lake_state").state
     good = read_dataset(spark, data_dir, "lake_good")
-    return marks.advance_marks(state, good, RUN_TIME_MS, [SECOND_JOB]).join(state.read(), "job_name")
+    moves = marks.advance_marks(state, good, RUN_TIME_MS, [SECOND_JOB])
+    return moves.join(state.read(), "job_name")
 
 
 WATERMARK_ADVANCE_SQL = f"""
@@ -137,7 +138,9 @@ FROM jobs WHERE new_rows > 0 OR old_time IS NOT NULL
 """
 
 
-def _store_merge(spark: SparkSession, data_dir: str, how: merge.Merge, source: DataFrame) -> DataFrame:
+def _store_merge(
+    spark: SparkSession, data_dir: str, how: merge.Merge, source: DataFrame
+) -> DataFrame:
     target = read_dataset(spark, data_dir, "lake_metrics")
     merged = how(target, metrics.updated_at(source, RUN_TIME_MS), ["station"])
     return working_lake(spark).metrics.create_from(merged).read()
@@ -177,7 +180,8 @@ def merge_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     table = lake_with(spark, data_dir, "lake_metrics").metrics
     added = transform.add_runs(table, *read_deliveries(spark, data_dir), RUN_TIME_MS)
     touches = added.groupBy("station").agg(F.count("*").alias("batches"))
-    return table.read().join(touches, "station", "left").fillna({"batches": 0}).drop("updated_at_ms")
+    totals = table.read().drop("updated_at_ms")
+    return totals.join(touches, "station", "left").fillna({"batches": 0})
 
 
 MERGE_ACCUMULATE_SQL = f"""

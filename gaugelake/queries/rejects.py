@@ -1,4 +1,4 @@
-"""Queries that work through the bad table."""
+"""Queries that work through the bad table and move rows between it and the good table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,24 @@ GROUP BY station, datatype, eventtime, attributes, value
 """
 
 
+def mend_good_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine stored rows that are invalid, correct wrong epochs, and list the days mended."""
+    lake = lake_with(spark, data_dir, "lake_good", "lake_bad")
+    mended = repair.mend_stored_rows(lake)
+    stored = lake.good.read().groupBy("event_day").agg(F.count("*").alias("rows_after"))
+    return mended.join(stored, "event_day", "left").fillna({"rows_after": 0})
+
+
+MEND_GOOD_TABLE_SQL = f"""
+WITH {STORED}
+SELECT event_day, count(*) FILTER (value < 0) AS rows_rejected,
+    count(*) FILTER (value >= 0 AND date_epoch_ms <> floor(epoch_us(eventtime) / 1000))
+        AS epochs_corrected,
+    count(*) FILTER (value >= 0) AS rows_after
+FROM stored GROUP BY event_day HAVING rows_rejected + epochs_corrected > 0
+"""
+
+
 def dedupe_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad table rewritten with one row per reject, however many replays appended it."""
     bad = lake_with(spark, data_dir, "lake_bad").bad

@@ -64,7 +64,8 @@ def missing_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSING_STREAKS_SQL = f"""
 WITH {STORED},
 instants AS (
-    SELECT station, datatype, eventtime, bool_and(value = 99999) AS missing FROM stored GROUP BY ALL)
+    SELECT station, datatype, eventtime, bool_and(value = 99999) AS missing
+    FROM stored GROUP BY ALL)
 SELECT station, datatype, min(eventtime) AS first_time, max(eventtime) AS last_time,
     count(*) AS instants, recovered_at
 FROM (SELECT *, min(eventtime) FILTER (NOT missing) OVER (
@@ -126,7 +127,8 @@ marked AS (
     FROM wet WINDOW along AS (PARTITION BY station ORDER BY epoch_us(eventtime)))
 SELECT station, min(eventtime) AS first_time, max(eventtime) AS last_time, count(*) AS instants,
     sum(amount)::BIGINT AS total_amount, max(hour_amount)::BIGINT AS peak_hour_amount
-FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY station ORDER BY eventtime) AS event FROM marked)
+FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY station ORDER BY eventtime) AS event
+      FROM marked)
 GROUP BY station, event
 """
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugelake.domain import DEFAULT_WINDOW
 from gaugelake.operators import deliveries, profiling, validation
-from gaugelake.queries.shared_sql import BAD_COLUMNS, CHECKED, GOOD_COLUMNS, KEPT, STORED
+from gaugelake.queries.shared_sql import BAD_COLUMNS, CHECKED, GOOD_COLUMNS, IN_MAY, KEPT, STORED
 from gaugelake.queries.workspace import working_lake
 from gaugelake.schemas import RUN_OBSERVATION, TEXT, extended
 from gaugelake.sources.datasets import read_dataset, read_deliveries
@@ -27,6 +28,19 @@ def normalize_bad(spark: SparkSession, data_dir: str) -> DataFrame:
 NORMALIZE_BAD_SQL = f"WITH {KEPT} SELECT {BAD_COLUMNS} FROM delivered WHERE bad_reason IS NOT NULL"
 
 
+def ingest_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the deliveries hold for each day of the ingest window, before anything is loaded."""
+    raw = read_dataset(spark, data_dir, "raw_observations")
+    return deliveries.window_coverage(raw, DEFAULT_WINDOW)
+
+
+INGEST_WINDOW_SQL = f"""
+WITH {CHECKED}
+SELECT event_day, count(*) AS good_rows, count(DISTINCT run_id) AS runs
+FROM checked WHERE bad_reason IS NULL AND event_day {IN_MAY} GROUP BY event_day
+"""
+
+
 def bad_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's rejects by the first rule that they break."""
     return profiling.reason_shares(read_dataset(spark, data_dir, "raw_observations"))

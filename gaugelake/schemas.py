@@ -39,6 +39,7 @@ PAGE_KEY = ["request_id", "page_offset"]
 OBSERVATION = columns(date=TEXT, datatype=TEXT, station=TEXT, attributes=TEXT, value=INT)
 RUN_OBSERVATION = StructType(columns(run_id=LONG).fields + OBSERVATION.fields)
 INGEST_RUN = columns(run_id=LONG, ingestion_ts=LONG, start_day=DAY, end_day=DAY)
+DAY_OWNER = columns(event_day=DAY, run_id=LONG)
 PAGE_REQUEST = columns(request_id=LONG, area_id=LONG, start_day=DAY, end_day=DAY, requested_at=TIME)
 RESPONSE = columns(
     page_id=LONG, request_id=LONG, page_offset=LONG, fetched_at=TIME, http_status=INT, body=TEXT

@@ -5,25 +5,29 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": False}
+
+_ONE_MACHINE_SETTINGS = {
+    # Opening and listing files is nearly free, so small inputs are split over all cores and
+    # folders are listed without starting a Spark job.
+    "spark.sql.files.openCostInBytes": 128 * 1024,
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": 4096,
+    # Jobs are short, so building plans and compiling their code is much of the time.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.sql.artifact.isolation.enabled": False,
+    "spark.sql.codegen.cache.maxEntries": 1000,
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    "spark.ui.showConsoleProgress": False,
+}
 
-def session_builder(local_cores: int | None = None) -> SparkSession.Builder:
-    """A builder that leaves the deployment to ``spark-submit``, or runs on ``local_cores``.
 
-    On one machine, opening and listing files is nearly free, so small inputs are split over all
-    cores and folders are listed without starting a Spark job.
-    """
-    builder = SparkSession.builder.appName("gaugelake").config("spark.sql.session.timeZone", "UTC")
+def session_builder(local_cores: int | None = None) -> SparkSession.Builder:
+    """A builder that leaves the deployment to ``spark-submit``, or runs on ``local_cores``."""
+    builder = SparkSession.builder.appName("gaugelake").config(map=_SETTINGS)
     if local_cores is None:
         return builder
-    return builder.master(f"local[{local_cores}]").config(
-        map={
-            "spark.ui.enabled": False,
-            "spark.ui.showConsoleProgress": False,
-            "spark.sql.shuffle.partitions": local_cores,
-            "spark.sql.files.openCostInBytes": 128 * 1024,
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": 4096,
-        }
-    )
+    builder = builder.master(f"local[{local_cores}]").config(map=_ONE_MACHINE_SETTINGS)
+    return builder.config("spark.sql.shuffle.partitions", local_cores)
 
 
 @contextmanager

@@ -2,22 +2,17 @@
 
 Spark's own partition overwrite deletes a day before it moves the new one in, so a stop in
 between loses the day, and nothing is left to roll back to. Here every Spark write goes to a new
-folder, and a small numbered JSON file then names the folders that make up the table::
+folder, and a version then names the folders that make up the table::
 
     <table>/data/write=<id>/batch=<name>/event_day=<day>/part-*.parquet
     <table>/versions/<number>.json
     <table>/released/<number>.json
-
-Versions name folders, never files, so they grow with the number of days and not with the data.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field, replace
-from datetime import date
-from typing import Any
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,22 +23,20 @@ from gaugelake.frames import empty_frame
 from gaugelake.functions.time import event_day
 from gaugelake.session import default_settings
 from gaugelake.storage.location import Location, OwnFiles
-
-# Folders by ISO day. A table that is not stored by day has the single key WHOLE_TABLE.
-Folders = dict[str, list[str]]
-WHOLE_TABLE = ""
-
-Days = Iterable[date | str]
-Notes = Mapping[str, Any]
+from gaugelake.storage.versions import WHOLE_TABLE, Days, Folders, History, Notes, Version
 
 _FILES = schemas.columns(event_day=schemas.DAY, file_path=schemas.TEXT, size_bytes=schemas.LONG)
 
+_FOLDER_OF_FILE = r".*/(write=.*)/"
+
 # Spark would list each folder in a task of its own; one task per core is much quicker.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _DAY_WRITE_SETTINGS = {
     # Creating a file takes time whatever its size, so even a small write uses all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # A task receives only a few days. Keeping a file open for each saves sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": 16,
     # Unlike the legacy default, this type has statistics by which readers can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -55,33 +48,6 @@ def days_in(rows: DataFrame) -> list[str]:
     return sorted(row.event_day for row in days.collect())
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table after this one had opened it."""
-
-
-@dataclass(frozen=True)
-class Version:
-    """The state of a table after one commit.
-
-    ``changed_in`` holds the number of the version that last changed each day's rows. ``notes``
-    belong to the jobs: stored in the same commit as the rows, they tell a restarted job which
-    input the table has already absorbed.
-    """
-
-    number: int
-    operation: str
-    schema: StructType
-    by_day: bool
-    added_columns: list[str] = field(default_factory=list)
-    folders: Folders = field(default_factory=dict)
-    changed_in: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-    def folder_names(self, days: Days | None = None) -> list[str]:
-        chosen = self.folders if days is None else sorted({str(day) for day in days})
-        return [name for day in chosen for name in self.folders.get(day, [])]
-
-
 class Table:
     """One table, seen at the version that was current when it was first used.
 
@@ -92,14 +58,16 @@ class Table:
     def __init__(self, location: Location):
         self.spark = location.spark
         self.location = location
-        self.name = location.path.rpartition("/")[2]
+        self.name = location.name
+        self._data = location / "data"
+        self._history = History(location)
         self._own = OwnFiles()
         self._head: Version | None = None
 
     # Versions
 
     def exists(self) -> bool:
-        return self._head is not None or bool(self._numbers("versions"))
+        return self._head is not None or self._history.newest() is not None
 
     def create(self, schema: StructType, by_day: bool = False) -> Table:
         """Create the table empty, unless it exists."""
@@ -114,50 +82,75 @@ class Table:
         self._head = Version(0, "create", rows.drop("event_day").schema.toNullable(), by_day)
         try:
             self.commit("create", self.stage(rows))
-        finally:
+        except BaseException:
             self.refresh()
+            raise
         return self
 
     def refresh(self) -> None:
+        """Catch up with what other jobs have committed."""
         self._head = None
 
     @property
     def head(self) -> Version:
+        """The version that this handle reads and builds on."""
         if self._head is None:
-            numbers = self._numbers("versions")
-            if not numbers:
+            newest = self._history.newest()
+            if newest is None:
                 raise FileNotFoundError(f"no table at {self.location.path}")
-            self._head = self._load(numbers[-1])
+            self._head = self._history.load(newest)
         return self._head
 
     def retained(self) -> list[int]:
         """The numbers of the versions that can still be read, oldest first."""
-        oldest = max(self._numbers("released"), default=0)
-        return [n for n in self._numbers("versions") if oldest <= n <= self.head.number]
+        return [number for number in self._history.retained() if number <= self.head.number]
 
     def version(self, number: int | None = None) -> Version:
         if number is None or number == self.head.number:
             return self.head
         if number not in self.retained():
             raise LookupError(f"version {number} of {self.location.path} is not retained")
-        return self._load(number)
+        return self._history.load(number)
 
-    def days_changed_since(self, number: int) -> list[str]:
-        """The days that gained, lost or changed rows after that version. Compaction is no change."""
-        return sorted(day for day, changed in self.head.changed_in.items() if changed > number)
+    def restore(self, number: int) -> None:
+        """Make a retained version current again, as a new version and without copying rows."""
+        old = self.version(number)
+        successor = self.head.successor("restore", old.folders, self.head.folder_names())
+        self._publish(replace(successor, schema=old.schema, notes=old.notes))
+
+    def expire(self, keep: int) -> list[str]:
+        """Retain only the newest ``keep`` versions and release what only the others use.
+
+        What this handle wrote is removed at once. Released paths that earlier runs wrote are
+        returned, and stay listed in ``released/`` for the store's own clean-up.
+        """
+        if keep < 1:
+            raise ValueError("at least the current version must be kept")
+        numbers = self.retained()
+        expired, kept = numbers[:-keep], numbers[-keep:]
+        if not expired:
+            return []
+        self._history.require_none_after(self.head.number)
+        unused = self._folders_of(expired) - self._folders_of(kept)
+        released = [self._data / name for name in sorted(unused)]
+        released += map(self._history.file, expired)
+        self._history.expire_before(kept[0], released)
+        return [item.path for item in released if not self._own.remove(item)]
+
+    def _folders_of(self, numbers: list[int]) -> set[str]:
+        return {name for number in numbers for name in self._history.load(number).folder_names()}
+
+    def _publish(self, version: Version) -> None:
+        self._history.add(version)
+        self._own.add(self._history.file(version.number))
+        self._head = version
 
     # Reading
 
     def read(self, days: Days | None = None, version: int | None = None) -> DataFrame:
-        """The rows, with ``event_day`` if stored by day. Other days' folders are not even listed."""
+        """The rows, with ``event_day`` if stored by day. Other days are not even listed."""
         state = self.version(version)
-        schema = state.schema
-        if state.by_day:
-            schema = schemas.extended(schema, event_day=schemas.DAY)
-        paths = self._paths(state, days)
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self._scan(paths, "parquet", schema).select(schema.names)
+        return self._rows_in(state.folder_names(days), state)
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days on which ``rows`` have an ``eventtime``."""
@@ -166,13 +159,37 @@ class Table:
     def files(self, days: Days | None = None, version: int | None = None) -> DataFrame:
         """The real data files with their day and size, listed by Spark without opening them."""
         state = self.version(version)
-        paths = self._paths(state, days)
-        if not paths:
+        folders = state.folder_names(days)
+        if not folders:
             return empty_frame(self.spark, _FILES)
-        listing = self._scan(paths, "binaryFile")
         day = F.col("event_day") if state.by_day else F.lit(None)
+        listing = self._scan(folders, "binaryFile")
         return listing.select(day.cast("date"), "path", "length").toDF(*_FILES.names)
 
+    def _rows_in(self, folders: list[str], state: Version) -> DataFrame:
+        schema = state.schema
+        if state.by_day:
+            schema = schemas.extended(schema, event_day=schemas.DAY)
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self._scan(folders, "parquet", schema).select(schema.names)
+
+    def _scan(self, folders: list[str], source: str, schema: StructType | None = None) -> DataFrame:
+        paths = [(self._data / name).path for name in folders]
+        cores = self.spark.sparkContext.defaultParallelism
+        with default_settings(self.spark, {_LISTING_TASKS: cores}):
+            return self.spark.read.load(paths, source, schema, basePath=self._data.path)
+
+    def _folders_holding(self, keys: DataFrame, days: Days | None) -> list[str]:
+        """The folders of ``days`` with a row that matches one of ``keys``, by those columns."""
+        searched = self.head.folder_names(days)
+        if not searched:
+            return []
+        rows = self._rows_in(searched, self.head).select(*keys.columns, "_metadata.file_path")
+        matches = rows.join(keys, keys.columns, "left_semi")
+        folders = matches.select(F.regexp_extract("file_path", _FOLDER_OF_FILE, 1)).distinct()
+        return sorted(name for (name,) in folders.collect())
+
     # Writing
 
     def stage(self, rows: DataFrame, arranged: bool = False) -> Folders:
@@ -181,7 +198,7 @@ class Table:
         Unless the caller has ``arranged`` the rows into tasks, they are rebalanced by day, which
         splits a large day over many tasks and keeps a small one in one file.
         """
-        name = f"{self._new_write()}/batch=all"
+        name = f"{_new_write()}/batch=all"
         self._write(rows, name, [], rebalance=self.head.by_day and not arranged)
         return self._written(name)
 
@@ -190,7 +207,7 @@ class Table:
 
         ``batch`` gives each row's batch number. Batches without rows are not in the result.
         """
-        name = self._new_write()
+        name = _new_write()
         self._write(rows.withColumn("batch", batch), name, ["batch"], rebalance=True)
         return {
             int(folder.removeprefix("batch=")): self._written(f"{name}/{folder}")
@@ -201,11 +218,18 @@ class Table:
         self, operation: str, staged: Folders, replacing: Days = (), notes: Notes | None = None
     ) -> None:
         """In one step, drop the days in ``replacing``, add what is staged and update the notes."""
-        self._publish(self._successor(operation, staged, replacing, notes))
+        head = self.head
+        self._publish(head.successor(operation, staged, head.folder_names(replacing), notes))
+
+    def commit_rewrite(self, staged: Folders) -> None:
+        """Swap in days that hold the same rows in other files. They do not count as changed."""
+        head = self.head
+        successor = head.successor("compact", staged, head.folder_names(staged))
+        self._publish(replace(successor, changed_in=head.changed_in))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add ``rows``. Without any, the table keeps its version."""
-        for staged in self.stage_batches(rows, F.lit(0)).values():
+        if staged := self._stage_if_any(rows):
             self.commit("append", staged, notes=notes)
 
     def overwrite_days(self, rows: DataFrame) -> None:
@@ -215,13 +239,25 @@ class Table:
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace all rows, and with them all notes. ``rows`` may be derived from this table."""
-        successor = self._successor("overwrite", self.stage(rows), self.head.folders)
+        successor = self.head.successor("overwrite", self.stage(rows), self.head.folder_names())
         self._publish(replace(successor, notes=dict(notes or {})))
 
-    def commit_rewrite(self, staged: Folders) -> None:
-        """Swap in days that hold the same rows as before in other files."""
-        successor = self._successor("compact", staged, replacing=staged)
-        self._publish(replace(successor, changed_in=self.head.changed_in))
+    def replace_rows(
+        self,
+        withdrawn: DataFrame,
+        added: DataFrame,
+        days: Days | None = None,
+        notes: Notes | None = None,
+    ) -> None:
+        """In one step, remove the rows of ``days`` that match a ``withdrawn`` key, and add rows.
+
+        Only the key columns are searched, and only folders with a match are rewritten. The cost
+        thus follows the writes that held those keys and not the size of the table.
+        """
+        holding = self._folders_holding(withdrawn, days)
+        spared = self._rows_in(holding, self.head).join(withdrawn, withdrawn.columns, "left_anti")
+        staged = self._stage_if_any(spared.unionByName(added, allowMissingColumns=True))
+        self._publish(self.head.successor("merge", staged, holding, notes))
 
     def add_columns(self, added: StructType) -> None:
         """Extend the schema by the columns it lacks. Stored files stay and read them as null."""
@@ -229,73 +265,33 @@ class Table:
         if new := [column for column in added if column.name not in head.schema.names]:
             self._publish(
                 replace(
-                    self._successor("add columns", {}),
+                    head.successor("add columns", {}),
                     schema=StructType(head.schema.fields + new),
                     added_columns=head.added_columns + [column.name for column in new],
                 )
             )
 
-    def restore(self, number: int) -> None:
-        """Make a retained version current again, as a new version and without copying rows."""
-        head, old = self.head, self.version(number)
-        days = head.folders.keys() | old.folders.keys()
-        differing = {day for day in days if head.folders.get(day) != old.folders.get(day)}
-        returning = {day: old.folders[day] for day in differing & old.folders.keys()}
-        successor = self._successor("restore", returning, replacing=differing)
-        self._publish(replace(successor, schema=old.schema, notes=old.notes))
+    def _stage_if_any(self, rows: DataFrame) -> Folders:
+        return self.stage_batches(rows, F.lit(0)).get(0, {})
 
-    def expire(self, keep: int) -> list[str]:
-        """Retain only the newest ``keep`` versions and release what only the others use.
+    def _write(self, rows: DataFrame, name: str, partitioning: list[str], rebalance: bool) -> None:
+        """Write the declared columns. Those that were added to the table later may be absent.
 
-        What this handle wrote is removed at once. Released paths that earlier runs wrote are
-        returned, and stay listed in ``released/`` for the store's own clean-up.
+        A row's day is that of its ``eventtime``. Only rows without one bring their own.
         """
-        if keep < 1:
-            raise ValueError("at least the current version must be kept")
-        versions = [self._load(number) for number in self.retained()]
-        expired, kept = versions[:-keep], versions[-keep:]
-        if not expired:
-            return []
-        if self._numbers("versions")[-1] != self.head.number:
-            raise ConcurrentWriteError(f"{self.location.path} has a newer version")
-        unused = {name for version in expired for name in version.folder_names()}
-        unused -= {name for version in kept for name in version.folder_names()}
-        released = [self._data / name for name in sorted(unused)]
-        released += [self._numbered("versions", version.number) for version in expired]
-        self._numbered("released", kept[0].number).create_json([item.path for item in released])
-        return [item.path for item in released if not self._own.remove(item)]
-
-    # Layout
-
-    @property
-    def _data(self) -> Location:
-        return self.location / "data"
-
-    @staticmethod
-    def _new_write() -> str:
-        return f"write=w{uuid.uuid4().hex}"
-
-    def _scan(self, paths: list[str], source: str, schema: StructType | None = None) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        with default_settings(self.spark, {_LISTING_TASKS: cores}):
-            return self.spark.read.load(paths, source, schema, basePath=self._data.path)
-
-    def _write(self, rows: DataFrame, name: str, partitioning: list[str], rebalance: bool) -> None:
-        """Write the declared columns. Those that were added to the table later may be absent."""
-        if self.head.by_day:
+        head = self.head
+        if head.by_day:
             partitioning = [*partitioning, "event_day"]
-            rows = rows if "event_day" in rows.columns else rows.select("*", event_day())
-        absent = set(self.head.added_columns) - set(rows.columns)
-        declared = [F.col(c.name).cast(c.dataType) for c in self.head.schema if c.name not in absent]
+            if "eventtime" in head.schema.names:
+                rows = rows.withColumn("event_day", event_day())
+        absent = set(head.added_columns) - set(rows.columns)
+        declared = [F.col(c.name).cast(c.dataType) for c in head.schema if c.name not in absent]
         rows = rows.select(*declared, *partitioning)
         if rebalance:
             rows = rows.hint("rebalance", *partitioning)
-        with default_settings(rows.sparkSession, _DAY_WRITE_SETTINGS if self.head.by_day else {}):
+        with default_settings(rows.sparkSession, _DAY_WRITE_SETTINGS if head.by_day else {}):
             rows.write.partitionBy(partitioning).parquet((self._data / name).path)
 
-    def _paths(self, state: Version, days: Days | None) -> list[str]:
-        return [(self._data / name).path for name in state.folder_names(days)]
-
     def _written(self, batch: str) -> Folders:
         names = {WHOLE_TABLE: batch}
         if self.head.by_day:
@@ -305,41 +301,6 @@ class Table:
             self._own.add(self._data / name)
         return {day: [name] for day, name in names.items()}
 
-    def _numbered(self, folder: str, number: int) -> Location:
-        return self.location / folder / f"{number:010d}.json"
 
-    def _numbers(self, folder: str) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in (self.location / folder).names()]
-
-    def _load(self, number: int) -> Version:
-        stored = self._numbered("versions", number).read_json()
-        return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
-
-    def _successor(
-        self, operation: str, staged: Folders, replacing: Days = (), notes: Notes | None = None
-    ) -> Version:
-        head = self.head
-        dropped = {str(day) for day in replacing} & head.folders.keys()
-        folders = {day: names for day, names in head.folders.items() if day not in dropped}
-        for day, names in staged.items():
-            folders[day] = folders.get(day, []) + names
-        return replace(
-            head,
-            number=head.number + 1,
-            operation=operation,
-            folders=folders,
-            changed_in=head.changed_in | dict.fromkeys(dropped | staged.keys(), head.number + 1),
-            notes={**head.notes, **(notes or {})},
-        )
-
-    def _publish(self, version: Version) -> None:
-        file = self._numbered("versions", version.number)
-        conflict = ConcurrentWriteError(f"{self.location.path} has a newer version")
-        if max(self._numbers("versions"), default=-1) >= version.number:
-            raise conflict
-        try:
-            file.create_json({**vars(version), "schema": version.schema.jsonValue()})
-        except FileExistsError as error:
-            raise conflict from error
-        self._own.add(file)
-        self._head = version
+def _new_write() -> str:
+    return f"write=w{uuid.uuid4().hex}"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType
 
+from gaugelake.frames import cached
 from gaugelake.functions.measures import is_missing, missing_pct, observation_counts
 from gaugelake.functions.time import HOUR_MICROS
 from gaugelake.operators.merge import replace_or_insert
@@ -19,7 +20,6 @@ from gaugelake.operators.validation import classify
 from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.schemas import DOUBLE, INT, LONG, TEXT, TIME, columns
 from gaugelake.storage.lake import Lake
-from gaugelake.storage.scratch import materialize
 from gaugelake.storage.table import Table
 from gaugelake.streaming.sink import BATCH_STORED, Batch, into_lake
 
@@ -34,23 +34,30 @@ SILENT_AFTER_HOURS = 72
 
 
 def live_metrics_table(lake: Lake) -> Table:
+    """The table that `track_stations` keeps, created on first use."""
     return lake.table("live_metrics").create(LIVE_METRICS)
 
 
 def hourly_table(lake: Lake) -> Table:
+    """The table that `track_hours` keeps, created on first use."""
     return lake.table("hourly_missing").create(HOURLY)
 
 
 def board_table(lake: Lake) -> Table:
+    """The table that `track_status` keeps, created on first use."""
     return lake.table("station_board").create(BOARD)
 
 
-def track_stations(good: DataFrame, lake: Lake, progress: Progress = log_progress) -> DataStreamWriter:
+def track_stations(
+    good: DataFrame, lake: Lake, progress: Progress = log_progress
+) -> DataStreamWriter:
     """Keep each station's share of missing readings current in `live_metrics_table`."""
-    totals = good.groupBy("station").agg(
-        *observation_counts(), F.max("ingestion_ts").alias("max_ingestion_ts")
+    totals = (
+        good.groupBy("station")
+        .agg(*observation_counts(), F.max("ingestion_ts").alias("max_ingestion_ts"))
+        .select("*", missing_pct())
     )
-    return _publish(totals.select("*", missing_pct()), lake, live_metrics_table(lake), ["station"], progress)
+    return _publish(totals, lake, live_metrics_table(lake), ["station"], progress)
 
 
 def track_hours(raw: DataFrame, lake: Lake, progress: Progress = log_progress) -> DataStreamWriter:
@@ -67,7 +74,9 @@ def track_hours(raw: DataFrame, lake: Lake, progress: Progress = log_progress) -
     return _publish(hours, lake, hourly_table(lake), ["hour_start", "datatype"], progress)
 
 
-def track_status(good: DataFrame, lake: Lake, progress: Progress = log_progress) -> DataStreamWriter:
+def track_status(
+    good: DataFrame, lake: Lake, progress: Progress = log_progress
+) -> DataStreamWriter:
     """Keep `board_table` showing which stations are ok, in an outage or silent.
 
     Rows dated after their own load are ignored, or one wrong clock would silence all stations.
@@ -84,20 +93,21 @@ def track_status(good: DataFrame, lake: Lake, progress: Progress = log_progress)
             F.col("latest.value").alias("last_value"),
         )
     )
-    return _publish(stations, lake, board_table(lake), ["station"], progress, finish=_with_status)
+    return _publish(stations, lake, board_table(lake), ["station"], progress, write=_write_board)
 
 
-def _with_status(board: DataFrame) -> DataFrame:
+def _write_board(table: Table, stations: DataFrame) -> None:
     """Judge all stations anew, since a station falls silent by the others moving on."""
-    board = materialize(board)
     last_seen, last_measured = F.col("last_seen"), F.col("last_measured")
-    silence = F.unix_micros(board.agg(F.max(last_seen)).scalar()) - F.unix_micros(last_seen)
-    return board.withColumn(
-        "status",
-        F.when(silence > SILENT_AFTER_HOURS * HOUR_MICROS, "silent")
-        .when(last_measured.isNull() | (last_measured < last_seen), "outage")
-        .otherwise("ok"),
-    )
+    with cached(stations):
+        latest = stations.agg(F.max(F.unix_micros(last_seen))).first()[0]
+        silence = F.lit(latest) - F.unix_micros(last_seen)
+        status = (
+            F.when(silence > SILENT_AFTER_HOURS * HOUR_MICROS, "silent")
+            .when(last_measured.isNull() | (last_measured < last_seen), "outage")
+            .otherwise("ok")
+        )
+        table.overwrite(stations.withColumn("status", status))
 
 
 def _publish(
@@ -106,11 +116,11 @@ def _publish(
     table: Table,
     key: list[str],
     progress: Progress,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    write: Callable[[Table, DataFrame], None] = Table.overwrite,
 ) -> DataStreamWriter:
     def store(batch: Batch) -> None:
         stored = table.read().select(batch.rows.columns)
-        table.overwrite(finish(replace_or_insert(stored, batch.rows, key)))
+        write(table, replace_or_insert(stored, batch.rows, key))
         progress(BATCH_STORED, batch.number)
 
     return into_lake(updates, lake, table.name, store, mode="update")

@@ -10,7 +10,7 @@ from gaugelake.operators.deliveries import day_owners, kept_rows, owned_rows
 from gaugelake.operators.validation import bad_rows, classify, good_rows, stamped
 from gaugelake.plans.ingest import GOOD_STORED
 from gaugelake.plans.progress import Progress, log_progress
-from gaugelake.schemas import DAY, INT, LONG, TEXT, TIME, columns
+from gaugelake.schemas import DAY_OWNER, INT, LONG, TEXT, TIME, columns
 from gaugelake.storage.lake import Lake
 from gaugelake.storage.table import Table
 from gaugelake.streaming.sink import BATCH_STORED, Batch, into_lake
@@ -20,7 +20,6 @@ DISTINCT_OBSERVATION = columns(
 )
 
 _DAY_OWNERS = "day owners"
-_DAY_OWNER = columns(event_day=DAY, run_id=LONG)
 
 
 def route(raw: DataFrame, lake: Lake, progress: Progress = log_progress) -> DataStreamWriter:
@@ -61,7 +60,7 @@ def keep_newest_runs(
                 taken_over.append(day)
             if rank == owners[day]:
                 accepted.append((claim.event_day, claim.run_id))
-        staged = lake.good.stage(owned_rows(kept, literal_frame(lake.spark, accepted, _DAY_OWNER)))
+        staged = lake.good.stage(owned_rows(kept, literal_frame(lake.spark, accepted, DAY_OWNER)))
         lake.good.commit("overwrite", staged, taken_over, {**batch.receipt, _DAY_OWNERS: owners})
         progress(BATCH_STORED, batch.number)
 
@@ -69,6 +68,7 @@ def keep_newest_runs(
 
 
 def distinct_table(lake: Lake) -> Table:
+    """The table that `pass_on_once` fills, created on first use."""
     return lake.table("distinct_observations").create(DISTINCT_OBSERVATION, by_day=True)
 
 

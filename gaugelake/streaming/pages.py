@@ -13,13 +13,15 @@ from pyspark.sql.types import ArrayType
 from gaugelake.domain import clock_ms
 from gaugelake.frames import cached
 from gaugelake.functions.measures import is_missing
+from gaugelake.functions.time import event_day
 from gaugelake.operators.pages import ATTEMPT_ORDER, counted_pages, flatten_pages
-from gaugelake.operators.validation import bad_rows, classify, good_rows, stamped
+from gaugelake.operators.validation import bad_rows, classify, good_rows, slimmed, stamped
 from gaugelake.plans.ingest import GOOD_STORED, REJECTS_STORED
 from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.schemas import DAY, LONG, PAGE_KEY, TIME, columns
 from gaugelake.storage.lake import Lake
-from gaugelake.storage.table import WHOLE_TABLE, Days, Table
+from gaugelake.storage.table import Table
+from gaugelake.storage.versions import WHOLE_TABLE, Days
 from gaugelake.streaming.sink import BATCH_STORED, Batch, into_lake
 
 REGISTER = columns(
@@ -33,6 +35,7 @@ REGISTER = columns(
 
 
 def page_register(lake: Lake) -> Table:
+    """The page that counts for each request and offset, created on first use."""
     return lake.table("counted_pages").create(REGISTER)
 
 
@@ -49,7 +52,7 @@ def ingest_landing(
             return
         with (
             cached(_newer_pages(batch.rows, register.read())) as pages,
-            cached(classify(stamped(flatten_pages(pages), clock_ms()))) as records,
+            cached(_records_of(pages)) as records,
         ):
             outdated = pages.where(F.col("earlier").isNotNull()).select("earlier.*")
             days, rejects, entries = _parts_holding(outdated)
@@ -65,8 +68,10 @@ def ingest_landing(
 
 def page_totals(lake: Lake) -> DataFrame:
     """Every counted page with the numbers of its rows that the two tables really hold."""
-    good = lake.good.read().groupBy("page_id").agg(
-        F.count("*").alias("good_rows"), F.count_if(is_missing()).alias("missing_rows")
+    good = (
+        lake.good.read()
+        .groupBy("page_id")
+        .agg(F.count("*").alias("good_rows"), F.count_if(is_missing()).alias("missing_rows"))
     )
     bad = lake.bad.read().groupBy("page_id").agg(F.count("*").alias("bad_rows"))
     counts = ["good_rows", "missing_rows", "bad_rows"]
@@ -82,10 +87,14 @@ def _newer_pages(responses: DataFrame, registered: DataFrame) -> DataFrame:
     return pages.where(F.col("earlier").isNull() | beaten)
 
 
+def _records_of(pages: DataFrame) -> DataFrame:
+    return slimmed(classify(stamped(flatten_pages(pages), clock_ms())), "page_id")
+
+
 def _register_entries(pages: DataFrame, records: DataFrame) -> DataFrame:
     valid = F.col("bad_reason").isNull()
     contents = records.groupBy("page_id").agg(
-        F.collect_set(F.when(valid, F.col("event_day"))).alias("good_days"),
+        F.collect_set(F.when(valid, event_day())).alias("good_days"),
         F.count_if(~valid).alias("rejects"),
     )
     return pages.select(*PAGE_KEY, *ATTEMPT_ORDER).join(contents, "page_id", "left")
@@ -102,8 +111,6 @@ def _parts_holding(outdated: DataFrame) -> tuple[Days, Days, Days]:
 
 
 def _swap(table: Table, batch: Batch, new: DataFrame, outdated: DataFrame, parts: Days) -> None:
-    """Add ``new`` rows and rewrite ``parts`` without the outdated pages. Other parts stay put."""
+    """Add ``new`` rows and withdraw those of the outdated pages, which lie in ``parts``."""
     if batch.is_new_to(table):
-        remaining = table.read(parts).join(outdated, "page_id", "left_anti")
-        rows = remaining.unionByName(new, allowMissingColumns=True)
-        table.commit("merge", table.stage(rows), parts, batch.receipt)
+        table.replace_rows(outdated.select("page_id"), new, parts, batch.receipt)

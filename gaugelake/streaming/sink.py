@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugelake.storage.lake import Lake
-from gaugelake.storage.table import Notes, Table
+from gaugelake.storage.table import Table
+from gaugelake.storage.versions import Notes
 
 BATCH_STORED = "batch stored"
 

@@ -17,7 +17,7 @@ pytest.register_assert_rewrite("tests.comparison")
 ROOT = Path(__file__).resolve().parents[1]
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """Python's naive times are UTC. Spark's zone is not, to show that no result depends on it."""
     os.environ["TZ"] = "UTC"
@@ -28,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.executorEnv.PYTHONPATH": str(ROOT),
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    with session_builder(local_cores=8).config(map=settings).getOrCreate() as session:
+    with session_builder(local_cores=4).config(map=settings).getOrCreate() as session:
         session.sparkContext.setLogLevel("OFF")
         yield session
 
