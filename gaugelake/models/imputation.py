@@ -8,15 +8,14 @@ error. Estimates are returned beside the measurements and never stored in their
 
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.domain import PLAUSIBLE_RANGE
-from gaugelake.frames import cached
 from gaugelake.functions.time import MINUTE_MICROS, start_of
-from gaugelake.operators.rain import rain_instants
+from gaugelake.operators.rain import RAIN, rain_instants
 from gaugelake.operators.series import in_own_slice, sliced, sum_between
 
 _SPAN_MINUTES = (20, 60, 180)
@@ -52,14 +51,17 @@ def with_surroundings(instants: DataFrame) -> DataFrame:
     return described.select(*instants.columns, *_FEATURES)
 
 
-def _learn_log_amount(training: DataFrame) -> Column:
-    """The fitted regression as an expression. With nothing to learn from, the widest average."""
-    examples = training.select(F.log1p("amount").alias("label"), *_FEATURES)
-    with cached(examples):
-        if examples.isEmpty():
-            return F.col(f"level_{max(_SPAN_MINUTES)}")
-        vectors = examples.select("label", array_to_vector(F.array(*_FEATURES)).alias("features"))
-        model = LinearRegression(solver="normal", regParam=1e-4).fit(vectors)
+def _learn_log_amount(earlier: DataFrame) -> Column:
+    """The regression fitted to ``earlier`` rows, as an expression. Fitting takes a single pass.
+
+    With nothing to learn from, it is the average over the widest span.
+    """
+    measured = earlier.where((F.col("datatype") == RAIN) & F.col("value").between(*PLAUSIBLE_RANGE))
+    if measured.isEmpty():
+        return F.col(f"level_{max(_SPAN_MINUTES)}")
+    examples = with_surroundings(rain_instants(measured)).withColumn("label", F.log1p("amount"))
+    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
+    model = GeneralizedLinearRegression(family="gaussian", regParam=1e-4).fit(vectors)
     weights = zip(_FEATURES, model.coefficients.toArray().tolist(), strict=True)
     return sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
 
@@ -71,8 +73,7 @@ def estimate_rain(good: DataFrame, cut: date) -> DataFrame:
     measurement, and the measured rows of the result are an honest test.
     """
     time = F.col("eventtime")
-    earlier = rain_instants(good.where(time < start_of(cut))).where(F.isnotnull("amount"))
-    log_amount = _learn_log_amount(with_surroundings(earlier))
+    log_amount = _learn_log_amount(good.where(time < start_of(cut)))
     low, high = (F.lit(float(bound)) for bound in PLAUSIBLE_RANGE)
     with_lead_in = rain_instants(good.where(time >= start_of(cut - timedelta(1))))
     return (

@@ -2,25 +2,22 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import accumulate
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.domain import TARGET_FILE_BYTES, VERSIONS_KEPT
-from gaugelake.frames import literal_frame, union_all
+from gaugelake.frames import union_all
 from gaugelake.operators.inventory import kept_snapshots, layout, released_files
 from gaugelake.plans.progress import Progress, log_progress
-from gaugelake.schemas import DAY, INT, columns
 from gaugelake.storage.lake import Lake
 from gaugelake.storage.table import Table
-from gaugelake.storage.versions import Days
+from gaugelake.storage.versions import Days, Folders
 
 REWRITE_STAGED = "rewrite staged"
 TABLE_COMPACTED = "table compacted"
 
-_DAY_TASKS = columns(event_day=DAY, files=INT, first_task=INT)
-
 
 @dataclass(frozen=True)
 class Upkeep:
@@ -43,30 +40,25 @@ def compact(
     """
     sizes = layout(table.files(days), ["event_day"], target_bytes).where("needs_compaction")
     wanted = dict(sizes.select("event_day", "target_files").collect())
-    staged = table.stage(_one_task_per_file(table, wanted), arranged=True) if wanted else {}
+    staged = _stage_rewrite(table, wanted) if wanted else {}
     progress(REWRITE_STAGED, table.name)
     table.commit_rewrite(staged)
     progress(TABLE_COMPACTED, table.name)
     return len(wanted)
 
 
-def _one_task_per_file(table: Table, files_per_day: dict) -> DataFrame:
-    """Deal each day's rows evenly to as many tasks as it should have files.
+def _stage_rewrite(table: Table, files_per_day: dict[date | None, int]) -> Folders:
+    """Write each day with as many tasks as it should have files, all in one Spark job.
 
-    Rows are dealt by their place in the old files. That spreads even identical rows, and a task
-    that is run again after a failure receives the same ones.
+    The tasks of a large day read their share of its files directly, so the bulk of a table is
+    never shuffled. Only days that fit into one file share a scan and are sorted out by a shuffle.
     """
-    *first_tasks, tasks = accumulate(files_per_day.values(), initial=0)
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     if not table.head.by_day:
-        return table.read().repartitionById(tasks, F.pmod(place, F.lit(tasks)).cast("int"))
-    shares = zip(files_per_day, files_per_day.values(), first_tasks, strict=True)
-    return (
-        table.read(files_per_day)
-        .withColumn("place", place)
-        .join(literal_frame(table.spark, shares, _DAY_TASKS), "event_day")
-        .repartitionById(tasks, (F.col("first_task") + F.pmod("place", "files")).cast("int"))
-    )
+        return table.stage(table.read().coalesce(files_per_day[None]), arranged=True)
+    small = [day for day, files in files_per_day.items() if files == 1]
+    large = [table.read([day]).coalesce(files) for day, files in files_per_day.items() if files > 1]
+    rows = union_all([table.read(small).repartition("event_day"), *large])
+    return table.stage(rows, arranged=True)
 
 
 def maintain(

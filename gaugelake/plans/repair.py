@@ -38,7 +38,7 @@ def recover_rejects(lake: Lake, ingestion_ts: int, progress: Progress = log_prog
     """
     bad = lake.bad.read()
     readings = materialize(recovered_readings(bad))
-    outcome = materialize(with_recovery_action(readings, lake.good.read_days_of(readings)))
+    outcome = materialize(with_recovery_action(readings, lake.good.read_times_of(readings)))
     if not outcome.isEmpty():
         added = outcome.where(F.col("action") == "added")
         lake.good.append(normalise(stamped(added, ingestion_ts)))

@@ -16,7 +16,6 @@ _ONE_MACHINE_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": False,
     "spark.sql.artifact.isolation.enabled": False,
     "spark.sql.codegen.cache.maxEntries": 1000,
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     "spark.ui.showConsoleProgress": False,
 }
 

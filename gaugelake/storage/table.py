@@ -14,38 +14,44 @@ from __future__ import annotations
 import uuid
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugelake import schemas
-from gaugelake.frames import empty_frame
+from gaugelake.frames import empty_frame, literal_frame
 from gaugelake.functions.time import event_day
 from gaugelake.session import default_settings
 from gaugelake.storage.location import Location, OwnFiles
 from gaugelake.storage.versions import WHOLE_TABLE, Days, Folders, History, Notes, Version
 
 _FILES = schemas.columns(event_day=schemas.DAY, file_path=schemas.TEXT, size_bytes=schemas.LONG)
+_SPAN = schemas.columns(day=schemas.TEXT, earliest=schemas.LONG, latest=schemas.LONG)
 
 _FOLDER_OF_FILE = r".*/(write=.*)/"
 
 # Spark would list each folder in a task of its own; one task per core is much quicker.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-_DAY_WRITE_SETTINGS = {
-    # Creating a file takes time whatever its size, so even a small write uses all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    # A task receives only a few days. Keeping a file open for each saves sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": 16,
-    # Unlike the legacy default, this type has statistics by which readers can skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
 
+def _write_settings(cores: int) -> dict[str, str | int]:
+    """Settings for writing rebalanced rows on a cluster with so many cores."""
+    return {
+        # How many shuffled megabytes make a task, and thereby a file. On few cores one long task
+        # would hold up the rest. On many, it matters more that files come near their target size.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{min(max(2 * cores, 16), 256)}m",
+        # Creating a file takes time whatever its size, so even a small write uses all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        # Unlike the legacy default, this type has statistics by which readers skip row groups.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
 
-def days_in(rows: DataFrame) -> list[str]:
-    """The days on which ``rows`` have an ``eventtime``; the calendar bounds their number."""
-    days = rows.select(event_day()).distinct().select(F.col("event_day").cast("string"))
-    return sorted(row.event_day for row in days.collect())
+
+def _spans_per_day(rows: DataFrame) -> list[Row]:
+    """Each day of ``rows`` with its first and last time. The calendar bounds their number."""
+    micros = F.unix_micros("eventtime")
+    days = rows.groupBy(event_day()).agg(F.min(micros), F.max(micros))
+    return days.withColumn("event_day", F.col("event_day").cast("string")).collect()
 
 
 class Table:
@@ -64,6 +70,10 @@ class Table:
         self._own = OwnFiles()
         self._head: Version | None = None
 
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
     # Versions
 
     def exists(self) -> bool:
@@ -154,7 +164,20 @@ class Table:
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days on which ``rows`` have an ``eventtime``."""
-        return self.read(days_in(rows) if self.head.folders else [])
+        spans = _spans_per_day(rows) if self.head.folders else []
+        return self.read(day for day, *_ in spans)
+
+    def read_times_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows from the first to the last time that ``rows`` have on each day.
+
+        These are all that can share an instant with ``rows``. For a batch of the latest minutes
+        and a few late rows, they are a small part of those days.
+        """
+        spans = _spans_per_day(rows) if self.head.folders else []
+        bounds = literal_frame(self.spark, spans, _SPAN)
+        inside = F.unix_micros("eventtime").between(bounds.earliest, bounds.latest)
+        same_day = F.col("event_day") == bounds.day.cast("date")
+        return self.read(day for day, *_ in spans).join(bounds, same_day & inside, "left_semi")
 
     def files(self, days: Days | None = None, version: int | None = None) -> DataFrame:
         """The real data files with their day and size, listed by Spark without opening them."""
@@ -176,8 +199,7 @@ class Table:
 
     def _scan(self, folders: list[str], source: str, schema: StructType | None = None) -> DataFrame:
         paths = [(self._data / name).path for name in folders]
-        cores = self.spark.sparkContext.defaultParallelism
-        with default_settings(self.spark, {_LISTING_TASKS: cores}):
+        with default_settings(self.spark, {_LISTING_TASKS: self._cores}):
             return self.spark.read.load(paths, source, schema, basePath=self._data.path)
 
     def _folders_holding(self, keys: DataFrame, days: Days | None) -> list[str]:
@@ -289,7 +311,8 @@ class Table:
         rows = rows.select(*declared, *partitioning)
         if rebalance:
             rows = rows.hint("rebalance", *partitioning)
-        with default_settings(rows.sparkSession, _DAY_WRITE_SETTINGS if head.by_day else {}):
+        settings = _write_settings(self._cores) if partitioning else {}
+        with default_settings(rows.sparkSession, settings):
             rows.write.partitionBy(partitioning).parquet((self._data / name).path)
 
     def _written(self, batch: str) -> Folders:

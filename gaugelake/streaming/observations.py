@@ -76,7 +76,7 @@ def pass_on_once(raw: DataFrame, lake: Lake, progress: Progress = log_progress)
     """Append each valid observation to `distinct_table` the first time that it arrives.
 
     A copy may come arbitrarily late, so streaming state would have to hold every observation for
-    ever. The table itself is the memory instead, and only the days of a batch are consulted.
+    ever. The table itself is the memory instead, and only the times of a batch are consulted.
     A batch that is delivered again finds all its rows there.
     """
     table = distinct_table(lake)
@@ -84,7 +84,7 @@ def pass_on_once(raw: DataFrame, lake: Lake, progress: Progress = log_progress)
     def store(batch: Batch) -> None:
         valid = classify(batch.rows).where(F.col("bad_reason").isNull())
         arrived = valid.select(*DISTINCT_OBSERVATION.names, "event_day").distinct()
-        table.append(arrived.subtract(table.read_days_of(valid)))
+        table.append(arrived.subtract(table.read_times_of(valid)))
         progress(BATCH_STORED, batch.number)
 
     return into_lake(raw, lake, "distinct_observations", store)

@@ -43,6 +43,14 @@ def test_overwriting_replaces_only_the_days_present(lake):
     assert lake.good.read([may(1)]).inputFiles() == untouched
 
 
+def test_rows_near_a_batch_are_those_between_its_times_on_each_day(lake):
+    hours = [(day, hour) for day in (1, 2, 3) for hour in range(10, 15)]
+    lake.good.append(readings(*[reading(at(d, f"{h}:00:00"), 100 * d + h) for d, h in hours]))
+    batch = readings(reading(at(1, "11:00:00")), reading(at(1, "13:00:00")), reading(at(3)))
+    assert column_of(lake.good.read_times_of(batch)) == [111, 112, 113, 312]
+    assert lake.good.read_days_of(batch).count() == 10
+
+
 def test_writing_no_rows_makes_no_version(lake):
     lake.good.overwrite_days(readings())
     lake.good.append(readings())
