@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,8 @@ from gaugelake.plans.ledger import refresh_metrics
 from gaugelake.plans.maintain import maintain
 from gaugelake.plans.transform import add_new_rows
 from gaugelake.queries import catalog
-from gaugelake.session import session_builder
-from gaugelake.sources.landing import read_responses, stream_responses
+from gaugelake.session import LOCAL_MEMORY, session_builder
+from gaugelake.sources.landing import delivery_name, read_responses, stream_responses
 from gaugelake.sources.service import Service
 from gaugelake.storage.lake import Lake
 from gaugelake.streaming.pages import ingest_landing
@@ -38,7 +39,7 @@ _ROWS_SHOWN = 50
 
 
 class CommandFailed(Exception):
-    """A command ran but has bad news, which a scheduler learns from the exit status."""
+    """Bad news that needs no traceback. A scheduler learns of it from the exit status."""
 
 
 # Commands
@@ -64,13 +65,21 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate landed pages, replace the window's days and append the rejects."""
-    lake, responses = Lake(spark, args.lake), read_responses(spark, args.landing)
-    print(ingest_responses(lake, responses, _window(args), clock_ms(), args.extra_key, args.strict))
+    report = ingest_responses(
+        _existing_lake(spark, args),
+        read_responses(spark, args.landing),
+        _window(args),
+        clock_ms(),
+        extra_keys=args.extra_key,
+        strict=args.strict,
+        delivery=delivery_name(spark, args.landing),
+    )
+    print(report)
 
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Bring the station metrics up to date from the days that have changed."""
-    lake = Lake(spark, args.lake)
+    lake = _existing_lake(spark, args)
     if args.accumulate:
         mark = add_new_rows(lake, lake.good.read(), clock_ms())
     else:
@@ -82,13 +91,19 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     """Initialise, ingest and transform. With --url, download the window completely first."""
     if args.url:
         _fetch(spark, args)
-    lake, responses = Lake(spark, args.lake), read_responses(spark, args.landing)
-    print(load_window(lake, responses, _window(args), with_maintenance=args.maintain))
+    report = load_window(
+        Lake(spark, args.lake),
+        read_responses(spark, args.landing),
+        _window(args),
+        with_maintenance=args.maintain,
+        delivery=delivery_name(spark, args.landing),
+    )
+    print(report)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Ingest the pages that have landed since the last call."""
-    writer = ingest_landing(stream_responses(spark, args.landing), Lake(spark, args.lake))
+    writer = ingest_landing(stream_responses(spark, args.landing), _existing_lake(spark, args))
     if args.follow:
         writer.start().awaitTermination()
     else:
@@ -100,7 +115,7 @@ def _check(spark: SparkSession, args: Namespace) -> None:
     reports = None
     if args.source_counts:
         reports = spark.read.schema(schemas.DAY_REPORT).parquet(args.source_counts)
-    failures = audit(Lake(spark, args.lake), _window(args), reports)
+    failures = audit(_existing_lake(spark, args), _window(args), reports)
     for name, count in failures.items():
         print(f"{name}: {count} failures" if count else f"{name}: passed")
     if failed := [name for name, count in failures.items() if count]:
@@ -109,34 +124,37 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Recover rejects with a tolerable date form, and mend faulty rows of the good table."""
-    lake = Lake(spark, args.lake)
+    lake = _existing_lake(spark, args)
     print(f"{repair.recover_rejects(lake, clock_ms()).count()} readings recovered")
     print(f"{repair.mend_stored_rows(lake).count()} days mended")
 
 
 def _maintain(spark: SparkSession, args: Namespace) -> None:
     """Compact all tables and expire their old versions."""
-    tables = Lake(spark, args.lake).stored_tables().values()
-    for name, done in maintain(tables, args.target_bytes, args.keep).items():
+    tables = _existing_lake(spark, args).stored_tables().values()
+    for name, done in maintain(tables, args.target_bytes, args.tolerance, args.keep).items():
         rewritten, released = done.partitions_rewritten, len(done.left_to_remove)
         print(f"{name}: {rewritten} partitions rewritten, {released} paths released")
 
 
 def _history(spark: SparkSession, args: Namespace) -> None:
     """List the retained versions of a table."""
-    table = Lake(spark, args.lake).table(args.table)
+    table = _existing_lake(spark, args).table(args.table)
     for version in map(table.version, table.retained()):
         print(f"{version.number}: {version.operation}, {len(version.folder_names())} folders")
 
 
 def _rollback(spark: SparkSession, args: Namespace) -> None:
     """Make a retained version of a table current again."""
-    Lake(spark, args.lake).table(args.table).restore(args.version)
+    table = _existing_lake(spark, args).table(args.table)
+    if args.version not in (retained := table.retained()):
+        raise CommandFailed(f"{table.name} retains only the versions {retained}")
+    table.restore(args.version)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL query over the lake's tables."""
-    Lake(spark, args.lake).register_views()
+    _existing_lake(spark, args).register_views()
     _deliver(spark.sql(args.statement), args)
 
 
@@ -145,6 +163,13 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(catalog.QUERIES[args.name](spark, args.data), args)
 
 
+def _existing_lake(spark: SparkSession, args: Namespace) -> Lake:
+    lake = Lake(spark, args.lake)
+    if not lake.good.exists():
+        raise CommandFailed(f"no lake at {args.lake}; the command 'init' creates one")
+    return lake
+
+
 def _window(args: Namespace) -> DayWindow:
     try:
         return DayWindow(args.start, args.end)
@@ -191,6 +216,7 @@ def parser() -> ArgumentParser:
     """The parser of all commands. Each one's docstring is its help text."""
     root = ArgumentParser(prog="gaugelake", description=__doc__)
     root.add_argument("--local-cores", type=int, help="run on so many cores of this machine")
+    root.add_argument("--local-memory", default=LOCAL_MEMORY, help="and with so much memory")
     commands = root.add_subparsers(required=True, metavar="command")
 
     def command(action: Callable, *option_groups: Callable) -> Callable:
@@ -224,6 +250,7 @@ def parser() -> ArgumentParser:
 
     add = command(_maintain, _lake_options)
     add("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="file size to aim for")
+    add("--tolerance", type=float, default=0.25, help="share of surplus files that a day may keep")
     add("--keep", type=int, default=VERSIONS_KEPT, help="versions to retain")
 
     add = command(_history, _lake_options)
@@ -248,7 +275,7 @@ def execute(spark: SparkSession, args: Namespace) -> int:
     """Run a parsed command in ``spark`` and return its exit status."""
     try:
         args.action(spark, args)
-    except CommandFailed as failure:
+    except (CommandFailed, FileNotFoundError, AnalysisException) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0
@@ -263,5 +290,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("gaugelake").setLevel(logging.INFO)
-    with session_builder(args.local_cores).getOrCreate() as spark:
+    with session_builder(args.local_cores, args.local_memory).getOrCreate() as spark:
         return execute(spark, args)

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugelake.domain import PLAUSIBLE_RANGE
 from gaugelake.functions.measures import is_missing
 from gaugelake.functions.time import event_day
 from gaugelake.operators.series import sliced, unbroken_runs
@@ -22,8 +23,9 @@ SERIES = ["station", "datatype"]
 # an exact quantile needs only a small buffer, whatever the size of the series.
 _LEVEL_STEPS = 32
 
-# The least spread that a series is granted, so that a very steady gauge may still vary a little.
-_MIN_SPREAD = 0.25
+# The least spread that readings and days are granted, so that a steady gauge may still see a storm.
+_MIN_READING_SPREAD = 0.75
+_MIN_DAY_SPREAD = 0.25
 
 # How many readings' worth of network behaviour are mixed into a station's chance of repeating.
 _PRIOR_READINGS = 20
@@ -53,21 +55,30 @@ def _flagged(rows: DataFrame, fault: str, score: Column) -> DataFrame:
 def _spikes(instants: DataFrame, limits: Sensitivity) -> DataFrame:
     """Readings far above the median, in units of the way from the median to the 90th percentile.
 
-    A series that is too short to judge is held against all series of its datatype.
+    A series that is too short to judge is held against all series of its datatype. However widely
+    a series scatters within the plausible range, a reading beyond that range is a spike.
     """
     quantiles = F.percentile("level", [0.5, 0.9], F.col("rows"))
-    levels = instants.groupBy(*SERIES, "level").agg(F.count("*").alias("rows"))
+    levels = instants.groupBy(*SERIES, "level").agg(
+        F.count("*").alias("rows"), F.max("value").alias("value")
+    )
     network = levels.groupBy("datatype").agg(quantiles.alias("network"))
     usual = F.when(F.col("rows") >= limits.min_readings, F.col("own")).otherwise(F.col("network"))
-    margin = limits.spike_spreads * F.greatest(usual[1] - usual[0], F.lit(2 * _MIN_SPREAD))
+    median, high = usual[0], usual[1]
+    implausible = F.log1p(F.lit(PLAUSIBLE_RANGE[1] + 1))
+    margin = F.least(
+        limits.spike_spreads * F.greatest(high - median, F.lit(_MIN_READING_SPREAD)),
+        F.when(high < implausible, implausible - median),
+    )
+    score = (F.log1p("value") - F.col("median")) / F.col("margin")
     spiking = materialize(
         levels.groupBy(SERIES)
-        .agg(quantiles.alias("own"), F.sum("rows").alias("rows"), F.max("level").alias("peak"))
+        .agg(quantiles.alias("own"), F.sum("rows").alias("rows"), F.max("value").alias("value"))
         .join(network, "datatype")
-        .select(*SERIES, "peak", usual[0].alias("median"), margin.alias("margin"))
-        .where(F.col("peak") - F.col("median") >= F.col("margin"))
+        .withColumns({"median": median, "margin": margin})
+        .where(score >= 1)
+        .select(*SERIES, "median", "margin")
     )
-    score = (F.col("level") - F.col("median")) / F.col("margin")
     return _flagged(instants.join(spiking, SERIES), "spike", score)
 
 
@@ -132,7 +143,7 @@ def _drifts(instants: DataFrame, limits: Sensitivity) -> DataFrame:
         )
     )
     low, usual, high = (F.col("quartiles")[index] for index in range(3))
-    sigma = F.greatest((high - low) / _IQR_IN_SIGMAS, F.lit(_MIN_SPREAD))
+    sigma = F.greatest((high - low) / _IQR_IN_SIGMAS, F.lit(_MIN_DAY_SPREAD))
     recent_days = F.size("recent")
     shift = F.get("recent", (recent_days / 2).cast("int")) - usual
     drifting = materialize(

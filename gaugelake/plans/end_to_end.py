@@ -16,11 +16,15 @@ def load_window(
     window: DayWindow = DEFAULT_WINDOW,
     now_ms: int | None = None,
     with_maintenance: bool = False,
+    delivery: str | None = None,
 ) -> IngestReport:
-    """Take ``window`` from landed responses to station metrics. It may be loaded again at will."""
+    """Take ``window`` from landed responses to station metrics. It may be loaded again at will.
+
+    Name the ``delivery`` to have its rejects stored only once, as in `ingest_responses`.
+    """
     now_ms = clock_ms() if now_ms is None else now_ms
     initialise(lake, now_ms)
-    report = ingest_responses(lake, responses, window, now_ms)
+    report = ingest_responses(lake, responses, window, now_ms, delivery=delivery)
     refresh_metrics(lake, now_ms)
     if with_maintenance:
         maintain(lake.stored_tables().values())

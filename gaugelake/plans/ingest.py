@@ -39,14 +39,19 @@ def ingest_responses(
     ingestion_ts: int,
     extra_keys: Sequence[str] = (),
     strict: bool = False,
+    delivery: str | None = None,
     progress: Progress = log_progress,
 ) -> IngestReport:
     """Replace the days of ``window`` that the pages have good rows for, and append the rejects.
 
     Good rows outside the window are left out, or a few late rows would replace a complete day.
-    ``extra_keys`` are record keys to store as further text columns of the good table. Repeating
-    a load with the same window and ``ingestion_ts`` does not store its rejects again.
+    ``extra_keys`` are record keys to store as further text columns of the good table.
+
+    The rejects of a ``delivery`` are stored once, however often it is loaded. Unless it is named,
+    a delivery is known by its window and ``ingestion_ts``.
     """
+    delivery = delivery or f"{window} at {ingestion_ts}"
+    note = f"{'strict' if strict else 'basic'} rejects of {delivery}"
     lake.good.add_columns(columns(**dict.fromkeys(extra_keys, TEXT)))
     records = flatten_pages(counted_pages(responses), extra_keys, keep_empty_pages=True)
     is_record = F.col("record_no").isNotNull()
@@ -63,9 +68,8 @@ def ingest_responses(
         report = IngestReport(*counts.first())
         lake.good.overwrite_days(good_rows(rows.where(in_window), *extra_keys))
         progress(GOOD_STORED, report)
-        load = f"load {window} at {ingestion_ts}"
-        if load not in lake.bad.head.notes:
-            lake.bad.append(bad_rows(rows.where(is_record)), notes={load: True})
+        if note not in lake.bad.head.notes:
+            lake.bad.append(bad_rows(rows.where(is_record)), notes={note: True})
         progress(REJECTS_STORED, report)
     return report
 

@@ -31,14 +31,17 @@ def compact(
     table: Table,
     days: Days | None = None,
     target_bytes: int = TARGET_FILE_BYTES,
+    tolerance: float = 0.0,
     progress: Progress = log_progress,
 ) -> int:
     """Rewrite the partitions that have more files than their bytes need; return their number.
 
     The result is one new version with the same rows. Until it is committed, readers and a
-    restarted job see the old files, so a stop loses nothing.
+    restarted job see the old files, so a stop loses nothing. ``tolerance`` is the share of surplus
+    files that a partition may keep, lest a huge day be rewritten for a few late rows.
     """
-    sizes = layout(table.files(days), ["event_day"], target_bytes).where("needs_compaction")
+    fragmented = F.col("files") > F.col("target_files") * (1 + tolerance)
+    sizes = layout(table.files(days), ["event_day"], target_bytes).where(fragmented)
     wanted = dict(sizes.select("event_day", "target_files").collect())
     staged = _stage_rewrite(table, wanted) if wanted else {}
     progress(REWRITE_STAGED, table.name)
@@ -62,13 +65,17 @@ def _stage_rewrite(table: Table, files_per_day: dict[date | None, int]) -> Folde
 
 
 def maintain(
-    tables: Iterable[Table], target_bytes: int = TARGET_FILE_BYTES, keep: int = VERSIONS_KEPT
+    tables: Iterable[Table],
+    target_bytes: int = TARGET_FILE_BYTES,
+    tolerance: float = 0.0,
+    keep: int = VERSIONS_KEPT,
 ) -> dict[str, Upkeep]:
-    """Compact each table and then retain only its newest ``keep`` versions."""
-    return {
-        table.name: Upkeep(compact(table, target_bytes=target_bytes), table.expire(keep))
-        for table in tables
-    }
+    """`compact` each table and then retain only its newest ``keep`` versions."""
+    done = {}
+    for table in tables:
+        rewritten = compact(table, target_bytes=target_bytes, tolerance=tolerance)
+        done[table.name] = Upkeep(rewritten, table.expire(keep))
+    return done
 
 
 def version_totals(table: Table, summed: str) -> DataFrame:

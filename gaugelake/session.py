@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+LOCAL_MEMORY = "4g"
+
 _SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": False}
 
 _ONE_MACHINE_SETTINGS = {
@@ -20,13 +22,15 @@ _ONE_MACHINE_SETTINGS = {
 }
 
 
-def session_builder(local_cores: int | None = None) -> SparkSession.Builder:
+def session_builder(
+    local_cores: int | None = None, local_memory: str = LOCAL_MEMORY
+) -> SparkSession.Builder:
     """A builder that leaves the deployment to ``spark-submit``, or runs on ``local_cores``."""
     builder = SparkSession.builder.appName("gaugelake").config(map=_SETTINGS)
     if local_cores is None:
         return builder
-    builder = builder.master(f"local[{local_cores}]").config(map=_ONE_MACHINE_SETTINGS)
-    return builder.config("spark.sql.shuffle.partitions", local_cores)
+    sizes = {"spark.sql.shuffle.partitions": local_cores, "spark.driver.memory": local_memory}
+    return builder.master(f"local[{local_cores}]").config(map=_ONE_MACHINE_SETTINGS | sizes)
 
 
 @contextmanager

@@ -43,12 +43,16 @@ class Location:
         if not self.exists():
             return []
         entries = self._file_system.listStatus(self._hadoop_path)
-        # Joined within the JVM, since each call from Python is a round trip.
+        # Joined within the JVM, since asking for each name from Python is slow.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def total_bytes(self) -> int:
+        """The size of all files in and below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def read_json(self) -> Any:
         stream = self._file_system.open(self._hadoop_path)
         try:

@@ -4,15 +4,15 @@ Spark's own partition overwrite deletes a day before it moves the new one in, so
 between loses the day, and nothing is left to roll back to. Here every Spark write goes to a new
 folder, and a version then names the folders that make up the table::
 
-    <table>/data/write=<id>/batch=<name>/event_day=<day>/part-*.parquet
+    <table>/data/write=<version>_<id>/batch=<name>/event_day=<day>/part-*.parquet
     <table>/versions/<number>.json
     <table>/released/<number>.json
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -23,7 +23,16 @@ from gaugelake.frames import empty_frame, literal_frame
 from gaugelake.functions.time import event_day
 from gaugelake.session import default_settings
 from gaugelake.storage.location import Location, OwnFiles
-from gaugelake.storage.versions import WHOLE_TABLE, Days, Folders, History, Notes, Version
+from gaugelake.storage.versions import (
+    WHOLE_TABLE,
+    ConcurrentWriteError,
+    Days,
+    Folders,
+    History,
+    Notes,
+    Version,
+    writes_of,
+)
 
 _FILES = schemas.columns(event_day=schemas.DAY, file_path=schemas.TEXT, size_bytes=schemas.LONG)
 _SPAN = schemas.columns(day=schemas.TEXT, earliest=schemas.LONG, latest=schemas.LONG)
@@ -129,10 +138,11 @@ class Table:
         self._publish(replace(successor, schema=old.schema, notes=old.notes))
 
     def expire(self, keep: int) -> list[str]:
-        """Retain only the newest ``keep`` versions and release what only the others use.
+        """Retain only the newest ``keep`` versions and release what none of them uses.
 
-        What this handle wrote is removed at once. Released paths that earlier runs wrote are
-        returned, and stay listed in ``released/`` for the store's own clean-up.
+        That includes what stopped jobs left behind. What this handle wrote is removed at once.
+        Paths of earlier runs are returned, and stay listed in ``released/`` for the store's own
+        clean-up.
         """
         if keep < 1:
             raise ValueError("at least the current version must be kept")
@@ -141,7 +151,9 @@ class Table:
         if not expired:
             return []
         self._history.require_none_after(self.head.number)
-        unused = self._folders_of(expired) - self._folders_of(kept)
+        used = self._folders_of(kept)
+        leftovers = self.head.overtaken(self._data.names()) - writes_of(used)
+        unused = (self._folders_of(expired) - used) | leftovers
         released = [self._data / name for name in sorted(unused)]
         released += map(self._history.file, expired)
         self._history.expire_before(kept[0], released)
@@ -220,7 +232,7 @@ class Table:
         Unless the caller has ``arranged`` the rows into tasks, they are rebalanced by day, which
         splits a large day over many tasks and keeps a small one in one file.
         """
-        name = f"{_new_write()}/batch=all"
+        name = f"{self._new_write()}/batch=all"
         self._write(rows, name, [], rebalance=self.head.by_day and not arranged)
         return self._written(name)
 
@@ -229,7 +241,7 @@ class Table:
 
         ``batch`` gives each row's batch number. Batches without rows are not in the result.
         """
-        name = _new_write()
+        name = self._new_write()
         self._write(rows.withColumn("batch", batch), name, ["batch"], rebalance=True)
         return {
             int(folder.removeprefix("batch=")): self._written(f"{name}/{folder}")
@@ -240,14 +252,12 @@ class Table:
         self, operation: str, staged: Folders, replacing: Days = (), notes: Notes | None = None
     ) -> None:
         """In one step, drop the days in ``replacing``, add what is staged and update the notes."""
-        head = self.head
-        self._publish(head.successor(operation, staged, head.folder_names(replacing), notes))
+        self._publish(self._with_staged(operation, staged, replacing, notes))
 
     def commit_rewrite(self, staged: Folders) -> None:
         """Swap in days that hold the same rows in other files. They do not count as changed."""
-        head = self.head
-        successor = head.successor("compact", staged, head.folder_names(staged))
-        self._publish(replace(successor, changed_in=head.changed_in))
+        successor = self._with_staged("compact", staged, replacing=staged)
+        self._publish(replace(successor, changed_in=self.head.changed_in))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add ``rows``. Without any, the table keeps its version."""
@@ -293,6 +303,19 @@ class Table:
                 )
             )
 
+    def _with_staged(
+        self, operation: str, staged: Folders, replacing: Days, notes: Notes | None = None
+    ) -> Version:
+        head = self.head
+        if head.overtaken(chain.from_iterable(staged.values())):
+            raise ConcurrentWriteError(f"{self.location.path} changed after the rows were staged")
+        return head.successor(operation, staged, head.folder_names(replacing), notes)
+
+    def _new_write(self) -> str:
+        name = self.head.new_write()
+        self._own.add(self._data / name)
+        return name
+
     def _stage_if_any(self, rows: DataFrame) -> Folders:
         return self.stage_batches(rows, F.lit(0)).get(0, {})
 
@@ -323,7 +346,3 @@ class Table:
         for name in names.values():
             self._own.add(self._data / name)
         return {day: [name] for day, name in names.items()}
-
-
-def _new_write() -> str:
-    return f"write=w{uuid.uuid4().hex}"

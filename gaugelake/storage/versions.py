@@ -5,6 +5,8 @@ Versions name folders, never files, so they grow with the number of days and not
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -21,9 +23,17 @@ WHOLE_TABLE = ""
 Days = Iterable[date | str]
 Notes = Mapping[str, Any]
 
+# A folder's path begins with the name of its write, and that with the version the write built on.
+_WRITE_NAME = re.compile(r"write=(?P<base>\d+)_\w+")
+
+
+def writes_of(folders: Iterable[str]) -> set[str]:
+    """The names of the writes that made ``folders``."""
+    return {write[0] for write in map(_WRITE_NAME.match, folders) if write}
+
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table after this one had opened it."""
+    """The table has changed since the state on which a write was based."""
 
 
 @dataclass(frozen=True)
@@ -45,6 +55,7 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
 
     def folder_names(self, days: Days | None = None) -> list[str]:
+        """The folders of ``days``, or of the whole table."""
         chosen = self.folders if days is None else sorted({str(day) for day in days})
         return [name for day in chosen for name in self.folders.get(day, [])]
 
@@ -52,6 +63,19 @@ class Version:
         """The days that gained, lost or changed rows after that version."""
         return sorted(day for day, changed in self.changed_in.items() if changed > number)
 
+    def new_write(self) -> str:
+        """A fresh name for a write that builds on this version."""
+        return f"write={self.number}_{uuid.uuid4().hex}"
+
+    def overtaken(self, folders: Iterable[str]) -> set[str]:
+        """The writes of ``folders`` that have no part in this version and precede its last change.
+
+        They are never committed, which is what makes it safe to release them.
+        """
+        last_change = max(self.changed_in.values(), default=0)
+        outside = writes_of(folders) - writes_of(self.folder_names())
+        return {write for write in outside if int(_WRITE_NAME.match(write)["base"]) < last_change}
+
     def successor(
         self,
         operation: str,

@@ -70,6 +70,16 @@ def test_fetching_needs_a_token(gaugelake, tmp_path, monkeypatch, capsys):
     assert cli.TOKEN_VARIABLE in capsys.readouterr().err
 
 
+def test_rejects_are_stored_again_only_when_more_has_landed(gaugelake, lake, into_lake, tmp_path):
+    gaugelake("init", *into_lake)
+    landing = landing_with(tmp_path / "pages", page(record(value=-1)))
+    for _ in range(2):
+        gaugelake("ingest", *into_lake, *landing)
+    land_responses(responses(response(2, page(record(value=-2)))), landing[1])
+    gaugelake("ingest", *into_lake, *landing)
+    assert column_of(lake.bad.read()) == [-2, -1]
+
+
 def test_a_load_that_fails_the_checks_can_be_undone(gaugelake, lake, into_lake, tmp_path, capsys):
     gaugelake("init", *into_lake)
     for name, body in {"sound": BODY, "spiking": page(record(at(1), 5000))}.items():

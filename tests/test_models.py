@@ -132,6 +132,8 @@ def test_planted_faults_are_found_and_sound_gauges_are_left_alone():
     gauges["spiking"][100] = 9000
     gauges["stuck"][200:230] = [9] * 30
     gauges["drifting"][400:] = [value + 40 for value in gauges["drifting"][400:]]
+    gauges["scattered"] = [900] + [draw.randrange(50, 400) for _ in times[1:]]
+    gauges["in other units"] = [draw.randrange(900, 1100) for _ in times]
     gauges["dry"] = [0] * len(times)
     gauges["out of order"] = [99999] * len(times)
     rows = [
@@ -143,6 +145,7 @@ def test_planted_faults_are_found_and_sound_gauges_are_left_alone():
     for row in suspect_readings(readings(*rows, *rows[::7])).collect():
         found.setdefault((row.station, row.fault), set()).add(row.eventtime)
     assert found.pop(("spiking", "spike")) == {times[100]}
+    assert found.pop(("scattered", "spike")) == {times[0]}
     assert set(times[200:230]) <= found.pop(("stuck", "stuck")) <= set(times[198:232])
     assert set(times[432:]) <= found.pop(("drifting", "drift")) <= set(times[400:])
     assert not found

@@ -82,6 +82,14 @@ def test_a_stale_writer_fails_instead_of_undoing_a_commit(lake):
     assert column_of(lake.good.read()) == [1, 2]
 
 
+def test_rows_staged_before_another_change_are_refused(lake):
+    staged = lake.good.stage(readings(reading(value=1)))
+    lake.good.append(readings(reading(value=2)))
+    with pytest.raises(ConcurrentWriteError):
+        lake.good.commit("overwrite", staged, replacing=staged)
+    assert column_of(lake.good.read()) == [2]
+
+
 def test_an_added_column_is_null_in_older_files_which_stay(lake):
     lake.good.append(readings(reading(at(1), 1)))
     older = data_files(lake.good)
@@ -139,6 +147,20 @@ def test_expiry_only_lists_what_an_earlier_run_wrote(lake):
     assert data_files(later) == files
 
 
+def test_expiry_releases_what_a_stopped_job_left_but_not_a_write_under_way(lake):
+    def write_of(staged) -> str:
+        (folder,) = staged[str(may(1))]
+        return f"{lake.good.location.path}/data/{folder.partition('/')[0]}"
+
+    abandoned = lake.reopened().good.stage(readings(reading(value=1)))
+    lake.good.append(readings(reading(value=2)))
+    writer = lake.reopened().good
+    under_way = writer.stage(readings(reading(value=3)))
+    assert lake.good.expire(keep=1) == [write_of(abandoned)]
+    writer.commit("append", under_way)
+    assert column_of(writer.read()) == [2, 3]
+
+
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     files = materialize(readings(reading())).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
