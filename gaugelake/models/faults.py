@@ -113,14 +113,29 @@ def _stuck(instants: DataFrame, limits: Sensitivity) -> DataFrame:
         .withColumn("score", (length - 1) * F.ln(repeat_chance) / F.ln(F.lit(limits.stuck_chance)))
         .where(F.col("score") >= 1)
         .select(*SERIES, "first_time", "last_time", "score")
-        .withColumn(
-            "event_day", F.explode(F.sequence(event_day("first_time"), event_day("last_time")))
-        )
     )
-    within = instants.join(suspects, [*SERIES, "event_day"]).where(
-        F.col("eventtime").between(F.col("first_time"), F.col("last_time"))
+    return _flagged(_within_runs(instants, suspects), "stuck", F.col("run.score"))
+
+
+def _within_runs(instants: DataFrame, runs: DataFrame) -> DataFrame:
+    """The instants that lie in one of their series' ``runs``, each with that ``run``.
+
+    Runs are sorted in among the instants of their days, so the two are never compared in pairs.
+    """
+    series_day = [*SERIES, "event_day"]
+    starts = runs.select(
+        *SERIES,
+        F.explode(F.sequence(event_day("first_time"), event_day("last_time"))).alias("event_day"),
+        F.col("first_time").alias("eventtime"),
+        F.struct("last_time", "score").alias("run"),
+    )
+    latest_run = F.max("run").over(Window.partitionBy(series_day).orderBy("eventtime"))
+    return (
+        instants.join(starts, series_day, "left_semi")
+        .unionByName(starts, allowMissingColumns=True)
+        .withColumn("run", latest_run)
+        .where(F.isnotnull("value") & (F.col("eventtime") <= F.col("run.last_time")))
     )
-    return _flagged(within, "stuck", F.col("score"))
 
 
 def _drifts(instants: DataFrame, limits: Sensitivity) -> DataFrame:

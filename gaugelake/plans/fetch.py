@@ -1,5 +1,7 @@
 """Download every page of a set of requests into the landing folder."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from gaugelake.sources.service import Service, fetch_pages
 from gaugelake.storage.location import Location
 from gaugelake.storage.scratch import materialize
 
-SWEEP_LANDED = "sweep landed"
+PORTION_LANDED = "portion landed"
 
 
 def download(
@@ -20,28 +22,33 @@ def download(
     service: Service,
     landing_path: str,
     sweeps: int = 4,
+    pages_per_portion: int = 50_000,
     progress: Progress = log_progress,
 ) -> DataFrame:
     """Fetch what the landing folder lacks, and report how complete each request is.
 
-    Each sweep fetches the pages known to be missing and lands every attempt. The first sweep
+    Each sweep fetches all pages known to be missing and lands every attempt. The first sweep
     learns the record counts from the first pages, the second fetches the rest, and further ones
-    retry pages that stayed unavailable or came back broken. Pages landed by an earlier, perhaps
-    stopped, download are not fetched again.
+    retry pages that stayed unavailable or came back broken. A sweep lands in portions, and landed
+    pages are never fetched again, so a stop costs at most one portion's work.
     """
     landing = Location(requests.sparkSession, landing_path)
     attempts = _attempts_in(landing)
     for _ in range(sweeps):
         lacking = missing_pages(requests, attempts, service.page_size)
         wanted = materialize(lacking.where("retryable"))
-        if wanted.isEmpty():
+        portions = math.ceil(wanted.count() / pages_per_portion)
+        if not portions:
             break
-        folder = landing / f"sweep-{len(landing.names()):06d}"
-        next_id = attempts.agg(F.coalesce(F.max("page_id"), F.lit(0)) + 1).scalar()
-        page_id = next_id + F.monotonically_increasing_id()
-        land_responses(fetch_pages(wanted, service).withColumn("page_id", page_id), folder.path)
-        attempts = attempts.unionByName(_attempts_in(folder))
-        progress(SWEEP_LANDED, folder.path)
+        sweep = landing / f"sweep-{len(landing.names()):06d}"
+        first_id = (attempts.agg(F.max("page_id")).first()[0] or 0) + 1
+        for portion in range(portions):
+            folder = sweep / f"portion-{portion:06d}"
+            pages = wanted.where(F.pmod(F.xxhash64(*PAGE_KEY), F.lit(portions)) == portion)
+            page_id = first_id + F.monotonically_increasing_id() * portions + portion
+            land_responses(fetch_pages(pages, service).withColumn("page_id", page_id), folder.path)
+            progress(PORTION_LANDED, folder.path)
+        attempts = attempts.unionByName(_attempts_in(sweep))
     return _completeness(requests, attempts, service.page_size)
 
 

@@ -1,9 +1,9 @@
-"""Jobs that change single readings or rejects rather than whole days."""
+"""Jobs that change single rows rather than whole days."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.operators.merge import latest_readings
+from gaugelake.operators.merge import Merge, latest_readings
 from gaugelake.operators.quarantine import (
     FOLDED,
     fold_repeats,
@@ -20,6 +20,13 @@ from gaugelake.storage.scratch import materialize
 from gaugelake.storage.table import Table
 
 
+def merge_into(table: Table, source: DataFrame, key: list[str], how: Merge) -> DataFrame:
+    """Merge ``source`` into the table, and return its new rows with the ``action`` taken."""
+    merged = materialize(how(table.read(), source, key))
+    table.overwrite(merged)
+    return merged
+
+
 def upsert_readings(good: Table, deliveries: DataFrame) -> None:
     """Merge good rows into the table so that each reading of their days is stored once.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugelake.frames import union_all
 from gaugelake.functions.time import event_day, start_of
 from gaugelake.operators import deliveries, merge, metrics
-from gaugelake.plans import ledger, marks, runs, transform
+from gaugelake.plans import ledger, marks, repair, runs, transform
 from gaugelake.plans.initialise import create_tables, initialise
 from gaugelake.plans.progress import Stopped, stop_after
 from gaugelake.queries.shared_sql import COUNTS, COUNTS_AND_PCT, KEPT, MARK, OVERWRITTEN, STORED
@@ -141,9 +141,8 @@ FROM jobs WHERE new_rows > 0 OR old_time IS NOT NULL
 def _store_merge(
     spark: SparkSession, data_dir: str, how: merge.Merge, source: DataFrame
 ) -> DataFrame:
-    target = read_dataset(spark, data_dir, "lake_metrics")
-    merged = how(target, metrics.updated_at(source, RUN_TIME_MS), ["station"])
-    return working_lake(spark).metrics.create_from(merged).read()
+    table = lake_with(spark, data_dir, "lake_metrics").metrics
+    return repair.merge_into(table, metrics.updated_at(source, RUN_TIME_MS), ["station"], how)
 
 
 def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from gaugelake.session import session_builder
 pytest.register_assert_rewrite("tests.comparison")
 
 ROOT = Path(__file__).resolve().parents[1]
+CORES = 4
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -25,9 +26,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.executorEnv.PYTHONPATH": str(ROOT),
+        # As on a cluster, a task that fails is run again.
+        "spark.master": f"local[{CORES},2]",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    with session_builder(local_cores=4).config(map=settings).getOrCreate() as session:
+    with session_builder(CORES).config(map=settings).getOrCreate() as session:
         session.sparkContext.setLogLevel("OFF")
         yield session
 

@@ -7,9 +7,10 @@ from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark import TaskContext
 
 from gaugelake.operators.pages import counted_pages, flatten_pages
-from gaugelake.plans.fetch import SWEEP_LANDED, download
+from gaugelake.plans.fetch import PORTION_LANDED, download
 from gaugelake.plans.progress import Stopped, stop_after
 from gaugelake.sources.landing import land_responses, read_responses
 from gaugelake.sources.service import Reply, RetryPolicy, Service, http_get
@@ -44,6 +45,13 @@ def troubled_answer(url: str, *_) -> Reply:
     return Reply(400, "refused") if "offset=5" in url else sound_answer(url)
 
 
+def crashing_answer(url: str, *_) -> Reply:
+    """The task that asks for the last page dies on its first attempt."""
+    if "offset=9" in url and TaskContext.get().attemptNumber() == 0:
+        raise RuntimeError("task lost")
+    return sound_answer(url)
+
+
 def test_a_page_is_addressed_by_dataset_days_and_offset_and_the_token_stays_hidden():
     source = Service(URL, "RAIN", TOKEN)
     assert source.page_url(None, may(1), may(7), 1001) == (
@@ -98,8 +106,8 @@ def test_responses_come_back_from_the_landing_folder_unchanged(spark, tmp_path):
 def test_a_stopped_download_resumes_and_fetches_each_page_once(spark, tmp_path):
     wanted, source, landing = requests(0, 2, 5), service(sound_answer), str(tmp_path)
     with pytest.raises(Stopped):
-        download(wanted, source, landing, progress=stop_after(SWEEP_LANDED))
-    report = download(wanted, source, landing)
+        download(wanted, source, landing, pages_per_portion=2, progress=stop_after(PORTION_LANDED))
+    report = download(wanted, source, landing, pages_per_portion=1)
     assert rows_of(report, "request_id", "attempts", "complete") == [
         (0, 1, True),
         (2, 1, True),
@@ -116,3 +124,8 @@ def test_broken_pages_are_asked_for_again_and_refused_ones_are_reported(tmp_path
     assert rows_of(report, *outcome) == [(1, 2, False)]
     report = download(requests(5), service(sound_answer), str(tmp_path), sweeps=1)
     assert rows_of(report, *outcome) == [(2, 1, False)]
+
+
+def test_a_task_that_is_run_again_lands_its_pages_once(spark, tmp_path):
+    download(requests(9), service(crashing_answer), str(tmp_path))
+    assert column_of(read_responses(spark, str(tmp_path)), "page_offset") == [1, 3, 5, 7, 9]

@@ -1,7 +1,10 @@
 """The three kinds of merge."""
 
+import pytest
+
 from gaugelake.operators import merge
 from gaugelake.operators.metrics import station_batch
+from gaugelake.plans.repair import merge_into
 from gaugelake.schemas import INT, METRICS, TEXT, columns
 from tests.samples import frame, reading, readings, rows_of
 
@@ -24,6 +27,14 @@ def test_replacing_takes_the_whole_source_row_with_its_nulls():
     ]
 
 
+@pytest.mark.parametrize("how", [merge.insert_absent, merge.replace_or_insert])
+def test_merging_the_same_source_again_changes_no_stored_row(lake, how):
+    table = lake.table("pairs").create_from(frame(PAIRS, TARGET))
+    first = merge_into(table, frame(PAIRS, SOURCE), ["key"], how)
+    merge_into(table, frame(PAIRS, SOURCE), ["key"], how)
+    assert rows_of(table.read()) == rows_of(first.drop("action"))
+
+
 def test_accumulating_touches_only_the_stations_of_the_batch():
     stored = frame(METRICS, [("A", 3, 0, 0.0, 1), ("idle", 2, 5, 0.5, 1)])
     batch = station_batch(readings(reading(value=99999), reading(station="new")))

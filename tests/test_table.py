@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gaugelake import Lake
@@ -66,6 +67,17 @@ def test_a_write_that_fails_midway_leaves_the_table_as_it_was(lake):
     assert column_of(lake.reopened().good.read()) == [1, 2]
 
 
+def test_a_task_that_dies_after_writing_and_is_run_again_stores_its_rows_once(lake):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost")
+
+    rows = rejects(*[reject(value=value) for value in range(8)])
+    lake.bad.overwrite(rows.mapInArrow(die_once, rows.schema))
+    assert column_of(lake.bad.read()) == list(range(8))
+
+
 def test_a_reader_keeps_its_version_while_the_table_moves_on(lake):
     lake.good.append(readings(reading(value=1)))
     earlier = lake.good.read()
