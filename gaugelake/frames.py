@@ -26,6 +26,7 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames, with columns matched by name."""
     return reduce(lambda rows, more: rows.unionByName(more), frames)
 
 

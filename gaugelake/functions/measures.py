@@ -7,6 +7,7 @@ from gaugelake.domain import MISSING_VALUE, PLAUSIBLE_RANGE
 
 
 def is_missing() -> Column:
+    """Whether the row holds exactly the missing marker. Larger values are measurements."""
     return F.col("value") == MISSING_VALUE
 
 
@@ -39,4 +40,5 @@ def summed_counts() -> list[Column]:
 
 
 def missing_pct() -> Column:
+    """The percentage that goes with `observation_counts`."""
     return percent(F.col("missing_observations"), F.col("total_observations")).alias("missing_pct")

@@ -47,14 +47,17 @@ def day_number(micros: Column) -> Column:
 
 
 def event_day(time: Column | str = "eventtime") -> Column:
+    """The UTC day of an instant."""
     return F.date_from_unix_date(day_number(F.unix_micros(time))).alias("event_day")
 
 
 def event_month(time: str = "eventtime") -> Column:
+    """The first day of an instant's UTC month."""
     return F.trunc(event_day(time), "month").alias("month_start")
 
 
 def hour_of_day(time: str = "eventtime") -> Column:
+    """The UTC hour of an instant, from 0 to 23."""
     return F.floor(F.pmod(F.unix_micros(time), F.lit(DAY_MICROS)) / HOUR_MICROS)
 
 

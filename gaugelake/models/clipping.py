@@ -31,6 +31,7 @@ class Clipping:
     values_per_row: int = 4096
 
     def keeps(self, value: Column, mean: Column, variance: Column) -> Column:
+        """Whether ``value`` survives a pass over values with that mean and variance."""
         return F.abs(value - mean) - self.sigmas * F.sqrt(variance) <= self.tolerance
 
 

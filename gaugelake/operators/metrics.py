@@ -37,6 +37,7 @@ def station_metrics(good: DataFrame) -> DataFrame:
 
 
 def updated_at(rows: DataFrame, now_ms: int) -> DataFrame:
+    """Stamp ``rows`` with the time of the job that writes them."""
     return rows.withColumn("updated_at_ms", F.lit(now_ms).cast("bigint"))
 
 

@@ -29,10 +29,12 @@ def sliced(instants: DataFrame, look_back: int = 0, look_ahead: int = 0) -> Data
 
 
 def in_own_slice() -> Column:
+    """False for the copies of a row that `sliced` has lent to neighbouring slices."""
     return F.col("slice") == day_number(F.col("micros"))
 
 
 def along_slice(series: list[str]) -> WindowSpec:
+    """A window over one slice of a series, in order of time."""
     return Window.partitionBy(*series, "slice").orderBy("micros")
 
 

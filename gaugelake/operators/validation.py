@@ -64,6 +64,7 @@ def normalise(rows: DataFrame, *carried: str) -> DataFrame:
 
 
 def good_rows(classified: DataFrame, *carried: str) -> DataFrame:
+    """The rows that break no rule, normalised."""
     return normalise(classified.where(F.col("bad_reason").isNull()), *carried)
 
 

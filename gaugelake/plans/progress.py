@@ -14,6 +14,7 @@ class Stopped(Exception):
 
 
 def log_progress(step: str, subject: object) -> None:
+    """The listener that jobs use unless they are given another."""
     logger.info("%s: %s", step, subject)
 
 

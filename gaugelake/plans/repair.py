@@ -79,7 +79,8 @@ def mend_stored_rows(lake: Lake, progress: Progress = log_progress) -> DataFrame
     )
     if days := [day for (day,) in findings.select("event_day").collect()]:
         rows = reclassify(lake.good.read(days))
-        note = f"mended version {lake.good.head.number}"
+        last_change = max(lake.good.head.changed_in[str(day)] for day in days)
+        note = f"mended version {last_change}"
         if note not in lake.bad.head.notes:
             lake.bad.append(bad_rows(rows), notes={note: True})
         progress(REJECTS_STORED, note)

@@ -34,6 +34,7 @@ class Lake:
         self.state = self.table(self.names.state)
 
     def table(self, name: str) -> Table:
+        """This lake's one handle to the table ``name``, which need not exist yet."""
         if name not in self._tables:
             self._tables[name] = Table(self.location / name)
         return self._tables[name]

@@ -125,6 +125,7 @@ class Table:
         return [number for number in self._history.retained() if number <= self.head.number]
 
     def version(self, number: int | None = None) -> Version:
+        """A retained version; by default the `head`."""
         if number is None or number == self.head.number:
             return self.head
         if number not in self.retained():

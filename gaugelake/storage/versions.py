@@ -109,6 +109,7 @@ class History:
         self._released = location / "released"
 
     def newest(self) -> int | None:
+        """The number of the current version, or None if the table does not exist."""
         return max(_numbers(self._versions), default=None)
 
     def retained(self) -> list[int]:
@@ -133,6 +134,7 @@ class History:
             raise ConcurrentWriteError(f"{error} was written by another job") from error
 
     def require_none_after(self, number: int) -> None:
+        """Fail if a version after ``number`` has been committed."""
         newest = self.newest()
         if newest is not None and newest > number:
             raise ConcurrentWriteError(f"{self._versions.path} has moved on to {newest}")

@@ -31,6 +31,7 @@ class Batch:
         return {f"stream {self.stream}": self.number}
 
     def is_new_to(self, table: Table) -> bool:
+        """Whether ``table`` still lacks this batch's `receipt`."""
         return table.head.notes.get(f"stream {self.stream}", -1) < self.number
 
 

@@ -88,9 +88,9 @@ def test_a_percentage_of_nothing_is_zero():
 
 
 def test_only_a_whole_json_object_has_a_header():
-    objects = ["{}", ' {\n"results": 3} ', '{"metadata": []}']
+    objects = ["{}", ' {\n"results": 3} ', '{"metadata": []}', '{"metadata": {"a": 1, "a": 2}}']
     others = [None, "", "[]", "[{}]", "null", "7", "<html>", '{"results":[', "{'a':1}", '{"a":NaN}']
-    others += ["{} trailing", "{},{}", "{}]}"]
+    others += ["{} trailing", "{},{}", "{}]}", '{}],"x":[1', '{},{"seal":1}]}']
     expected = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
     assert results(lambda body: envelope.page_header(body).isNotNull(), expected) == expected
 
@@ -110,7 +110,8 @@ def test_values_keep_their_spelling():
 
 
 def test_an_element_that_is_no_object_keeps_its_place():
-    expected = {'{"results":[{"value":1},7,null,[],{"Value":2}]}': ["1", None, None, None, None]}
+    elements = r'{"value":{"b":1,"a":2}}, 7, null, [{"value":3}], "{\"value\":4}", {"Value":5}'
+    expected = {f'{{"results":[{elements}]}}': ['{"b":1,"a":2}', None, None, None, None, None]}
     assert results(lambda body: envelope.page_texts(body, ["value"]).value, expected) == expected
 
 
