@@ -11,7 +11,7 @@ from gaugelake.functions.measures import (
     summed_counts,
 )
 from gaugelake.functions.time import event_day, event_month
-from gaugelake.operators.series import sliced, unbroken_runs
+from gaugelake.operators.series import along_slice, sliced, unbroken_runs
 from gaugelake.schemas import READING_KEY
 
 
@@ -89,10 +89,16 @@ def monthly_ranking(good: DataFrame, places: int = 10, min_rows: int = 20) -> Da
 
 
 def outages(good: DataFrame) -> DataFrame:
-    """Unbroken runs of instants at which a station sent only the missing marker."""
+    """Unbroken runs of instants at which a station sent only the missing marker.
+
+    Of consecutive measurements only the first can end an outage, so the others are dropped early.
+    """
+    series = ["station", "datatype"]
     instants = good.groupBy(READING_KEY).agg(F.bool_and(is_missing()).alias("missing"))
+    telling = F.col("missing") | F.lag("missing", default=True).over(along_slice(series))
+    thinned = sliced(instants).withColumn("telling", telling).where("telling")
     return (
-        unbroken_runs(sliced(instants), ["station", "datatype"], state="missing")
+        unbroken_runs(thinned, series, state="missing")
         .where("missing")
         .drop("missing")
         .withColumnRenamed("next_time", "recovered_at")

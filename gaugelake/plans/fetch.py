@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.frames import empty_frame
-from gaugelake.operators.pages import attempt_log, missing_pages
+from gaugelake.operators.pages import attempt_log, completeness, missing_pages
 from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.schemas import PAGE_KEY, RESPONSE
 from gaugelake.sources.landing import land_responses, read_responses
@@ -29,14 +29,16 @@ def download(
 
     Each sweep fetches all pages known to be missing and lands every attempt. The first sweep
     learns the record counts from the first pages, the second fetches the rest, and further ones
-    retry pages that stayed unavailable or came back broken. A sweep lands in portions, and landed
-    pages are never fetched again, so a stop costs at most one portion's work.
+    retry pages that stayed unavailable or came back broken. A page that the service refuses is
+    asked for again only by the next call, which may come with a better token.
+
+    A sweep lands in portions, and landed pages are never fetched again, so a stop costs at most
+    one portion's work.
     """
     landing = Location(requests.sparkSession, landing_path)
     attempts = _attempts_in(landing)
+    wanted = lacking = materialize(missing_pages(requests, attempts, service.page_size))
     for _ in range(sweeps):
-        lacking = missing_pages(requests, attempts, service.page_size)
-        wanted = materialize(lacking.where("retryable"))
         portions = math.ceil(wanted.count() / pages_per_portion)
         if not portions:
             break
@@ -49,7 +51,9 @@ def download(
             land_responses(fetch_pages(pages, service).withColumn("page_id", page_id), folder.path)
             progress(PORTION_LANDED, folder.path)
         attempts = attempts.unionByName(_attempts_in(sweep))
-    return _completeness(requests, attempts, service.page_size)
+        lacking = materialize(missing_pages(requests, attempts, service.page_size))
+        wanted = lacking.where("retryable")
+    return completeness(requests, attempts, lacking)
 
 
 def _attempts_in(folder: Location) -> DataFrame:
@@ -57,24 +61,3 @@ def _attempts_in(folder: Location) -> DataFrame:
     if not folder.names():
         return attempt_log(empty_frame(folder.spark, RESPONSE))
     return materialize(attempt_log(read_responses(folder.spark, folder.path)))
-
-
-def _completeness(requests: DataFrame, attempts: DataFrame, page_size: int) -> DataFrame:
-    landed = (
-        attempts.groupBy(PAGE_KEY)
-        .agg(F.count("*").alias("attempts"), F.bool_or(F.isnull("problem")).alias("usable"))
-        .groupBy("request_id")
-        .agg(F.sum("attempts").alias("attempts"), F.count_if("usable").alias("pages_landed"))
-    )
-    lacking = (
-        missing_pages(requests, attempts, page_size)
-        .groupBy("request_id")
-        .agg(F.count("*").alias("pages_missing"))
-    )
-    return (
-        requests.select("request_id", "area_id", "start_day", "end_day")
-        .join(landed, "request_id", "left")
-        .join(lacking, "request_id", "left")
-        .fillna(0, ["attempts", "pages_landed", "pages_missing"])
-        .withColumn("complete", F.col("pages_missing") == 0)
-    )

@@ -43,12 +43,15 @@ MISTYPED_VALUES = [1.5, "7", " +7 ", "-3", "trace", "", True, 99999999999, [1],
 TABLES = ["good", "Good", "bad", "job_state"]
 
 
-def write_folder(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """Write every dataset; those that ``tables`` lacks are empty."""
+def write_folder(folder: Path, tables: dict[str, list[tuple]], files: int = 1) -> str:
+    """Write every dataset as so many ``files``; those that ``tables`` lacks are empty."""
     for name, schema in DATASETS.items():
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
-        pq.write_table(table, folder / f"{name}.parquet")
+        dataset = folder / f"{name}.parquet"
+        dataset.mkdir()
+        for part in range(files):
+            table = pa.Table.from_pylist(rows[part::files], to_arrow_schema(schema))
+            pq.write_table(table, dataset / f"{part}.parquet")
     return str(folder)
 
 

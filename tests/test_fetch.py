@@ -118,12 +118,12 @@ def test_a_stopped_download_resumes_and_fetches_each_page_once(spark, tmp_path):
     assert column_of(flatten_pages(counted_pages(landed)), "value_text") == list("1122345")
 
 
-def test_broken_pages_are_asked_for_again_and_refused_ones_are_reported(tmp_path):
-    outcome = ["pages_landed", "pages_missing", "complete"]
-    report = download(requests(5), service(troubled_answer), str(tmp_path), sweeps=2)
-    assert rows_of(report, *outcome) == [(1, 2, False)]
-    report = download(requests(5), service(sound_answer), str(tmp_path), sweeps=1)
-    assert rows_of(report, *outcome) == [(2, 1, False)]
+def test_a_broken_page_is_retried_by_the_next_sweep_and_a_refused_one_by_the_next_call(tmp_path):
+    outcome = ["attempts", "pages_landed", "pages_missing", "complete"]
+    report = download(requests(5), service(troubled_answer), str(tmp_path), sweeps=3)
+    assert rows_of(report, *outcome) == [(4, 1, 2, False)]
+    report = download(requests(5), service(sound_answer), str(tmp_path))
+    assert rows_of(report, *outcome) == [(6, 3, 0, True)]
 
 
 def test_a_task_that_is_run_again_lands_its_pages_once(spark, tmp_path):

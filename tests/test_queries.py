@@ -1,13 +1,16 @@
 """Every ready-made query against the SQL that states its result."""
 
+from functools import partial
+
 import pytest
 
-from gaugelake.queries import catalog
+from gaugelake.queries import catalog, streams
 from tests.awkward_data import awkward_tables, write_folder
 from tests.comparison import assert_matches_sql
 
 STATED = [name for name in catalog.QUERIES if catalog.statement(name)]
 OPEN = [name for name in catalog.QUERIES if name not in STATED]
+STREAMED = [name for name in STATED if name in vars(streams)]
 
 
 @pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
@@ -28,3 +31,11 @@ def test_open_result_is_computed_without_repeated_rows(spark, data_dir, name):
     """What these results must satisfy is tested with their operators."""
     rows = catalog.QUERIES[name](spark, data_dir).collect()
     assert len(set(rows)) == len(rows)
+
+
+@pytest.mark.parametrize("name", STREAMED)
+def test_a_stream_equals_its_sql_also_over_several_batches(spark, tmp_path, monkeypatch, name):
+    file_by_file = partial(streams.stream_dataset, files_per_batch=1)
+    monkeypatch.setattr(streams, "stream_dataset", file_by_file)
+    data_dir = write_folder(tmp_path, awkward_tables(seed=1), files=3)
+    assert_matches_sql(catalog.QUERIES[name](spark, data_dir), catalog.statement(name), data_dir)
