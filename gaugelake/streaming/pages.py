@@ -1,7 +1,7 @@
 """Ingest pages as they land, letting a refetched page replace its earlier copy.
 
-Stored rows carry the ``page_id`` they came from, and a register holds the page that counts for
-each request and offset, with the days it has rows on. The register is committed last, so a batch
+Stored rows carry the request and offset of their page, and a register holds the attempt that
+counts for each page, with the days it has rows on. The register is committed last, so a batch
 that is delivered again makes the same decisions and completes whatever is left undone.
 """
 
@@ -45,7 +45,7 @@ def ingest_landing(
     """Keep the good and the bad table equal to the records of the pages that count."""
     register = page_register(lake)
     for table in (lake.good, lake.bad):
-        table.add_columns(columns(page_id=LONG))
+        table.add_columns(columns(**dict.fromkeys(PAGE_KEY, LONG)))
 
     def store(batch: Batch) -> None:
         if not batch.is_new_to(register):
@@ -56,9 +56,9 @@ def ingest_landing(
         ):
             outdated = pages.where(F.col("earlier").isNotNull()).select("earlier.*")
             days, rejects, entries = _parts_holding(outdated)
-            _swap(lake.good, batch, good_rows(records, "page_id"), outdated, days)
+            _swap(lake.good, batch, good_rows(records, *PAGE_KEY), outdated, days)
             progress(GOOD_STORED, batch.number)
-            _swap(lake.bad, batch, bad_rows(records, "page_id"), outdated, rejects)
+            _swap(lake.bad, batch, bad_rows(records, *PAGE_KEY), outdated, rejects)
             progress(REJECTS_STORED, batch.number)
             _swap(register, batch, _register_entries(pages, records), outdated, entries)
             progress(BATCH_STORED, batch.number)
@@ -70,12 +70,12 @@ def page_totals(lake: Lake) -> DataFrame:
     """Every counted page with the numbers of its rows that the two tables really hold."""
     good = (
         lake.good.read()
-        .groupBy("page_id")
+        .groupBy(PAGE_KEY)
         .agg(F.count("*").alias("good_rows"), F.count_if(is_missing()).alias("missing_rows"))
     )
-    bad = lake.bad.read().groupBy("page_id").agg(F.count("*").alias("bad_rows"))
+    bad = lake.bad.read().groupBy(PAGE_KEY).agg(F.count("*").alias("bad_rows"))
     counts = ["good_rows", "missing_rows", "bad_rows"]
-    pages = page_register(lake).read().join(good, "page_id", "left").join(bad, "page_id", "left")
+    pages = page_register(lake).read().join(good, PAGE_KEY, "left").join(bad, PAGE_KEY, "left")
     return pages.fillna(0, counts).select(*PAGE_KEY, "page_id", *counts)
 
 
@@ -88,16 +88,16 @@ def _newer_pages(responses: DataFrame, registered: DataFrame) -> DataFrame:
 
 
 def _records_of(pages: DataFrame) -> DataFrame:
-    return slimmed(classify(stamped(flatten_pages(pages), clock_ms())), "page_id")
+    return slimmed(classify(stamped(flatten_pages(pages), clock_ms())), *PAGE_KEY)
 
 
 def _register_entries(pages: DataFrame, records: DataFrame) -> DataFrame:
     valid = F.col("bad_reason").isNull()
-    contents = records.groupBy("page_id").agg(
+    contents = records.groupBy(PAGE_KEY).agg(
         F.collect_set(F.when(valid, event_day())).alias("good_days"),
         F.count_if(~valid).alias("rejects"),
     )
-    return pages.select(*PAGE_KEY, *ATTEMPT_ORDER).join(contents, "page_id", "left")
+    return pages.select(*PAGE_KEY, *ATTEMPT_ORDER).join(contents, PAGE_KEY, "left")
 
 
 def _parts_holding(outdated: DataFrame) -> tuple[Days, Days, Days]:
@@ -113,4 +113,4 @@ def _parts_holding(outdated: DataFrame) -> tuple[Days, Days, Days]:
 def _swap(table: Table, batch: Batch, new: DataFrame, outdated: DataFrame, parts: Days) -> None:
     """Add ``new`` rows and withdraw those of the outdated pages, which lie in ``parts``."""
     if batch.is_new_to(table):
-        table.replace_rows(outdated.select("page_id"), new, parts, batch.receipt)
+        table.replace_rows(outdated.select(PAGE_KEY), new, parts, batch.receipt)

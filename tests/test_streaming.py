@@ -92,6 +92,13 @@ def test_a_refetched_page_replaces_its_copy_unless_it_is_older_or_unusable(lake,
     assert rows_of(pages.page_totals(lake)) == [(1, 1, 3, 1, 1, 0), (2, 1, 2, 1, 0, 1)]
 
 
+def test_pages_of_two_downloads_may_share_an_id(lake, feed):
+    one, other = response(1, page(record(value=1))), response(1, page(record(value=2)), request=2)
+    feed(pages.ingest_landing, responses(one, other))
+    feed(pages.ingest_landing, responses(response(2, page(record(value=3)), minute=1)))
+    assert column_of(lake.good.read()) == [2, 3]
+
+
 def test_station_totals_count_a_repeated_batch_once(lake, feed):
     feed(monitors.track_stations, readings(reading(), reading(station="B")))
     feed(monitors.track_stations, readings(reading(value=99999, loaded=1)), BATCH_STORED)
