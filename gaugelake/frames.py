@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BROADCAST_ROWS = 500_000
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it vanish."""
@@ -30,6 +32,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more), frames)
 
 
+def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Stored rows of a small fixed width, marked for broadcast if there are at most ``limit``.
+
+    Beyond that a join with them is shuffled, and adaptive execution splits its hot keys.
+    """
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` evaluated once however often ``use`` mentions it."""
     return F.get(F.transform(F.array(value), use), 0)

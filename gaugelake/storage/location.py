@@ -61,12 +61,15 @@ class Location:
             stream.close()
 
     def create_json(self, content: Any) -> None:
+        self.create_file(json.dumps(content).encode())
+
+    def create_file(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         folder = self.path.rpartition("/")[0]
         draft = Location(self.spark, f"{folder}/_draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
