@@ -111,7 +111,7 @@ def _compare_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> p
     overlaps = derived_overlaps(member_sets, probe_sets)
     linked = similarity.links(overlaps, member_sets.counts[:, None], probe_sets.counts)
     if not every_link:
-        linked &= np.arange(len(members))[:, None] == linked.argmax(axis=0)
+        linked &= linked.cumsum(axis=0) == 1
     member, probe = np.nonzero(linked)
     overlap = overlaps[member, probe]
     return pa.table(
@@ -126,6 +126,8 @@ def _compare_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> p
 
 def derived_overlaps(members: Ragged, probes: Ragged) -> np.ndarray:
     """The overlap of every member with every probe, derived from that of the first member."""
+    if not len(members):
+        return np.zeros((0, len(probes)), np.int64)
     shingles = pd.Index(pd.unique(members.values))
     base_size = members.counts[0]
     in_member, in_probe = shingles.get_indexer(members.values), shingles.get_indexer(probes.values)

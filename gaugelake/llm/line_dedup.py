@@ -33,6 +33,11 @@ class LongRun:
         if self.min_lines < 1 or self.min_words < 1:
             raise ValueError(f"{self} needs at least one line and one word")
 
+    @property
+    def part_lines(self) -> int:
+        """The lines of the parts in which a longer run is found. Neighbouring parts overlap."""
+        return max(self.min_lines, 2)
+
     def holds_for(self, lines: Column) -> Column:
         words = F.aggregate(lines, F.lit(0), lambda total, line: total + line["words"])
         return (F.size(lines) >= self.min_lines) | (words >= self.min_words)
@@ -103,7 +108,7 @@ def _hashed_lines(text: Column, long_run: LongRun) -> Column:
 
 def _fingerprints(documents: DataFrame, long_run: LongRun) -> DataFrame:
     """Each window's minimum, with the lines ``around`` it and its place ``at`` among them."""
-    lines, span = F.col("lines"), long_run.min_lines
+    lines, span = F.col("lines"), long_run.part_lines
 
     def minimum(_: Column, start: Column) -> Column:
         """The index of the smallest hash in the window from ``start``; null if there is none."""
@@ -128,12 +133,12 @@ def _fingerprints(documents: DataFrame, long_run: LongRun) -> DataFrame:
 
 
 def _extend(fingerprints: DataFrame, long_run: LongRun) -> DataFrame:
-    """Every long run of up to ``min_lines`` lines through each fingerprint.
+    """Every long run of up to ``part_lines`` lines through each fingerprint.
 
     A longer match needs no further step: each of its parts of that length has a fingerprint too.
     """
     at, run = F.col("at"), F.col("run")
-    room = F.least(F.size("around") - 1 - at, long_run.min_lines - 1 - F.col("back"))
+    room = F.least(F.size("around") - 1 - at, long_run.part_lines - 1 - F.col("back"))
     return (
         fingerprints.withColumn("back", F.explode(F.sequence(F.lit(0), at)))
         .withColumn("on", F.explode(F.sequence(F.lit(0), room)))
