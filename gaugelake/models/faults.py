@@ -3,6 +3,10 @@
 A gauge's normal behaviour is learned from its history with medians and other quantiles, which
 the faults themselves hardly move. Values are compared as logarithms, because rain is skewed.
 Every fault has a score: 1 is the threshold, and more is worse.
+
+All series are judged by the same rules. The shorter a history, the more its spread and its habit of
+repeating are mixed with those of its datatype, so none is too short or too sparse to be examined.
+The level is always a series' own, since gauges differ in it by far more than a fault does.
 """
 
 from dataclasses import dataclass
@@ -19,16 +23,13 @@ from gaugelake.storage.scratch import materialize
 
 SERIES = ["station", "datatype"]
 
-# Logarithms are taken in steps of 1/32. That leaves under 700 levels for all 32-bit values, so
+# Logarithms are taken in steps of 1/256. That leaves 5,500 levels for all 32-bit values, so
 # an exact quantile needs only a small buffer, whatever the size of the series.
-_LEVEL_STEPS = 32
-
-# The least spread that readings and days are granted, so that a steady gauge may still see a storm.
-_MIN_READING_SPREAD = 0.75
-_MIN_DAY_SPREAD = 0.25
+_LEVEL_STEPS = 256
 
-# How many readings' worth of network behaviour are mixed into a station's chance of repeating.
+# How many readings' or days' worth of its datatype's behaviour are mixed into a series' own.
 _PRIOR_READINGS = 20
+_PRIOR_DAYS = 10
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _IQR_IN_SIGMAS = 1.349
@@ -36,15 +37,13 @@ _IQR_IN_SIGMAS = 1.349
 
 @dataclass(frozen=True)
 class Sensitivity:
-    """Where each kind of fault begins, and how much history it takes to judge a series."""
+    """Where each kind of fault begins. ``drift_days`` counts days with readings."""
 
     spike_spreads: float = 3.5
-    stuck_chance: float = 1e-8
+    stuck_chance: float = 1e-6
     stuck_min_readings: int = 8
     drift_sigmas: float = 5.0
     drift_days: int = 7
-    min_readings: int = 20
-    min_days: int = 14
 
 
 def _flagged(rows: DataFrame, fault: str, score: Column) -> DataFrame:
@@ -52,32 +51,52 @@ def _flagged(rows: DataFrame, fault: str, score: Column) -> DataFrame:
     return scored.where(F.col("score") >= 1)
 
 
+def _in_steps(level: Column) -> Column:
+    return F.floor(level * _LEVEL_STEPS) / _LEVEL_STEPS
+
+
+def _spread(prior_rows: int) -> Column:
+    """A series' ``spread`` mixed with its datatype's, and at least one unit of the gauge."""
+    rows = F.col("rows")
+    blended = (F.col("spread") * rows + F.col("usual_spread") * prior_rows) / (rows + prior_rows)
+    return F.greatest(blended, F.log1p(F.exp(-F.col("middle"))), F.lit(1 / _LEVEL_STEPS))
+
+
+def _with_usual_spread(series: DataFrame) -> DataFrame:
+    """Add ``usual_spread``, the median over the series of the same datatype."""
+    series = materialize(series)
+    usual = F.percentile(_in_steps(F.col("spread")), 0.5, F.col("rows")).alias("usual_spread")
+    return series.join(series.groupBy("datatype").agg(usual), "datatype")
+
+
 def _spikes(instants: DataFrame, limits: Sensitivity) -> DataFrame:
     """Readings far above the median, in units of the way from the median to the 90th percentile.
 
-    A series that is too short to judge is held against all series of its datatype. However widely
-    a series scatters within the plausible range, a reading beyond that range is a spike.
+    However widely a series scatters within the plausible range, a reading beyond that range is a
+    spike.
     """
-    quantiles = F.percentile("level", [0.5, 0.9], F.col("rows"))
     levels = instants.groupBy(*SERIES, "level").agg(
         F.count("*").alias("rows"), F.max("value").alias("value")
     )
-    network = levels.groupBy("datatype").agg(quantiles.alias("network"))
-    usual = F.when(F.col("rows") >= limits.min_readings, F.col("own")).otherwise(F.col("network"))
-    median, high = usual[0], usual[1]
+    quantiles, rows = F.percentile("level", [0.5, 0.9], F.col("rows")), F.col("rows")
+    series = levels.groupBy(SERIES).agg(
+        quantiles[0].alias("middle"),
+        (quantiles[1] - quantiles[0]).alias("spread"),
+        F.sum(rows).alias("rows"),
+        F.max("value").alias("value"),
+    )
+    median, spread = F.col("middle"), _spread(_PRIOR_READINGS)
     implausible = F.log1p(F.lit(PLAUSIBLE_RANGE[1] + 1))
     margin = F.least(
-        limits.spike_spreads * F.greatest(high - median, F.lit(_MIN_READING_SPREAD)),
-        F.when(high < implausible, implausible - median),
+        limits.spike_spreads * spread,
+        F.when(median + spread < implausible, implausible - median),
     )
-    score = (F.log1p("value") - F.col("median")) / F.col("margin")
+    score = (F.log1p("value") - median) / F.col("margin")
     spiking = materialize(
-        levels.groupBy(SERIES)
-        .agg(quantiles.alias("own"), F.sum("rows").alias("rows"), F.max("value").alias("value"))
-        .join(network, "datatype")
-        .withColumns({"median": median, "margin": margin})
+        _with_usual_spread(series)
+        .withColumn("margin", margin)
         .where(score >= 1)
-        .select(*SERIES, "median", "margin")
+        .select(*SERIES, "middle", "margin")
     )
     return _flagged(instants.join(spiking, SERIES), "spike", score)
 
@@ -139,38 +158,43 @@ def _within_runs(instants: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _drifts(instants: DataFrame, limits: Sensitivity) -> DataFrame:
-    """Readings of days that, together with the days just before, lie far from the usual day.
+    """Readings of days that, with the reporting days around them, lie far from the usual day.
 
-    The shift of the recent days is their median, so one storm is no drift.
+    The shift of those days is their median, so one storm is no drift. Days are counted only if the
+    gauge reported on them, however far apart that is.
     """
-    level = F.col("day_level")
-    whole = Window.partitionBy(SERIES)
-    recent = whole.orderBy(F.unix_date("event_day")).rangeBetween(1 - limits.drift_days, 0)
-    days = (
-        instants.groupBy(*SERIES, "event_day")
-        .agg(F.median("level").alias("day_level"))
-        .withColumns(
-            {
-                "days": F.count("*").over(whole),
-                "quartiles": F.percentile(level, [0.25, 0.5, 0.75]).over(whole),
-                "recent": F.sort_array(F.collect_list(level).over(recent)),
-            }
-        )
+    level, reach = F.col("day_level"), limits.drift_days // 2
+    around = Window.partitionBy(SERIES).orderBy("event_day").rowsBetween(-reach, reach)
+    by_day = instants.groupBy(*SERIES, "event_day")
+    days = materialize(by_day.agg(F.median("level").alias("day_level")))
+    quartiles = F.percentile(level, [0.25, 0.5, 0.75])
+    series = days.groupBy(SERIES).agg(
+        F.count("*").alias("rows"),
+        quartiles[1].alias("middle"),
+        ((quartiles[2] - quartiles[0]) / _IQR_IN_SIGMAS).alias("spread"),
     )
-    low, usual, high = (F.col("quartiles")[index] for index in range(3))
-    sigma = F.greatest((high - low) / _IQR_IN_SIGMAS, F.lit(_MIN_DAY_SPREAD))
-    recent_days = F.size("recent")
-    shift = F.get("recent", (recent_days / 2).cast("int")) - usual
+    sigma, middle = _spread(_PRIOR_DAYS), F.col("middle")
+    size = F.size("nearby")
+    lower, upper = (F.get("nearby", ((size - step) / 2).cast("int")) - middle for step in (1, 0))
+    # Of two middle days the one nearer to the usual counts, so a drift needs a majority.
+    shift = F.greatest(lower, F.lit(0)) + F.least(upper, F.lit(0))
     drifting = materialize(
-        days.where((F.col("days") >= limits.min_days) & (2 * recent_days > limits.drift_days))
-        .where((level - usual) * F.signum(shift) > 2 * sigma)
-        .withColumn("score", F.abs(shift) * F.sqrt(recent_days) / sigma / limits.drift_sigmas)
+        days.withColumn("nearby", F.sort_array(F.collect_list(level).over(around)))
+        .join(_with_usual_spread(series), SERIES)
+        .where((level - middle) * F.signum(shift) > 2 * sigma)
+        .withColumn("score", F.abs(shift) * F.sqrt(size) / sigma / limits.drift_sigmas)
         .where(F.col("score") >= 1)
         .select(*SERIES, "event_day", "score")
     )
     return _flagged(instants.join(drifting, [*SERIES, "event_day"]), "drift", F.col("score"))
 
 
+def measured_instants(good: DataFrame) -> DataFrame:
+    """What is examined: each measured instant of a series, with its greatest value."""
+    measured = good.where(~is_missing() & (F.col("value") >= 0))
+    return measured.groupBy(READING_KEY).agg(F.max("value").alias("value"))
+
+
 def suspect_readings(good: DataFrame, limits: Sensitivity | None = None) -> DataFrame:
     """One row per reading and ``fault`` ('spike', 'stuck' or 'drift'), with its ``score``.
 
@@ -178,10 +202,8 @@ def suspect_readings(good: DataFrame, limits: Sensitivity | None = None) -> Data
     Spark can usually find their readings without shuffling all the others.
     """
     limits = limits or Sensitivity()
-    level = F.floor(F.log1p("value") * _LEVEL_STEPS) / _LEVEL_STEPS
-    measured = good.where(~is_missing() & (F.col("value") >= 0))
-    instants = materialize(measured.groupBy(READING_KEY).agg(F.max("value").alias("value")))
-    instants = instants.select("*", event_day(), level.alias("level"))
+    level = _in_steps(F.log1p("value"))
+    instants = materialize(measured_instants(good)).select("*", event_day(), level.alias("level"))
     return (
         _spikes(instants, limits)
         .unionByName(_stuck(instants, limits))

@@ -8,6 +8,7 @@ from gaugelake.models.clipping import clipped_bounds
 from gaugelake.models.clusters import cluster_stations
 from gaugelake.models.faults import suspect_readings
 from gaugelake.models.imputation import estimate_rain
+from gaugelake.models.inspections import detection_scores
 from gaugelake.models.missing_days import forecast_missing_days
 from gaugelake.sources.datasets import read_dataset
 
@@ -58,3 +59,10 @@ def impute_missing_rain(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_faulty_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid readings that suggest a spiking, stuck or drifting gauge."""
     return suspect_readings(read_dataset(spark, data_dir, "lake_good"))
+
+
+def score_fault_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the fault detector on the gauges that crews have inspected."""
+    readings = read_dataset(spark, data_dir, "field_readings")
+    inspections = read_dataset(spark, data_dir, "gauge_inspections")
+    return detection_scores(readings, suspect_readings(readings), inspections)

@@ -45,6 +45,13 @@ RESPONSE = columns(
     page_id=LONG, request_id=LONG, page_offset=LONG, fetched_at=TIME, http_status=INT, body=TEXT
 )
 DAY_REPORT = columns(area_id=LONG, event_day=DAY, reported_rows=LONG, reported_at=TIME)
+STATION_AREA = columns(station=TEXT, area_id=LONG)
+
+# The gauges of a field trial, and what crews found on them.
+FIELD_READING = columns(eventtime=TIME, datatype=TEXT, station=TEXT, value=INT)
+INSPECTION = columns(
+    inspection_id=LONG, station=TEXT, datatype=TEXT, first_time=TIME, last_time=TIME, finding=TEXT
+)
 
 # The tables of a lake.
 GOOD = columns(

@@ -10,6 +10,9 @@ DATASETS = {
     "page_requests": schemas.PAGE_REQUEST,
     "landed_pages": schemas.RESPONSE,
     "source_day_counts": schemas.DAY_REPORT,
+    "station_areas": schemas.STATION_AREA,
+    "field_readings": schemas.FIELD_READING,
+    "gauge_inspections": schemas.INSPECTION,
     "lake_good": schemas.GOOD,
     "lake_bad": schemas.BAD,
     "lake_metrics": schemas.METRICS,

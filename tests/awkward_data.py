@@ -40,6 +40,8 @@ LOADS = [epoch_ms(instant(day)) for day in ("2010-04-01", "2010-05-02", "2010-06
 BROKEN_BODIES = [None, "", " ", "[]", "7", "null", "<html>", '{"results":[{"date":', "{} {}"]
 EMPTY_BODIES = ["{}", '{"results":null}', '{"results":{}}', '{"metadata":3,"results":[]}']
 MISTYPED_VALUES = [1.5, "7", " +7 ", "-3", "trace", "", True, 99999999999, [1], {"a": 1}]
+COMPLETE = range(20, 26)
+FINDINGS = [None, "sound", "spike", "drift"]
 TABLES = ["good", "Good", "bad", "job_state"]
 
 
@@ -68,8 +70,20 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             run(4, LOADS[2] + 2, first=10, last=11),
             run(5, LOADS[2] + 3),
         ],
-        "page_requests": [request(request_id) for request_id in range(1, 12)],
-        "landed_pages": [_response(draw, page_id) for page_id in range(70)],
+        "page_requests": [
+            *(request(request_id) for request_id in range(1, 12)),
+            *((n, n % 2, may(1), may(n - 19), _moment(draw)) for n in COMPLETE),
+        ],
+        "landed_pages": [
+            *(_response(draw, page_id) for page_id in range(70)),
+            *(response(80 + n, page(*(_record(draw) for _ in range(40))), n) for n in COMPLETE),
+        ],
+        "station_areas": [("GAUGE:00000007", 1), ("GAUGE:00000001", 0), ("", 0), (" ", None)],
+        "field_readings": [(*row[:3], row[4]) for row in (_stored_row(draw) for _ in range(300))],
+        "gauge_inspections": [
+            (n, pick(STATIONS), "RAIN", instant(pick(DAYS)), instant(pick(DAYS)), pick(FINDINGS))
+            for n in range(12)
+        ],
         "source_day_counts": [
             (pick([1, 2]), may(pick([1, 2, 3, 26])), pick([None, 0, 40, 90]), _moment(draw))
             for _ in range(25)

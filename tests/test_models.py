@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import datetime, timedelta
+from itertools import product
 from statistics import fmean, median, pstdev
 
 import pytest
@@ -15,7 +16,7 @@ from gaugelake.models.faults import suspect_readings
 from gaugelake.models.imputation import estimate_rain
 from gaugelake.models.missing_days import forecast_missing_days, station_day_cases
 from gaugelake.operators.rain import rain_instants
-from gaugelake.queries.learning import TRAINING_CUT, station_quality_clusters
+from gaugelake.queries.learning import TRAINING_CUT, score_fault_detection, station_quality_clusters
 from gaugelake.sources.datasets import read_dataset
 from tests.samples import at, column_of, may, reading, readings, reject, rejects, rows_of
 
@@ -149,3 +150,30 @@ def test_planted_faults_are_found_and_sound_gauges_are_left_alone():
     assert set(times[200:230]) <= found.pop(("stuck", "stuck")) <= set(times[198:232])
     assert set(times[432:]) <= found.pop(("drifting", "drift")) <= set(times[400:])
     assert not found
+
+
+def test_sparse_and_short_series_are_examined_like_all_others():
+    draw = random.Random(5)
+
+    def gauge(name, days, per_day, change=lambda day, value: value):
+        for day, hour in product(days, range(per_day)):
+            time = datetime(2010, 3, 1, hour) + timedelta(day)
+            yield reading(time, change(day, int(draw.lognormvariate(2, 0.4))), name)
+
+    every_third_day, ten_days = range(0, 90, 3), range(0, 90, 9)
+    rows = gauge("drifting", every_third_day, 4, lambda day, value: value + 40 * (day >= 72))
+    rows += gauge("spiking", ten_days, 1, lambda day, value: 350 if day == 45 else value)
+    rows += gauge("in other units", ten_days, 1, lambda _, value: 20 * value)
+    for number in range(10):
+        rows += gauge(f"sparse {number}", every_third_day, 4)
+        rows += gauge(f"short {number}", ten_days[: number + 1], 1)
+    found = suspect_readings(readings(*rows))
+    assert column_of(found.where("fault = 'drift'"), "station") == ["drifting"] * 24
+    others = found.where("station != 'drifting'")
+    assert rows_of(others, "station", "fault", "value") == [("spiking", "spike", 350)]
+
+
+def test_flagged_readings_mostly_agree_with_what_crews_found(spark, data_root):
+    scores = score_fault_detection(spark, str(data_root / "sf0.01")).collect()
+    assert sorted(row.fault for row in scores) == ["drift", "spike", "stuck"]
+    assert all(row.precision > 0.75 and row.recall > 0.4 for row in scores)
