@@ -9,7 +9,7 @@ from gaugelake import DayWindow
 from gaugelake.functions import envelope, rules, time
 from gaugelake.functions.measures import percent
 from gaugelake.schemas import LONG, TEXT, TIME, columns
-from tests.samples import frame, may
+from tests.samples import frame, may, page, record
 
 
 def results(function, inputs, input_type=TEXT) -> dict:
@@ -115,6 +115,43 @@ def test_an_element_that_is_no_object_keeps_its_place():
     assert results(lambda body: envelope.page_texts(body, ["value"]).value, expected) == expected
 
 
+def test_arrays_and_objects_keep_all_but_the_white_space_between_their_tokens():
+    written = {
+        "[ 1.50 ]": "[1.50]",
+        "[1e3, -0]": "[1e3,-0]",
+        '{"value" : 1.50}': '{"value":1.50}',
+        '{"s": "n1.50", "n1": [true, null], "s": "s"}': '{"s":"n1.50","n1":[true,null],"s":"s"}',
+        r'["a \/ é é 🌧", {"\n": ""}]': r'["a \/ é é 🌧",{"\n":""}]',
+        r'[ "\"1.50\": \\" ]': r'["\"1.50\": \\"]',
+        r'"[1.50, \"s\u00e9\"]", "other": [], "date": 1e3': '[1.50, "sé"]',
+    }
+    expected = {f'{{"results":[{{"value":{text}}}]}}': [kept] for text, kept in written.items()}
+    keys = ["value", "date"]
+    assert results(lambda body: envelope.page_texts(body, keys).value, expected) == expected
+
+
+def test_a_string_that_spells_a_record_is_none_even_beside_a_repeated_key():
+    expected = {r'{"results":[{"value":1,"x":1,"x":2}, "{\"value\":5}"]}': ["1", None]}
+    assert results(lambda body: envelope.page_texts(body, ["value"]).value, expected) == expected
+
+
+def test_a_string_that_spells_the_metadata_declares_no_count():
+    bodies = [
+        r'{"metadata" : "{\"resultset\":{\"count\":5}}"}',
+        r'{"metadata":{"resultset":"{\"count\":5}"}}',
+    ]
+    assert results(envelope.page_header, bodies) == dict.fromkeys(bodies, (None,))
+
+
+def test_a_number_of_any_length_costs_no_page_and_no_record():
+    digits = "7" * 1200
+    records = record(value=1), record(value=int(digits)), {"x": 0.5}
+    body = page(*records).replace("0.5", f"0.{digits}")
+    assert results(envelope.page_header, [body, body[:-1]]) == {body: (3,), body[:-1]: None}
+    values = results(lambda text: envelope.page_texts(text, ["value"]).value, [body])
+    assert values == {body: ["1", digits, None]}
+
+
 def test_chunks_cover_a_window_without_overlap():
     window = DayWindow(may(1), may(31))
     chunks = window.chunks(7)
