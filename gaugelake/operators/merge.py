@@ -59,9 +59,12 @@ def latest_readings(candidates: DataFrame) -> DataFrame:
 
     The newest load wins; within it a measurement beats the missing marker, and then the greatest
     value wins. That is a total order, so the result is the same however the candidates are split
-    into merges. A row without a ``candidates`` count of its own stands for one.
+    into merges. A row without a ``candidates`` count of its own stands for one. The winner keeps
+    every further column that it has.
     """
-    rank = F.struct("ingestion_ts", (~is_missing()).alias("measured"), "value", "attributes_arr")
+    added = [c for c in candidates.columns if c not in (*GOOD.names, "candidates", "event_day")]
+    measured = (~is_missing()).alias("is_a_measurement")
+    rank = F.struct("ingestion_ts", measured, "value", "attributes_arr", *added)
     # This aggregate sorts, and is quickest if the first key tells most rows apart in eight bytes.
     return (
         candidates.groupBy("eventtime", "station", "datatype")
@@ -70,5 +73,5 @@ def latest_readings(candidates: DataFrame) -> DataFrame:
             F.sum(F.coalesce("candidates", F.lit(1))).alias("candidates"),
         )
         .select("*", "winner.*", F.unix_millis("eventtime").alias("date_epoch_ms"))
-        .select(*GOOD.names, "candidates", event_day())
+        .select(*GOOD.names, *added, "candidates", event_day())
     )

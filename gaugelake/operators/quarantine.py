@@ -14,6 +14,11 @@ REJECT_KEY = [*OBSERVATION.names, "bad_reason"]
 FOLDED = columns(copies=LONG, loads=LONG, first_ingestion_ts=LONG)
 
 
+def carried_columns(bad: DataFrame) -> list[str]:
+    """The columns that loads have added to the rejects, such as the page that they came from."""
+    return [name for name in bad.columns if name not in (*BAD.names, *FOLDED.names)]
+
+
 def revalidate(bad: DataFrame) -> DataFrame:
     """Add ``eventtime`` under the tolerant date forms, and whether the row is now ``recovered``."""
     parsed = with_computed(bad, "eventtime", recover_eventtime(F.col("date")))
@@ -21,12 +26,16 @@ def revalidate(bad: DataFrame) -> DataFrame:
 
 
 def recovered_readings(bad: DataFrame) -> DataFrame:
-    """The distinct readings among recovered rejects, each with its number of ``copies``."""
+    """The distinct readings among recovered rejects, each with its number of ``copies``.
+
+    A folded reject counts for all its copies. Rejects that differ in a carried column stay apart.
+    """
+    copies = F.coalesce("copies", F.lit(1)) if "copies" in bad.columns else F.lit(1)
     return (
         revalidate(bad)
         .where("recovered")
-        .groupBy(*READING_KEY, "attributes", "value")
-        .agg(F.count("*").alias("copies"))
+        .groupBy(*READING_KEY, "attributes", "value", *carried_columns(bad))
+        .agg(F.sum(copies).alias("copies"))
     )
 
 
@@ -45,9 +54,12 @@ def with_recovery_action(readings: DataFrame, good: DataFrame) -> DataFrame:
 
 
 def fold_repeats(bad: DataFrame) -> DataFrame:
-    """One row per distinct reject. ``bad`` may mix folded rows with rows appended since."""
+    """One row per distinct reject. ``bad`` may mix folded rows with rows appended since.
+
+    Rejects that differ in a carried column stay apart, so each can still be withdrawn by its page.
+    """
     unfolded_load = F.when(F.col("loads").isNull(), F.col("ingestion_ts"))
-    return bad.groupBy(REJECT_KEY).agg(
+    return bad.groupBy(*REJECT_KEY, *carried_columns(bad)).agg(
         F.max("ingestion_ts").alias("ingestion_ts"),
         F.sum(F.coalesce("copies", F.lit(1))).alias("copies"),
         (F.sum(F.coalesce("loads", F.lit(0))) + F.count_distinct(unfolded_load)).alias("loads"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugelake.operators.merge import Merge, latest_readings
 from gaugelake.operators.quarantine import (
     FOLDED,
+    carried_columns,
     fold_repeats,
     recovered_readings,
     revalidate,
@@ -31,6 +32,7 @@ def upsert_readings(good: Table, deliveries: DataFrame) -> None:
     """Merge good rows into the table so that each reading of their days is stored once.
 
     Only the days that ``deliveries`` touch are read and rewritten, and no reading is ever lost.
+    Columns that were added to the table keep the values of the winning row.
     """
     good.add_columns(columns(candidates=LONG))
     stored = good.read_days_of(deliveries)
@@ -48,7 +50,7 @@ def recover_rejects(lake: Lake, ingestion_ts: int, progress: Progress = log_prog
     outcome = materialize(with_recovery_action(readings, lake.good.read_times_of(readings)))
     if not outcome.isEmpty():
         added = outcome.where(F.col("action") == "added")
-        lake.good.append(normalise(stamped(added, ingestion_ts)))
+        lake.good.append(normalise(stamped(added, ingestion_ts), *carried_columns(bad)))
         progress(GOOD_STORED, "recovered readings")
         lake.bad.overwrite(revalidate(bad).where(~F.col("recovered")), lake.bad.head.notes)
     return outcome
@@ -82,7 +84,7 @@ def mend_stored_rows(lake: Lake, progress: Progress = log_progress) -> DataFrame
         last_change = max(lake.good.head.changed_in[str(day)] for day in days)
         note = f"mended version {last_change}"
         if note not in lake.bad.head.notes:
-            lake.bad.append(bad_rows(rows), notes={note: True})
+            lake.bad.append(bad_rows(rows, *lake.good.head.added_columns), notes={note: True})
         progress(REJECTS_STORED, note)
         mended = lake.good.stage(rows.where(valid).withColumn("date_epoch_ms", millis))
         lake.good.commit("overwrite", mended, replacing=days)

@@ -3,12 +3,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugelake.operators.quarantine import sample_per_reason
 from gaugelake.plans import repair
 from gaugelake.plans.ingest import GOOD_STORED, REJECTS_STORED
 from gaugelake.plans.progress import Stopped, stop_after
-from gaugelake.schemas import GOOD
+from gaugelake.schemas import GOOD, TEXT, columns
 from tests.samples import NOON, at, column_of, may, reading, readings, reject, rejects, rows_of
 
 
@@ -29,6 +30,24 @@ def test_the_winning_value_does_not_depend_on_the_order_of_merges(lake, order):
     assert column_of(lake.good.read()) == [3]
 
 
+def test_an_upsert_keeps_the_columns_that_were_added_to_the_table(lake):
+    lake.good.add_columns(columns(sensor=TEXT))
+    stored = readings(reading(value=1), reading(station="B"))
+    lake.good.append(stored.withColumn("sensor", F.lit("old")))
+    correction = readings(reading(NOON, 2, "B", loaded=2000)).withColumn("sensor", F.lit("new"))
+    repair.upsert_readings(lake.good, correction)
+    repair.upsert_readings(lake.good, readings(reading(value=3, station="C")))
+    assert rows_of(lake.good.read(), "value", "sensor") == [(1, "old"), (2, "new"), (3, None)]
+
+
+def test_a_folded_reject_is_recovered_with_all_its_copies(lake):
+    lake.bad.append(rejects(*[reject(f"{NOON}Z")] * 3))
+    repair.fold_rejects(lake.bad)
+    lake.bad.append(rejects(reject(f"{NOON}.000")))
+    assert column_of(repair.recover_rejects(lake, 2000), "copies") == [4]
+    assert (lake.good.read().count(), lake.bad.read().count()) == (1, 0)
+
+
 def test_recovered_rejects_move_once_even_if_the_job_stops_between_its_writes(lake):
     lake.good.append(readings(reading(NOON, 1)))
     new, known = reject("2010-05-01 06:00:00", 2), reject(f"{NOON}Z", 3)
