@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.domain import FIRST_ERROR_STATUS
 from gaugelake.frames import empty_frame
-from gaugelake.operators.pages import attempt_log, completeness, missing_pages
+from gaugelake.operators.pages import ATTEMPT_ORDER, attempt_log, completeness, missing_pages
 from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.schemas import PAGE_KEY, RESPONSE
 from gaugelake.sources.landing import land_responses, read_responses
@@ -29,14 +30,15 @@ def download(
 
     Each sweep fetches all pages known to be missing and lands every attempt. The first sweep
     learns the record counts from the first pages, the second fetches the rest, and further ones
-    retry pages that stayed unavailable or came back broken. A page that the service refuses is
-    asked for again only by the next call, which may come with a better token.
+    retry pages that stayed unavailable or came back broken. A page that the service refuses, or
+    puts off for long, is asked for again only by the next call, which may have a better token.
 
     A sweep lands in portions, and landed pages are never fetched again, so a stop costs at most
     one portion's work.
     """
     landing = Location(requests.sparkSession, landing_path)
     attempts = _attempts_in(landing)
+    put_off = empty_frame(landing.spark, RESPONSE).select(PAGE_KEY)
     wanted = lacking = materialize(missing_pages(requests, attempts, service.page_size))
     for _ in range(sweeps):
         portions = math.ceil(wanted.count() / pages_per_portion)
@@ -50,12 +52,21 @@ def download(
             page_id = first_id + F.monotonically_increasing_id() * portions + portion
             land_responses(fetch_pages(pages, service).withColumn("page_id", page_id), folder.path)
             progress(PORTION_LANDED, folder.path)
-        attempts = attempts.unionByName(_attempts_in(sweep))
+        latest = _attempts_in(sweep)
+        attempts, put_off = attempts.unionByName(latest), put_off.union(_put_off(latest, service))
         lacking = materialize(missing_pages(requests, attempts, service.page_size))
-        wanted = lacking.where("retryable")
+        wanted = lacking.where("retryable").join(put_off, PAGE_KEY, "left_anti")
     return completeness(requests, attempts, lacking)
 
 
+def _put_off(sweep: DataFrame, service: Service) -> DataFrame:
+    """The pages whose attempts in one sweep ended on an error although retries were left."""
+    error = F.col("http_status") >= FIRST_ERROR_STATUS
+    early = F.count_if(error) <= service.retry.after_error_status
+    ended = (F.max_by(error, F.struct(*ATTEMPT_ORDER)) & early).alias("put_off")
+    return sweep.groupBy(PAGE_KEY).agg(ended).where("put_off").select(PAGE_KEY)
+
+
 def _attempts_in(folder: Location) -> DataFrame:
     """The log of the attempts landed in ``folder``, stored so that each body is read only once."""
     if not folder.names():

@@ -105,7 +105,11 @@ class Service:
         return f"{self.url}?{urlencode(query)}"
 
     def attempts(self, url: str) -> Iterator[Reply]:
-        """Every reply to ``url``, up to the first that is final or until retries run out."""
+        """Every reply to ``url``, up to the first that is final or until retries run out.
+
+        They also end if the service asks for more than the longest pause, since no task should be
+        parked for hours. The page is then left for a later download.
+        """
         allowed = {True: self.retry.after_error_status, False: self.retry.after_no_answer}
         failures: Counter[bool] = Counter()
         while True:
@@ -115,9 +119,10 @@ class Service:
             if answered and reply.status not in RETRYABLE_STATUSES:
                 return
             failures[answered] += 1
-            if failures[answered] > allowed[answered]:
+            pause_s = self.retry.pause_s(failures.total(), reply.retry_after)
+            if failures[answered] > allowed[answered] or pause_s > self.retry.longest_pause_s:
                 return
-            time.sleep(self.retry.pause_s(failures.total(), reply.retry_after))
+            time.sleep(pause_s)
 
 
 def fetch_pages(pages: DataFrame, service: Service) -> DataFrame:

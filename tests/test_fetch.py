@@ -126,6 +126,13 @@ def test_a_broken_page_is_retried_by_the_next_sweep_and_a_refused_one_by_the_nex
     assert rows_of(report, *outcome) == [(6, 3, 0, True)]
 
 
+def test_a_page_that_is_put_off_for_a_day_is_left_for_a_later_download(tmp_path):
+    report = download(requests(1), service(lambda *_: Reply(429, "", "86400")), str(tmp_path))
+    assert rows_of(report, "attempts", "complete") == [(1, False)]
+    report = download(requests(1), service(sound_answer), str(tmp_path))
+    assert rows_of(report, "attempts", "complete") == [(2, True)]
+
+
 def test_a_task_that_is_run_again_lands_its_pages_once(spark, tmp_path):
     download(requests(9), service(crashing_answer), str(tmp_path))
     assert column_of(read_responses(spark, str(tmp_path)), "page_offset") == [1, 3, 5, 7, 9]
