@@ -2,21 +2,17 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.domain import TARGET_FILE_BYTES, VERSIONS_KEPT
 from gaugelake.frames import union_all
-from gaugelake.operators.inventory import kept_snapshots, layout, released_files
-from gaugelake.plans.progress import Progress, log_progress
+from gaugelake.operators.inventory import kept_snapshots, released_files
+from gaugelake.plans.compaction import compact
 from gaugelake.storage.lake import Lake
+from gaugelake.storage.location import Location
 from gaugelake.storage.table import Table
-from gaugelake.storage.versions import Days, Folders
-
-REWRITE_STAGED = "rewrite staged"
-TABLE_COMPACTED = "table compacted"
 
 
 @dataclass(frozen=True)
@@ -25,43 +21,7 @@ class Upkeep:
 
     partitions_rewritten: int
     left_to_remove: list[str]
-
-
-def compact(
-    table: Table,
-    days: Days | None = None,
-    target_bytes: int = TARGET_FILE_BYTES,
-    tolerance: float = 0.0,
-    progress: Progress = log_progress,
-) -> int:
-    """Rewrite the partitions that have more files than their bytes need; return their number.
-
-    The result is one new version with the same rows. Until it is committed, readers and a
-    restarted job see the old files, so a stop loses nothing. ``tolerance`` is the share of surplus
-    files that a partition may keep, lest a huge day be rewritten for a few late rows.
-    """
-    fragmented = F.col("files") > F.col("target_files") * (1 + tolerance)
-    sizes = layout(table.files(days), ["event_day"], target_bytes).where(fragmented)
-    wanted = dict(sizes.select("event_day", "target_files").collect())
-    staged = _stage_rewrite(table, wanted) if wanted else {}
-    progress(REWRITE_STAGED, table.name)
-    table.commit_rewrite(staged)
-    progress(TABLE_COMPACTED, table.name)
-    return len(wanted)
-
-
-def _stage_rewrite(table: Table, files_per_day: dict[date | None, int]) -> Folders:
-    """Write each day with as many tasks as it should have files, all in one Spark job.
-
-    The tasks of a large day read their share of its files directly, so the bulk of a table is
-    never shuffled. Only days that fit into one file share a scan and are sorted out by a shuffle.
-    """
-    if not table.head.by_day:
-        return table.stage(table.read().coalesce(files_per_day[None]), arranged=True)
-    small = [day for day, files in files_per_day.items() if files == 1]
-    large = [table.read([day]).coalesce(files) for day, files in files_per_day.items() if files > 1]
-    rows = union_all([table.read(small).repartition("event_day"), *large])
-    return table.stage(rows, arranged=True)
+    bytes_to_remove: int
 
 
 def maintain(
@@ -74,7 +34,10 @@ def maintain(
     done = {}
     for table in tables:
         rewritten = compact(table, target_bytes=target_bytes, tolerance=tolerance)
-        done[table.name] = Upkeep(rewritten, table.expire(keep))
+        paths = table.expire(keep)
+        released = (Location(table.spark, path) for path in paths)
+        size = sum(item.total_bytes() for item in released if item.exists())
+        done[table.name] = Upkeep(rewritten, paths, size)
     return done
 
 

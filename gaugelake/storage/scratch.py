@@ -4,8 +4,12 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugelake.session import default_settings
 from gaugelake.storage.location import Location
 
+# Split the hot keys of a join even where that costs the next step a shuffle of its own.
+_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -20,7 +24,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     target = scratch_folder(spark, "rows") / "parquet"
-    rows.write.parquet(target.path)
+    with default_settings(spark, _SPLIT_HOT_KEYS):
+        rows.write.parquet(target.path)
     return spark.read.schema(rows.schema).parquet(target.path)
 
 

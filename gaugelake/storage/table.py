@@ -11,6 +11,7 @@ folder, and a version then names the folders that make up the table::
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 from itertools import chain
 
@@ -37,8 +38,6 @@ from gaugelake.storage.versions import (
 _FILES = schemas.columns(event_day=schemas.DAY, file_path=schemas.TEXT, size_bytes=schemas.LONG)
 _SPAN = schemas.columns(day=schemas.TEXT, earliest=schemas.LONG, latest=schemas.LONG)
 
-_FOLDER_OF_FILE = r".*/(write=.*)/"
-
 # Spark would list each folder in a task of its own; one task per core is much quicker.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -56,6 +55,11 @@ def _write_settings(cores: int) -> dict[str, str | int]:
     }
 
 
+def folder_of_file() -> Column:
+    """The name that a version has for the folder of ``file_path``."""
+    return F.regexp_extract("file_path", r".*/(write=.*)/", 1).alias("folder")
+
+
 def _spans_per_day(rows: DataFrame) -> list[Row]:
     """Each day of ``rows`` with its first and last time. The calendar bounds their number."""
     micros = F.unix_micros("eventtime")
@@ -175,6 +179,10 @@ class Table:
         state = self.version(version)
         return self._rows_in(state.folder_names(days), state)
 
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in some folders of the current version."""
+        return self._rows_in(folders, self.head)
+
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days on which ``rows`` have an ``eventtime``."""
         spans = _spans_per_day(rows) if self.head.folders else []
@@ -215,14 +223,15 @@ class Table:
         with default_settings(self.spark, {_LISTING_TASKS: self._cores}):
             return self.spark.read.load(paths, source, schema, basePath=self._data.path)
 
-    def _folders_holding(self, keys: DataFrame, days: Days | None) -> list[str]:
+    def _folders_holding(
+        self, keys: DataFrame, days: Days | None, among: Column | str
+    ) -> list[str]:
         """The folders of ``days`` with a row that matches one of ``keys``, by those columns."""
         searched = self.head.folder_names(days)
         if not searched:
             return []
-        rows = self._rows_in(searched, self.head).select(*keys.columns, "_metadata.file_path")
-        matches = rows.join(keys, keys.columns, "left_semi")
-        folders = matches.select(F.regexp_extract("file_path", _FOLDER_OF_FILE, 1)).distinct()
+        rows = self.read_folders(searched).where(among).select(*keys.columns, "_metadata.file_path")
+        folders = rows.join(keys, keys.columns, "left_semi").select(folder_of_file()).distinct()
         return sorted(name for (name,) in folders.collect())
 
     # Writing
@@ -237,13 +246,15 @@ class Table:
         self._write(rows, name, [], rebalance=self.head.by_day and not arranged)
         return self._written(name)
 
-    def stage_batches(self, rows: DataFrame, batch: Column) -> dict[int, Folders]:
+    def stage_batches(
+        self, rows: DataFrame, batch: Column, rebalance: bool = True
+    ) -> dict[int, Folders]:
         """Stage many batches in one pass over ``rows``, to be committed one after the other.
 
         ``batch`` gives each row's batch number. Batches without rows are not in the result.
         """
         name = self._new_write()
-        self._write(rows.withColumn("batch", batch), name, ["batch"], rebalance=True)
+        self._write(rows.withColumn("batch", batch), name, ["batch"], rebalance)
         return {
             int(folder.removeprefix("batch=")): self._written(f"{name}/{folder}")
             for folder in (self._data / name).names()
@@ -253,11 +264,12 @@ class Table:
         self, operation: str, staged: Folders, replacing: Days = (), notes: Notes | None = None
     ) -> None:
         """In one step, drop the days in ``replacing``, add what is staged and update the notes."""
-        self._publish(self._with_staged(operation, staged, replacing, notes))
+        dropped = self.head.folder_names(replacing)
+        self._publish(self._with_staged(operation, staged, dropped, notes))
 
-    def commit_rewrite(self, staged: Folders) -> None:
-        """Swap in days that hold the same rows in other files. They do not count as changed."""
-        successor = self._with_staged("compact", staged, replacing=staged)
+    def commit_rewrite(self, staged: Folders, replaced: Iterable[str]) -> None:
+        """Swap folders for others with the same rows. Their days do not count as changed."""
+        successor = self._with_staged("compact", staged, replaced)
         self._publish(replace(successor, changed_in=self.head.changed_in))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
@@ -281,16 +293,19 @@ class Table:
         added: DataFrame,
         days: Days | None = None,
         notes: Notes | None = None,
+        among: Column | str = "true",
     ) -> None:
         """In one step, remove the rows of ``days`` that match a ``withdrawn`` key, and add rows.
 
         Only the key columns are searched, and only folders with a match are rewritten. The cost
-        thus follows the writes that held those keys and not the size of the table.
+        thus follows the writes that held those keys and not the size of the table. ``among`` is a
+        condition that all such rows are known to meet, by which the search skips files.
         """
-        holding = self._folders_holding(withdrawn, days)
-        spared = self._rows_in(holding, self.head).join(withdrawn, withdrawn.columns, "left_anti")
+        holding = self._folders_holding(withdrawn, days, among)
+        spared = self.read_folders(holding).join(withdrawn, withdrawn.columns, "left_anti")
         staged = self._stage_if_any(spared.unionByName(added, allowMissingColumns=True))
-        self._publish(self.head.successor("merge", staged, holding, notes))
+        if staged or holding or notes:
+            self._publish(self.head.successor("merge", staged, holding, notes))
 
     def add_columns(self, added: StructType) -> None:
         """Extend the schema by the columns it lacks. Stored files stay and read them as null."""
@@ -305,12 +320,12 @@ class Table:
             )
 
     def _with_staged(
-        self, operation: str, staged: Folders, replacing: Days, notes: Notes | None = None
+        self, operation: str, staged: Folders, dropped: Iterable[str], notes: Notes | None = None
     ) -> Version:
         head = self.head
         if head.overtaken(chain.from_iterable(staged.values())):
             raise ConcurrentWriteError(f"{self.location.path} changed after the rows were staged")
-        return head.successor(operation, staged, head.folder_names(replacing), notes)
+        return head.successor(operation, staged, dropped, notes)
 
     def _new_write(self) -> str:
         name = self.head.new_write()
@@ -318,7 +333,7 @@ class Table:
         return name
 
     def _stage_if_any(self, rows: DataFrame) -> Folders:
-        return self.stage_batches(rows, F.lit(0)).get(0, {})
+        return self.stage_batches(rows, F.lit(0), rebalance=self.head.by_day).get(0, {})
 
     def _write(self, rows: DataFrame, name: str, partitioning: list[str], rebalance: bool) -> None:
         """Write the declared columns. Those that were added to the table later may be absent.

@@ -3,8 +3,8 @@
 import pytest
 
 from gaugelake.operators.metrics import mark_of
+from gaugelake.plans.compaction import compact
 from gaugelake.plans.ledger import LEDGER_STORED, ledger_table, refresh_metrics
-from gaugelake.plans.maintain import compact
 from gaugelake.plans.progress import Stopped, stop_after
 from gaugelake.plans.transform import (
     MARK_STORED,
