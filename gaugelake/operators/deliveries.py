@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.domain import DayWindow
 from gaugelake.functions.time import event_day
-from gaugelake.operators.validation import classify, good_rows
+from gaugelake.operators.validation import classify, good_rows, slimmed
 from gaugelake.schemas import READING_KEY
 
 RUN_ORDER = ["ingestion_ts", "run_id"]
@@ -47,6 +47,12 @@ def kept_rows(raw: DataFrame, runs: DataFrame) -> DataFrame:
     return good_rows(classify_runs(raw, runs).where(_in_run_window()), "run_id")
 
 
+def kept_and_rejected_rows(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """The classified rows that a run stores in either table, with ``run_id``."""
+    stored = F.col("bad_reason").isNotNull() | _in_run_window()
+    return slimmed(classify_runs(raw, runs).where(stored), "run_id")
+
+
 def day_owners(kept: DataFrame) -> DataFrame:
     """Per day: the newest run that keeps rows on it, that run's rows, and how many runs do."""
     per_run = kept.groupBy("event_day", *RUN_ORDER).agg(F.count("*").alias("new_rows"))

@@ -1,7 +1,7 @@
 """Apply a queue of ingest runs to the lake, in order of ingestion time and then id.
 
-However many runs wait, the raw rows are read once per table: all runs are staged together, and
-each run then becomes a version of its own by a commit that moves no data.
+However many runs wait, the raw rows are read and validated once: all runs are staged together,
+and each run then becomes a version of its own by a commit that moves no data.
 """
 
 from collections.abc import Callable
@@ -9,8 +9,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.operators.deliveries import RUN_ORDER, classify_runs, kept_rows
-from gaugelake.operators.validation import bad_rows
+from gaugelake.frames import cached
+from gaugelake.operators.deliveries import (
+    RUN_ORDER,
+    classify_runs,
+    kept_and_rejected_rows,
+    kept_rows,
+)
+from gaugelake.operators.validation import bad_rows, good_rows
 from gaugelake.plans.ingest import GOOD_STORED, REJECTS_STORED
 from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.storage.lake import Lake
@@ -35,7 +41,7 @@ def overwrite_runs(
 ) -> None:
     """Let each run replace the days it keeps rows for. A run that keeps none changes nothing."""
     queue = run_ids(runs)
-    commit = _stage_days(good, raw, runs, queue)
+    commit = _stage(good, kept_rows(raw, runs), queue, "overwrite")
     for run_id in queue:
         commit(run_id)
         progress(GOOD_STORED, run_id)
@@ -44,7 +50,7 @@ def overwrite_runs(
 def quarantine_runs(bad: Table, raw: DataFrame, runs: DataFrame) -> None:
     """Append each run's rejects, unless the table has them already."""
     queue = run_ids(runs)
-    commit = _stage_rejects(bad, raw, runs, queue)
+    commit = _stage(bad, bad_rows(classify_runs(raw, runs), "run_id"), queue, "append")
     for run_id in queue:
         commit(run_id)
 
@@ -55,32 +61,34 @@ def ingest_runs(
     """Apply the unfinished runs to both tables, record each as finished, and return their ids.
 
     Each table notes a run in the commit that applies it, so of a run that was stopped midway
-    only the missing steps are taken.
+    only the missing steps are taken. A rollback takes the note with it, which makes the run
+    unfinished again.
     """
-    journal = lake.location / _JOURNAL
-    finished = {int(name) for name in journal.names()}
-    pending = [run_id for run_id in run_ids(runs) if run_id not in finished]
-    commit_days = _stage_days(lake.good, raw, runs, pending)
-    commit_rejects = _stage_rejects(lake.bad, raw, runs, pending)
+    journal, tables = lake.location / _JOURNAL, {"good": lake.good, "bad": lake.bad}
+    recorded = {int(name) for name in journal.names()}
+
+    def finished(run_id: int) -> bool:
+        if run_id not in recorded:
+            return False
+        changed = (journal / str(run_id)).read_json()
+        return all(_absorbed(table, run_id) for role, table in tables.items() if changed[role])
+
+    pending = [run_id for run_id in run_ids(runs) if not finished(run_id)]
+    with cached(kept_and_rejected_rows(raw.where(F.col("run_id").isin(pending)), runs)) as rows:
+        commit_days = _stage(lake.good, good_rows(rows, "run_id"), pending, "overwrite")
+        commit_rejects = _stage(lake.bad, bad_rows(rows, "run_id"), pending, "append")
     for run_id in pending:
         commit_days(run_id)
         progress(GOOD_STORED, run_id)
         commit_rejects(run_id)
         progress(REJECTS_STORED, run_id)
-        versions = {"good": lake.good.head.number, "bad": lake.bad.head.number}
-        (journal / str(run_id)).create_json(versions)
+        if run_id not in recorded:
+            changed = {role: _absorbed(table, run_id) for role, table in tables.items()}
+            (journal / str(run_id)).create_json(changed)
         progress(RUN_FINISHED, run_id)
     return pending
 
 
-def _stage_days(good: Table, raw: DataFrame, runs: DataFrame, queue: list[int]) -> _Commit:
-    return _stage(good, kept_rows(raw, runs), queue, "overwrite")
-
-
-def _stage_rejects(bad: Table, raw: DataFrame, runs: DataFrame, queue: list[int]) -> _Commit:
-    return _stage(bad, bad_rows(classify_runs(raw, runs), "run_id"), queue, "append")
-
-
 def _stage(table: Table, rows: DataFrame, queue: list[int], operation: str) -> _Commit:
     """Stage the queued runs that ``table`` has not absorbed, and return how to commit one."""
     wanted = [run_id for run_id in queue if not _absorbed(table, run_id)]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.domain import METRICS_JOB
+from gaugelake.frames import cached
 from gaugelake.operators.deliveries import kept_rows
 from gaugelake.operators.merge import accumulate
 from gaugelake.operators.metrics import mark_of, newest_load, rows_after, station_batch
@@ -41,15 +42,14 @@ def add_new_rows(
     """
     stored_mark = mark_of(lake.state.read(), job)
     mark = max(stored_mark, lake.metrics.head.notes.get(_COUNTED_THROUGH, stored_mark))
-    new_rows = rows_after(good, mark)
-    newest = newest_load(new_rows)
-    progress(NEW_ROWS_SOUGHT, job)
-    if newest is not None:
-        mark = newest
-        batch = station_batch(new_rows.where(F.col("ingestion_ts") <= mark))
-        merged = accumulate(lake.metrics.read(), batch, now_ms)
-        lake.metrics.overwrite(merged, notes={_COUNTED_THROUGH: mark})
-        progress(METRICS_STORED, job)
+    with cached(station_batch(rows_after(good, mark))) as batch:
+        newest = newest_load(batch, "batch_max_ingestion_ts_ms")
+        progress(NEW_ROWS_SOUGHT, job)
+        if newest is not None:
+            mark = newest
+            merged = accumulate(lake.metrics.read(), batch, now_ms)
+            lake.metrics.overwrite(merged, notes={_COUNTED_THROUGH: mark})
+            progress(METRICS_STORED, job)
     if mark > stored_mark:
         store_mark(lake.state, job, mark, now_ms)
         progress(MARK_STORED, job)
