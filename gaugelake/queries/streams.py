@@ -87,7 +87,7 @@ def stream_missing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's share of missing readings, kept current from a stream of accepted rows."""
     lake = working_lake(spark)
     drain(monitors.track_stations(stream_dataset(spark, data_dir, "lake_good"), lake))
-    return monitors.live_metrics_table(lake).read()
+    return monitors.live_metrics(lake)
 
 
 STREAM_MISSING_METRICS_SQL = f"""
@@ -100,7 +100,7 @@ def stream_hourly_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole network's missing share per hour of event time, with bad hours flagged."""
     lake = working_lake(spark)
     drain(monitors.track_hours(stream_dataset(spark, data_dir, "raw_observations"), lake))
-    return monitors.hourly_table(lake).read()
+    return monitors.hourly_missing(lake)
 
 
 STREAM_HOURLY_MISSING_SQL = f"""

@@ -3,13 +3,15 @@
 Spark holds one row of state per station or per hour and emits the rows that a batch has changed.
 They carry totals and not increments, so storing a batch twice does no harm. There is no
 watermark: however late a row is, it corrects its station or hour.
+
+Changed counts are appended, so a batch costs its own rows and not those of the table. A count only
+grows, so the row with the greatest one is current; the others go when writes are merged.
 """
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType
 
 from gaugelake.frames import cached
@@ -21,13 +23,15 @@ from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.schemas import DOUBLE, INT, LONG, TEXT, TIME, columns
 from gaugelake.storage.lake import Lake
 from gaugelake.storage.table import Table
-from gaugelake.streaming.sink import BATCH_STORED, Batch, into_lake
+from gaugelake.streaming.sink import BATCH_STORED, Batch, LakeStream, into_lake, tidy
 
 _SHARE = {"total_observations": LONG, "missing_observations": LONG, "missing_pct": DOUBLE}
 LIVE_METRICS = columns(station=TEXT, **_SHARE, max_ingestion_ts=LONG)
 HOURLY = columns(hour_start=TIME, datatype=TEXT, **_SHARE, alert=BooleanType())
 BOARD = columns(station=TEXT, last_seen=TIME, last_measured=TIME, last_value=INT, status=TEXT)
 
+_STATION, _HOUR = ["station"], ["hour_start", "datatype"]
+
 ALERT_MIN_ROWS = 10
 ALERT_MISSING_PCT = 10
 SILENT_AFTER_HOURS = 72
@@ -48,20 +52,28 @@ def board_table(lake: Lake) -> Table:
     return lake.table("station_board").create(BOARD)
 
 
-def track_stations(
-    good: DataFrame, lake: Lake, progress: Progress = log_progress
-) -> DataStreamWriter:
-    """Keep each station's share of missing readings current in `live_metrics_table`."""
+def live_metrics(lake: Lake) -> DataFrame:
+    """The current row of each station in `live_metrics_table`."""
+    return _current(live_metrics_table(lake).read(), _STATION)
+
+
+def hourly_missing(lake: Lake) -> DataFrame:
+    """The current row of each hour and datatype in `hourly_table`."""
+    return _current(hourly_table(lake).read(), _HOUR)
+
+
+def track_stations(good: DataFrame, lake: Lake, progress: Progress = log_progress) -> LakeStream:
+    """Keep each station's share of missing readings current in `live_metrics`."""
     totals = (
         good.groupBy("station")
         .agg(*observation_counts(), F.max("ingestion_ts").alias("max_ingestion_ts"))
         .select("*", missing_pct())
     )
-    return _publish(totals, lake, live_metrics_table(lake), ["station"], progress)
+    return _append_changes(totals, lake, live_metrics_table(lake), _STATION, progress)
 
 
-def track_hours(raw: DataFrame, lake: Lake, progress: Progress = log_progress) -> DataStreamWriter:
-    """Keep the missing share per hour of event time in `hourly_table`, and flag bad hours."""
+def track_hours(raw: DataFrame, lake: Lake, progress: Progress = log_progress) -> LakeStream:
+    """Keep the missing share per hour of event time in `hourly_missing`, and flag bad hours."""
     total, missing = F.col("total_observations"), F.col("missing_observations")
     alert = (total >= ALERT_MIN_ROWS) & (missing * 100 >= total * ALERT_MISSING_PCT)
     hours = (
@@ -71,12 +83,10 @@ def track_hours(raw: DataFrame, lake: Lake, progress: Progress = log_progress) -
         .agg(*observation_counts())
         .select("*", missing_pct(), alert.alias("alert"))
     )
-    return _publish(hours, lake, hourly_table(lake), ["hour_start", "datatype"], progress)
+    return _append_changes(hours, lake, hourly_table(lake), _HOUR, progress)
 
 
-def track_status(
-    good: DataFrame, lake: Lake, progress: Progress = log_progress
-) -> DataStreamWriter:
+def track_status(good: DataFrame, lake: Lake, progress: Progress = log_progress) -> LakeStream:
     """Keep `board_table` showing which stations are ok, in an outage or silent.
 
     Rows dated after their own load are ignored, or one wrong clock would silence all stations.
@@ -93,7 +103,15 @@ def track_status(
             F.col("latest.value").alias("last_value"),
         )
     )
-    return _publish(stations, lake, board_table(lake), ["station"], progress, write=_write_board)
+    board = board_table(lake)
+
+    def store(batch: Batch) -> None:
+        stored = board.read().select(batch.rows.columns)
+        _write_board(board, replace_or_insert(stored, batch.rows, _STATION))
+        tidy(board)
+        progress(BATCH_STORED, batch.number)
+
+    return into_lake(stations, lake, board.name, store, mode="update")
 
 
 def _write_board(table: Table, stations: DataFrame) -> None:
@@ -110,17 +128,18 @@ def _write_board(table: Table, stations: DataFrame) -> None:
         table.overwrite(stations.withColumn("status", status))
 
 
-def _publish(
-    updates: DataFrame,
-    lake: Lake,
-    table: Table,
-    key: list[str],
-    progress: Progress,
-    write: Callable[[Table, DataFrame], None] = Table.overwrite,
-) -> DataStreamWriter:
+def _current(counts: DataFrame, key: list[str]) -> DataFrame:
+    figures = F.struct(*(name for name in counts.columns if name not in key))
+    latest = counts.groupBy(key).agg(F.max_by(figures, "total_observations").alias("latest"))
+    return latest.select(*key, "latest.*")
+
+
+def _append_changes(
+    counts: DataFrame, lake: Lake, table: Table, key: list[str], progress: Progress
+) -> LakeStream:
     def store(batch: Batch) -> None:
-        stored = table.read().select(batch.rows.columns)
-        write(table, replace_or_insert(stored, batch.rows, key))
+        table.append(batch.rows)
+        tidy(table, partial(_current, key=key))
         progress(BATCH_STORED, batch.number)
 
-    return into_lake(updates, lake, table.name, store, mode="update")
+    return into_lake(counts, lake, table.name, store, mode="update")

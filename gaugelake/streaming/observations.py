@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from gaugelake.domain import clock_ms
-from gaugelake.frames import literal_frame
+from gaugelake.frames import cached, literal_frame
 from gaugelake.operators.deliveries import day_owners, kept_rows, owned_rows
-from gaugelake.operators.validation import bad_rows, classify, good_rows, stamped
+from gaugelake.operators.validation import bad_rows, classify, good_rows, slimmed, stamped
 from gaugelake.plans.ingest import GOOD_STORED
 from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.schemas import DAY_OWNER, INT, LONG, TEXT, TIME, columns
 from gaugelake.storage.lake import Lake
 from gaugelake.storage.table import Table
-from gaugelake.streaming.sink import BATCH_STORED, Batch, into_lake
+from gaugelake.streaming.sink import BATCH_STORED, STATE_ON_DISK, Batch, LakeStream, into_lake, tidy
 
 DISTINCT_OBSERVATION = columns(
     eventtime=TIME, datatype=TEXT, station=TEXT, attributes=TEXT, value=INT
@@ -22,16 +21,18 @@ DISTINCT_OBSERVATION = columns(
 _DAY_OWNERS = "day owners"
 
 
-def route(raw: DataFrame, lake: Lake, progress: Progress = log_progress) -> DataStreamWriter:
+def route(raw: DataFrame, lake: Lake, progress: Progress = log_progress) -> LakeStream:
     """Append every row to the good or the bad table, stamped with the time of its batch."""
 
     def store(batch: Batch) -> None:
-        rows = classify(stamped(batch.rows, clock_ms()))
-        if batch.is_new_to(lake.good):
-            lake.good.append(good_rows(rows), batch.receipt)
-        progress(GOOD_STORED, batch.number)
-        if batch.is_new_to(lake.bad):
-            lake.bad.append(bad_rows(rows), batch.receipt)
+        with cached(slimmed(classify(stamped(batch.rows, clock_ms())))) as rows:
+            if batch.is_new_to(lake.good):
+                lake.good.append(good_rows(rows), batch.receipt)
+            progress(GOOD_STORED, batch.number)
+            if batch.is_new_to(lake.bad):
+                lake.bad.append(bad_rows(rows), batch.receipt)
+        tidy(lake.good)
+        tidy(lake.bad)
         progress(BATCH_STORED, batch.number)
 
     return into_lake(raw, lake, "route", store)
@@ -39,7 +40,7 @@ def route(raw: DataFrame, lake: Lake, progress: Progress = log_progress) -> Data
 
 def keep_newest_runs(
     raw: DataFrame, runs: DataFrame, lake: Lake, progress: Progress = log_progress
-) -> DataStreamWriter:
+) -> LakeStream:
     """Keep in the good table only each day's newest run, in whatever order rows arrive.
 
     Rows of a day's owner are appended, rows of a newer run replace the day, and rows of an older
@@ -62,6 +63,7 @@ def keep_newest_runs(
                 accepted.append((claim.event_day, claim.run_id))
         staged = lake.good.stage(owned_rows(kept, literal_frame(lake.spark, accepted, DAY_OWNER)))
         lake.good.commit("overwrite", staged, taken_over, {**batch.receipt, _DAY_OWNERS: owners})
+        tidy(lake.good)
         progress(BATCH_STORED, batch.number)
 
     return into_lake(raw, lake, "newest_runs", store)
@@ -72,19 +74,23 @@ def distinct_table(lake: Lake) -> Table:
     return lake.table("distinct_observations").create(DISTINCT_OBSERVATION, by_day=True)
 
 
-def pass_on_once(raw: DataFrame, lake: Lake, progress: Progress = log_progress) -> DataStreamWriter:
+def pass_on_once(raw: DataFrame, lake: Lake, progress: Progress = log_progress) -> LakeStream:
     """Append each valid observation to `distinct_table` the first time that it arrives.
 
-    A copy may come arbitrarily late, so streaming state would have to hold every observation for
-    ever. The table itself is the memory instead, and only the times of a batch are consulted.
-    A batch that is delivered again finds all its rows there.
+    A copy may come arbitrarily late, so there is no watermark. Spark remembers every observation
+    in its state on disk, where a batch looks up only its own rows. The table is never searched.
     """
     table = distinct_table(lake)
+    valid = classify(raw).where(F.col("bad_reason").isNull())
+    first_arrivals = valid.select(DISTINCT_OBSERVATION.names).dropDuplicates()
 
     def store(batch: Batch) -> None:
-        valid = classify(batch.rows).where(F.col("bad_reason").isNull())
-        arrived = valid.select(*DISTINCT_OBSERVATION.names, "event_day").distinct()
-        table.append(arrived.subtract(table.read_times_of(valid)))
+        if batch.is_new_to(table):
+            table.append(batch.rows, batch.receipt)
+        else:
+            # The rows are stored, but Spark rebuilds the batch's state only as they are read.
+            batch.rows.write.format("noop").mode("append").save()
+        tidy(table)
         progress(BATCH_STORED, batch.number)
 
-    return into_lake(raw, lake, "distinct_observations", store)
+    return into_lake(first_arrivals, lake, table.name, store, settings=STATE_ON_DISK)

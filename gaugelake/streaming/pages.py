@@ -3,26 +3,29 @@
 Stored rows carry the request and offset of their page, and a register holds the attempt that
 counts for each page, with the days it has rows on. The register is committed last, so a batch
 that is delivered again makes the same decisions and completes whatever is left undone.
+
+The register is only appended to. Its entries are ordered by request when writes are merged, so a
+batch skips the parts that hold none of its requests.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
 from gaugelake.domain import clock_ms
-from gaugelake.frames import cached
+from gaugelake.frames import broadcast_if_few, cached
 from gaugelake.functions.measures import is_missing
-from gaugelake.functions.time import event_day
+from gaugelake.functions.time import event_day, recover_eventtime
 from gaugelake.operators.pages import ATTEMPT_ORDER, counted_pages, flatten_pages
 from gaugelake.operators.validation import bad_rows, classify, good_rows, slimmed, stamped
 from gaugelake.plans.ingest import GOOD_STORED, REJECTS_STORED
 from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.schemas import DAY, LONG, PAGE_KEY, TIME, columns
 from gaugelake.storage.lake import Lake
+from gaugelake.storage.scratch import materialize
 from gaugelake.storage.table import Table
-from gaugelake.storage.versions import WHOLE_TABLE, Days
-from gaugelake.streaming.sink import BATCH_STORED, Batch, into_lake
+from gaugelake.storage.versions import WHOLE_TABLE
+from gaugelake.streaming.sink import BATCH_STORED, Batch, LakeStream, into_lake, tidy
 
 REGISTER = columns(
     request_id=LONG,
@@ -30,18 +33,23 @@ REGISTER = columns(
     fetched_at=TIME,
     page_id=LONG,
     good_days=ArrayType(DAY),
-    rejects=LONG,
+    rejected_at_ms=LONG,
 )
 
+_REJECTED_AT = "time of the last streamed rejects"
+
+# Up to so many request ids of a batch are handed to the scan of the register.
+_PUSHED_REQUESTS = 1000
+
 
 def page_register(lake: Lake) -> Table:
-    """The page that counts for each request and offset, created on first use."""
+    """The pages that count or once did, created on first use."""
     return lake.table("counted_pages").create(REGISTER)
 
 
 def ingest_landing(
     responses: DataFrame, lake: Lake, progress: Progress = log_progress
-) -> DataStreamWriter:
+) -> LakeStream:
     """Keep the good and the bad table equal to the records of the pages that count."""
     register = page_register(lake)
     for table in (lake.good, lake.bad):
@@ -50,18 +58,32 @@ def ingest_landing(
     def store(batch: Batch) -> None:
         if not batch.is_new_to(register):
             return
+        now_ms = clock_ms()
         with (
             cached(_newer_pages(batch.rows, register.read())) as pages,
-            cached(_records_of(pages)) as records,
+            cached(slimmed(classify(stamped(flatten_pages(pages), now_ms)), *PAGE_KEY)) as records,
         ):
             outdated = pages.where(F.col("earlier").isNotNull()).select("earlier.*")
-            days, rejects, entries = _parts_holding(outdated)
-            _swap(lake.good, batch, good_rows(records, *PAGE_KEY), outdated, days)
+            withdrawn, (days, since_ms) = outdated.select(PAGE_KEY), _whereabouts(outdated)
+            if batch.is_new_to(lake.good):
+                accepted = good_rows(records, *PAGE_KEY)
+                lake.good.replace_rows(withdrawn, accepted, days, batch.receipt)
             progress(GOOD_STORED, batch.number)
-            _swap(lake.bad, batch, bad_rows(records, *PAGE_KEY), outdated, rejects)
+            if batch.is_new_to(lake.bad):
+                lake.bad.replace_rows(
+                    withdrawn,
+                    bad_rows(records, *PAGE_KEY),
+                    days=[] if since_ms is None else [WHOLE_TABLE],
+                    notes={**batch.receipt, _REJECTED_AT: now_ms},
+                    among=F.col("ingestion_ts") >= since_ms,
+                )
             progress(REJECTS_STORED, batch.number)
-            _swap(register, batch, _register_entries(pages, records), outdated, entries)
-            progress(BATCH_STORED, batch.number)
+            entries = _register_entries(pages, records, lake.bad.head.notes[_REJECTED_AT])
+            register.append(entries, batch.receipt)
+        tidy(lake.good)
+        tidy(lake.bad)
+        tidy(register, lambda entries: _counting(entries).sortWithinPartitions(PAGE_KEY))
+        progress(BATCH_STORED, batch.number)
 
     return into_lake(responses, lake, "landing", store)
 
@@ -75,42 +97,43 @@ def page_totals(lake: Lake) -> DataFrame:
     )
     bad = lake.bad.read().groupBy(PAGE_KEY).agg(F.count("*").alias("bad_rows"))
     counts = ["good_rows", "missing_rows", "bad_rows"]
-    pages = page_register(lake).read().join(good, PAGE_KEY, "left").join(bad, PAGE_KEY, "left")
+    pages = _counting(page_register(lake).read())
+    pages = pages.join(good, PAGE_KEY, "left").join(bad, PAGE_KEY, "left")
     return pages.fillna(0, counts).select(*PAGE_KEY, "page_id", *counts)
 
 
-def _newer_pages(responses: DataFrame, registered: DataFrame) -> DataFrame:
+def _counting(entries: DataFrame) -> DataFrame:
+    """The latest of each page's entries in the register."""
+    latest = F.max_by(F.struct(*REGISTER.names), F.struct(*ATTEMPT_ORDER)).alias("latest")
+    return entries.groupBy(PAGE_KEY).agg(latest).select("latest.*")
+
+
+def _newer_pages(responses: DataFrame, register: DataFrame) -> DataFrame:
     """The batch's pages that beat the registered one, which comes along as ``earlier``."""
-    earlier = registered.select(*PAGE_KEY, F.struct("*").alias("earlier"))
+    keys = materialize(responses.select(PAGE_KEY).distinct())
+    requests = keys.select("request_id").distinct().take(_PUSHED_REQUESTS + 1)
+    if len(requests) <= _PUSHED_REQUESTS:
+        register = register.where(F.col("request_id").isin([number for (number,) in requests]))
+    known = materialize(_counting(register.join(broadcast_if_few(keys), PAGE_KEY, "left_semi")))
+    earlier = known.select(*PAGE_KEY, F.struct("*").alias("earlier"))
     beaten = F.struct(*[f"earlier.{name}" for name in ATTEMPT_ORDER]) < F.struct(*ATTEMPT_ORDER)
     pages = counted_pages(responses).join(earlier, PAGE_KEY, "left")
     return pages.where(F.col("earlier").isNull() | beaten)
 
 
-def _records_of(pages: DataFrame) -> DataFrame:
-    return slimmed(classify(stamped(flatten_pages(pages), clock_ms())), *PAGE_KEY)
-
-
-def _register_entries(pages: DataFrame, records: DataFrame) -> DataFrame:
+def _register_entries(pages: DataFrame, records: DataFrame, rejected_at_ms: int) -> DataFrame:
+    """A page's ``good_days`` include those to which a repair may move one of its rejects."""
     valid = F.col("bad_reason").isNull()
-    contents = records.groupBy(PAGE_KEY).agg(
-        F.collect_set(F.when(valid, event_day())).alias("good_days"),
-        F.count_if(~valid).alias("rejects"),
+    time = F.coalesce("eventtime", recover_eventtime(F.col("date")))
+    contents = records.withColumn("eventtime", time).groupBy(PAGE_KEY)
+    contents = contents.agg(
+        F.collect_set(event_day()).alias("good_days"),
+        F.when(F.bool_or(~valid), rejected_at_ms).alias("rejected_at_ms"),
     )
     return pages.select(*PAGE_KEY, *ATTEMPT_ORDER).join(contents, PAGE_KEY, "left")
 
 
-def _parts_holding(outdated: DataFrame) -> tuple[Days, Days, Days]:
-    """The partitions of the good table, the bad table and the register that hold these pages."""
-    days, rejects, pages = (
-        outdated.select("rejects", F.explode_outer("good_days").alias("day"))
-        .agg(F.collect_set("day"), F.max("rejects"), F.count("*"))
-        .first()
-    )
-    return days, [WHOLE_TABLE] if rejects else [], [WHOLE_TABLE] if pages else []
-
-
-def _swap(table: Table, batch: Batch, new: DataFrame, outdated: DataFrame, parts: Days) -> None:
-    """Add ``new`` rows and withdraw those of the outdated pages, which lie in ``parts``."""
-    if batch.is_new_to(table):
-        table.replace_rows(outdated.select(PAGE_KEY), new, parts, batch.receipt)
+def _whereabouts(outdated: DataFrame) -> Row:
+    """The days that hold good rows of these pages, and the time of their oldest reject, if any."""
+    days = outdated.select("rejected_at_ms", F.explode_outer("good_days").alias("day"))
+    return days.agg(F.collect_set("day"), F.min("rejected_at_ms")).first()

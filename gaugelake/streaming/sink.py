@@ -4,18 +4,33 @@ Spark's checkpoint guarantees that an interrupted batch is delivered again with
 the same id. A table records that id in the same commit as the batch's rows, and so can tell.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gaugelake.plans.compaction import Fold, merge_recent_writes
+from gaugelake.session import default_settings
 from gaugelake.storage.lake import Lake
 from gaugelake.storage.table import Table
 from gaugelake.storage.versions import Notes
 
 BATCH_STORED = "batch stored"
 
+# A stream commits often, so its tables retain more versions than maintenance leaves them.
+STREAM_VERSIONS_KEPT = 20
+
+# For state that grows with the rows: it lies on the executors' disks, and a batch checkpoints only
+# its own changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -35,10 +50,29 @@ class Batch:
         return table.head.notes.get(f"stream {self.stream}", -1) < self.number
 
 
+@dataclass(frozen=True)
+class LakeStream:
+    """A stream that is ready to start, with the settings that it should start under."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+    settings: Mapping[str, str]
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Run until stopped, or as the arguments of ``DataStreamWriter.trigger`` say."""
+        with default_settings(self.spark, self.settings):
+            return (self.writer.trigger(**trigger) if trigger else self.writer).start()
+
+
 def into_lake(
-    stream: DataFrame, lake: Lake, name: str, store: Callable[[Batch], None], mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that hands each batch to ``store``. Its checkpoint lies in the lake, by ``name``."""
+    stream: DataFrame,
+    lake: Lake,
+    name: str,
+    store: Callable[[Batch], None],
+    mode: str = "append",
+    settings: Mapping[str, str] | None = None,
+) -> LakeStream:
+    """A stream that hands each batch to ``store``. Its checkpoint lies in the lake, by ``name``."""
     checkpoint = lake.location / "_streams" / name
 
     def store_batch(rows: DataFrame, number: int) -> None:
@@ -46,9 +80,17 @@ def into_lake(
         store(Batch(rows, (checkpoint / "metadata").read_json()["id"], number))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(store_batch)
-    return writer.option("checkpointLocation", checkpoint.path)
+    writer = writer.option("checkpointLocation", checkpoint.path)
+    return LakeStream(stream.sparkSession, writer, settings or {})
+
+
+def drain(stream: LakeStream) -> None:
+    """Process what has arrived since the last run, then stop."""
+    stream.start(availableNow=True).awaitTermination()
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process what has arrived since the last run, then stop. To run on, use ``writer.start()``."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def tidy(table: Table, fold: Fold | None = None) -> None:
+    """Keep the folders and versions of a table that is written batch after batch from piling up."""
+    merge_recent_writes(table, fold)
+    if len(table.retained()) > 2 * STREAM_VERSIONS_KEPT:
+        table.expire(STREAM_VERSIONS_KEPT)

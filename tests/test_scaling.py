@@ -1,5 +1,6 @@
 """Properties of the plans that do not show in small results but decide at scale."""
 
+import random
 import re
 from contextlib import redirect_stdout
 from io import StringIO
@@ -7,9 +8,30 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
+from gaugelake.operators.pages import counted_pages
+from gaugelake.plans.compaction import MAX_SMALL_WRITES
+from gaugelake.plans.runs import ingest_runs
+from gaugelake.plans.transform import add_new_rows
 from gaugelake.queries import catalog
 from gaugelake.session import default_settings
-from tests.samples import at, may, reading, readings, rows_of
+from gaugelake.storage.table import Table
+from gaugelake.streaming import monitors, observations, sink
+from tests.samples import (
+    at,
+    delivered,
+    deliveries,
+    may,
+    page,
+    reading,
+    readings,
+    reject,
+    rejects,
+    response,
+    responses,
+    rows_of,
+    run,
+    runs,
+)
 
 
 @pytest.fixture
@@ -50,10 +72,100 @@ def test_metrics_read_only_the_two_columns_they_need(plan_of):
 )
 def test_core_operators_shuffle_no_more_than_they_must_and_stay_in_the_jvm(plan_of, name, shuffles):
     plan = plan_of(name)
-    assert steps(plan, "Exchange") == shuffles
+    page_key = r"(request_id|page_offset|count|word|bit_or)#\w+"
+    of_page_keys = rf"Exchange\nInput \[\d\]: \[({page_key}(, )?)+\]"
+    assert steps(plan, "Exchange") - len(re.findall(of_page_keys, plan)) == shuffles
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_only_the_bodies_of_contested_pages_cross_a_shuffle():
+    sole = [response(number, page(), request=number) for number in range(200)]
+    pages = counted_pages(responses(*sole, response(200, page(), request=0, minute=1)))
+    assert len(pages.collect()) == 200
+
+    def shuffled_bodies(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return shuffled_bodies(node.plan() if "Stage" in name else node.executedPlan())
+        children = node.children()
+        below = sum(shuffled_bodies(children.apply(number)) for number in range(children.size()))
+        if name == "Exchange" and "body" in node.schema().simpleString():
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    assert shuffled_bodies(pages._jdf.queryExecution().executedPlan()) == 2
+
+
+@pytest.fixture
+def counted(spark):
+    """Rows that add to an accumulator each time they are read, and that accumulator."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return lambda rows: (rows.mapInArrow(count, rows.schema), reads)
+
+
+def test_runs_are_read_once_for_both_tables(lake, counted):
+    raw, reads = counted(deliveries(delivered(value=1), delivered(value=-1)))
+    ingest_runs(lake, raw, runs(run(1, loaded=10)))
+    assert (lake.good.read().count(), lake.bad.read().count(), reads.value) == (1, 1, 2)
+
+
+def test_a_routed_batch_is_read_once_for_both_tables(spark, lake, counted, tmp_path):
+    rows, folder = deliveries(delivered(value=1), delivered(value=-1)), str(tmp_path / "raw")
+    rows.write.parquet(folder)
+    raw, reads = counted(spark.readStream.schema(rows.schema).parquet(folder))
+    sink.drain(observations.route(raw, lake))
+    assert (lake.good.read().count(), lake.bad.read().count(), reads.value) == (1, 1, 2)
+
+
+def test_new_rows_are_read_once_for_the_metrics_and_the_mark(lake, counted):
+    good, reads = counted(readings(reading(), reading(loaded=2000)))
+    assert (add_new_rows(lake, good, now_ms=3000), reads.value) == (2000, 2)
+
+
+def test_rows_are_appended_to_a_table_without_days_by_the_tasks_that_hold_them(lake):
+    lake.bad.append(rejects(*[reject()] * 8).coalesce(4))
+    assert lake.bad.files().count() == 4
+
+
+@pytest.mark.parametrize(
+    ("job", "table_of"),
+    [
+        (observations.pass_on_once, observations.distinct_table),
+        (monitors.track_hours, monitors.hourly_table),
+    ],
+)
+def test_a_long_stream_neither_searches_its_table_nor_piles_up_folders(
+    spark, lake, tmp_path, monkeypatch, job, table_of
+):
+    hours = [at(day, f"{hour:02}:00:00") for day in (1, 2) for hour in range(20)]
+    rows = [delivered(hour, datatype=str(number)) for hour in hours for number in range(10)]
+    random.Random(0).shuffle(rows)
+    deliveries(*rows).repartition(20).write.parquet(str(tmp_path / "raw"))
+    reader = spark.readStream.schema(deliveries().schema).option("maxFilesPerTrigger", 1)
+    table, rows_in, read, folders = table_of(lake), Table._rows_in, [], []
+
+    def counting(*arguments):
+        found = rows_in(*arguments)
+        read.append(found.count())
+        return found
+
+    def after_batch(*_):
+        folders.append(max(map(len, table.head.folders.values())))
+
+    monkeypatch.setattr(Table, "_rows_in", counting)
+    monkeypatch.setattr(sink, "STREAM_VERSIONS_KEPT", 3)
+    sink.drain(job(reader.parquet(str(tmp_path / "raw")), lake, after_batch))
+    assert len(folders) == 20 and max(folders) <= MAX_SMALL_WRITES
+    assert sum(read) < 2 * len(rows) and len(table.retained()) <= 6
+    assert table.read().count() == len(rows)
+
+
 def test_validation_parses_each_date_once(plan_of):
     assert plan_of("normalize_good").count("try_cast(date") == 1
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gaugelake.plans import repair
 from gaugelake.plans.ingest import GOOD_STORED, REJECTS_STORED
 from gaugelake.plans.progress import stop_after
 from gaugelake.streaming import monitors, observations, pages
@@ -92,6 +93,16 @@ def test_a_refetched_page_replaces_its_copy_unless_it_is_older_or_unusable(lake,
     assert rows_of(pages.page_totals(lake)) == [(1, 1, 3, 1, 1, 0), (2, 1, 2, 1, 0, 1)]
 
 
+def test_a_refetch_also_withdraws_the_rows_that_repairs_have_moved(lake, feed):
+    body = page(record(at(1), 1), record(f"{at(2)}Z", 2), record(value=-3))
+    feed(pages.ingest_landing, responses(response(1, body)))
+    repair.recover_rejects(lake, 2000)
+    repair.fold_rejects(lake.bad)
+    assert (column_of(lake.good.read()), column_of(lake.bad.read())) == ([1, 2], [-3])
+    feed(pages.ingest_landing, responses(response(2, body.replace("Z", ""), minute=1)))
+    assert (column_of(lake.good.read()), column_of(lake.bad.read())) == ([1, 2], [-3])
+
+
 def test_pages_of_two_downloads_may_share_an_id(lake, feed):
     one, other = response(1, page(record(value=1))), response(1, page(record(value=2)), request=2)
     feed(pages.ingest_landing, responses(one, other))
@@ -102,13 +113,13 @@ def test_pages_of_two_downloads_may_share_an_id(lake, feed):
 def test_station_totals_count_a_repeated_batch_once(lake, feed):
     feed(monitors.track_stations, readings(reading(), reading(station="B")))
     feed(monitors.track_stations, readings(reading(value=99999, loaded=1)), BATCH_STORED)
-    assert counts_in(monitors.live_metrics_table(lake).read()) == [("A", 2, 1), ("B", 1, 0)]
+    assert counts_in(monitors.live_metrics(lake)) == [("A", 2, 1), ("B", 1, 0)]
 
 
 def test_a_late_row_corrects_its_hour_and_can_raise_the_alert(lake, feed):
     feed(monitors.track_hours, deliveries(*[delivered(at(1))] * 9, delivered(at(31), 99999)))
     feed(monitors.track_hours, deliveries(delivered(at(1, "12:59:59"), 99999)), BATCH_STORED)
-    hours = rows_of(monitors.hourly_table(lake).read(), "hour_start", "missing_pct", "alert")
+    hours = rows_of(monitors.hourly_missing(lake), "hour_start", "missing_pct", "alert")
     assert hours == [(instant(at(1)), 10.0, True), (instant(at(31)), 100.0, False)]
 
 
