@@ -13,22 +13,19 @@ from pyspark.sql import functions as F
 
 from gaugelake import schemas
 from gaugelake.domain import DEFAULT_WINDOW, TARGET_FILE_BYTES, VERSIONS_KEPT, DayWindow, clock_ms
-from gaugelake.frames import literal_frame
-from gaugelake.operators.pages import plan_requests
 from gaugelake.plans import repair
 from gaugelake.plans.audit import audit
-from gaugelake.plans.end_to_end import load_window
-from gaugelake.plans.fetch import download
-from gaugelake.plans.ingest import ingest_responses
+from gaugelake.plans.end_to_end import Download, load_window
+from gaugelake.plans.ingest import IncompleteDownload, IngestOptions, ingest_responses
 from gaugelake.plans.initialise import initialise
 from gaugelake.plans.ledger import refresh_metrics
 from gaugelake.plans.maintain import maintain
 from gaugelake.plans.transform import add_new_rows
 from gaugelake.queries import catalog
 from gaugelake.session import LOCAL_MEMORY, session_builder
-from gaugelake.sources.landing import delivery_name, read_responses, stream_responses
+from gaugelake.sources.landing import read_responses, stream_responses
 from gaugelake.sources.service import Service
-from gaugelake.storage.lake import Lake
+from gaugelake.storage.lake import Lake, TableNames
 from gaugelake.streaming.pages import ingest_landing
 from gaugelake.streaming.sink import drain
 
@@ -47,34 +44,19 @@ class CommandFailed(Exception):
 
 def _init(spark: SparkSession, args: Namespace) -> None:
     """Create the lake's tables where they are absent."""
-    initialise(Lake(spark, args.lake), clock_ms())
+    initialise(_lake(spark, args), clock_ms())
 
 
 def _fetch(spark: SparkSession, args: Namespace) -> None:
     """Download a window's pages into a landing folder, or resume such a download."""
-    token = os.environ.get(TOKEN_VARIABLE)
-    if not (token and args.url and args.dataset):
-        raise CommandFailed(f"fetching needs --url, --dataset and the variable {TOKEN_VARIABLE}")
-    service = Service(args.url, args.dataset, token, connections=args.connections)
-    area_ids = [[area] for area in args.area or [None]]
-    areas = literal_frame(spark, area_ids, schemas.columns(area_id=schemas.LONG))
-    requests = plan_requests(areas, _window(args), args.chunk_days)
-    if incomplete := download(requests, service, args.landing).where(~F.col("complete")).count():
+    if incomplete := _download(args).fetch(spark, _window(args)).where(~F.col("complete")).count():
         raise CommandFailed(f"{incomplete} requests still lack pages; fetch again to resume")
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Validate landed pages, replace the window's days and append the rejects."""
-    report = ingest_responses(
-        _existing_lake(spark, args),
-        read_responses(spark, args.landing),
-        _window(args),
-        clock_ms(),
-        extra_keys=args.extra_key,
-        strict=args.strict,
-        delivery=delivery_name(spark, args.landing),
-    )
-    print(report)
+    """Validate a complete download, replace the window's days and store the rejects."""
+    lake, responses = _existing_lake(spark, args), read_responses(spark, args.landing)
+    print(ingest_responses(lake, responses, _window(args), clock_ms(), _options(args)))
 
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
@@ -89,25 +71,18 @@ def _transform(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Initialise, ingest and transform. With --url, download the window completely first."""
-    if args.url:
-        _fetch(spark, args)
-    report = load_window(
-        Lake(spark, args.lake),
-        read_responses(spark, args.landing),
-        _window(args),
-        with_maintenance=args.maintain,
-        delivery=delivery_name(spark, args.landing),
-    )
-    print(report)
+    source = _download(args) if args.url else read_responses(spark, args.landing)
+    lake, window = _lake(spark, args), _window(args)
+    print(load_window(lake, source, window, options=_options(args), with_maintenance=args.maintain))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Ingest the pages that have landed since the last call."""
-    writer = ingest_landing(stream_responses(spark, args.landing), _existing_lake(spark, args))
+    stream = ingest_landing(stream_responses(spark, args.landing), _existing_lake(spark, args))
     if args.follow:
-        writer.start().awaitTermination()
+        stream.start().awaitTermination()
     else:
-        drain(writer)
+        drain(stream)
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
@@ -133,8 +108,8 @@ def _maintain(spark: SparkSession, args: Namespace) -> None:
     """Compact all tables and expire their old versions."""
     tables = _existing_lake(spark, args).stored_tables().values()
     for name, done in maintain(tables, args.target_bytes, args.tolerance, args.keep).items():
-        rewritten, released = done.partitions_rewritten, len(done.left_to_remove)
-        print(f"{name}: {rewritten} partitions rewritten, {released} paths released")
+        released = f"{len(done.left_to_remove)} paths of {done.bytes_to_remove} bytes released"
+        print(f"{name}: {done.partitions_rewritten} partitions rewritten, {released}")
 
 
 def _history(spark: SparkSession, args: Namespace) -> None:
@@ -163,13 +138,30 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(catalog.QUERIES[args.name](spark, args.data), args)
 
 
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    names = TableNames(args.good_table, args.bad_table, args.metrics_table, args.state_table)
+    return Lake(spark, args.lake, names)
+
+
 def _existing_lake(spark: SparkSession, args: Namespace) -> Lake:
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     if not lake.good.exists():
         raise CommandFailed(f"no lake at {args.lake}; the command 'init' creates one")
     return lake
 
 
+def _download(args: Namespace) -> Download:
+    token = os.environ.get(TOKEN_VARIABLE)
+    if not (token and args.url and args.dataset):
+        raise CommandFailed(f"fetching needs --url, --dataset and the variable {TOKEN_VARIABLE}")
+    service = Service(args.url, args.dataset, token, args.timeout, args.page_size, args.connections)
+    return Download(service, args.landing, args.area, args.chunk_days)
+
+
+def _options(args: Namespace) -> IngestOptions:
+    return IngestOptions(args.strict, args.extra_key, args.accept_incomplete)
+
+
 def _window(args: Namespace) -> DayWindow:
     try:
         return DayWindow(args.start, args.end)
@@ -189,6 +181,8 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def _lake_options(add: Callable) -> None:
     add("--lake", required=True, help="the lake's folder")
+    for role, name in vars(TableNames()).items():
+        add(f"--{role}-table", default=name, help=f"what the {role} table is called")
 
 
 def _landing_options(add: Callable) -> None:
@@ -203,9 +197,17 @@ def _window_options(add: Callable) -> None:
 def _service_options(add: Callable) -> None:
     add("--url", help=f"the service's address; its token is read from {TOKEN_VARIABLE}")
     add("--dataset", help="the dataset's id at the service")
-    add("--area", type=int, action="append", help="an area to ask for; by default all at once")
+    add("--area", type=int, action="append", default=[], help="an area to ask for; else all")
     add("--chunk-days", type=int, default=7, help="days per request")
     add("--connections", type=int, default=Service.connections, help="pages fetched at a time")
+    add("--page-size", type=int, default=Service.page_size, help="records per page")
+    add("--timeout", type=float, default=Service.timeout_s, help="seconds to wait for an answer")
+
+
+def _ingest_options(add: Callable) -> None:
+    add("--strict", action="store_true", help="also hold records to the published formats")
+    add("--extra-key", action="append", default=[], help="a further record key to store")
+    add("--accept-incomplete", action="store_true", help="replace days even if pages are lacking")
 
 
 def _output_options(add: Callable) -> None:
@@ -227,15 +229,13 @@ def parser() -> ArgumentParser:
             group(subparser.add_argument)
         return subparser.add_argument
 
-    add = command(_run, _lake_options, _landing_options, _window_options, _service_options)
+    loading = _lake_options, _landing_options, _window_options, _ingest_options
+    add = command(_run, *loading, _service_options)
     add("--maintain", action="store_true", help="finish with compaction and expiry")
 
     command(_init, _lake_options)
     command(_fetch, _landing_options, _window_options, _service_options)
-
-    add = command(_ingest, _lake_options, _landing_options, _window_options)
-    add("--strict", action="store_true", help="also hold records to the published formats")
-    add("--extra-key", action="append", default=[], help="a further record key to store")
+    command(_ingest, *loading)
 
     add = command(_transform, _lake_options)
     add("--accumulate", action="store_true", help="only add rows above the mark to the totals")
@@ -275,7 +275,7 @@ def execute(spark: SparkSession, args: Namespace) -> int:
     """Run a parsed command in ``spark`` and return its exit status."""
     try:
         args.action(spark, args)
-    except (CommandFailed, FileNotFoundError, AnalysisException) as failure:
+    except (CommandFailed, IncompleteDownload, FileNotFoundError, AnalysisException) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0

@@ -1,30 +1,62 @@
-"""The whole load of a window: initialise, ingest, transform and, on request, maintain."""
+"""The whole load of a window: download, initialise, ingest, transform and, on request, maintain."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.domain import DEFAULT_WINDOW, DayWindow, clock_ms
-from gaugelake.plans.ingest import IngestReport, ingest_responses
+from gaugelake.frames import literal_frame
+from gaugelake.operators.pages import plan_requests
+from gaugelake.plans.fetch import download
+from gaugelake.plans.ingest import IngestOptions, IngestReport, store_window, validated_records
 from gaugelake.plans.initialise import initialise
 from gaugelake.plans.ledger import refresh_metrics
 from gaugelake.plans.maintain import maintain
+from gaugelake.schemas import LONG, columns
+from gaugelake.sources.landing import read_responses
+from gaugelake.sources.service import Service
 from gaugelake.storage.lake import Lake
 
 
+@dataclass(frozen=True)
+class Download:
+    """Where pages come from and land. The ``service`` has the page size and the timeout.
+
+    Each of the ``areas`` is asked for ``chunk_days`` at a time; without any, all are asked at once.
+    """
+
+    service: Service
+    landing: str
+    areas: Sequence[int] = ()
+    chunk_days: int = 7
+
+    def fetch(self, spark: SparkSession, window: DayWindow) -> DataFrame:
+        """Land what the folder lacks of ``window``, and report on each request."""
+        areas = literal_frame(spark, zip(self.areas or [None]), columns(area_id=LONG))
+        return download(plan_requests(areas, window, self.chunk_days), self.service, self.landing)
+
+
 def load_window(
     lake: Lake,
-    responses: DataFrame,
+    source: DataFrame | Download,
     window: DayWindow = DEFAULT_WINDOW,
     now_ms: int | None = None,
+    options: IngestOptions = IngestOptions(),
     with_maintenance: bool = False,
-    delivery: str | None = None,
 ) -> IngestReport:
-    """Take ``window`` from landed responses to station metrics. It may be loaded again at will.
+    """Take ``window`` from a download, or from landed responses, to station metrics.
 
-    Name the ``delivery`` to have its rejects stored only once, as in `ingest_responses`.
+    It may be loaded again at will: no row, reject or count is doubled. An incomplete download is
+    refused before the lake is touched, unless the ``options`` accept it.
     """
+    if isinstance(source, Download):
+        source.fetch(lake.spark, window)
+        source = read_responses(lake.spark, source.landing)
     now_ms = clock_ms() if now_ms is None else now_ms
-    initialise(lake, now_ms)
-    report = ingest_responses(lake, responses, window, now_ms, delivery=delivery)
+    with validated_records(source, now_ms, options) as records:
+        initialise(lake, now_ms)
+        report = store_window(lake, records, window, options)
     refresh_metrics(lake, now_ms)
     if with_maintenance:
         maintain(lake.stored_tables().values())

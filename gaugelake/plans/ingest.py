@@ -1,19 +1,20 @@
 """Ingest a window of days from landed pages."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.domain import DayWindow
 from gaugelake.frames import cached
 from gaugelake.functions.time import event_day
-from gaugelake.operators.page_audit import unusable_responses
+from gaugelake.operators.page_audit import request_completeness, unusable_responses
 from gaugelake.operators.pages import assess, counted_pages, flatten_pages
 from gaugelake.operators.validation import bad_rows, classify, good_rows, slimmed, stamped
 from gaugelake.plans.progress import Progress, log_progress
-from gaugelake.schemas import TEXT, columns
+from gaugelake.schemas import LONG, PAGE_KEY, TEXT, columns
 from gaugelake.storage.lake import Lake
 from gaugelake.storage.scratch import materialize
 from gaugelake.storage.table import Table
@@ -22,6 +23,23 @@ GOOD_STORED = "good rows stored"
 REJECTS_STORED = "rejects stored"
 
 
+class IncompleteDownload(Exception):
+    """Some request lacks records, so loading its days would wipe out stored rows."""
+
+
+@dataclass(frozen=True)
+class IngestOptions:
+    """How records are read.
+
+    ``strict`` also holds them to the source's published formats. ``extra_keys`` are record keys to
+    store as further text columns. With ``accept_incomplete``, whatever has landed is loaded.
+    """
+
+    strict: bool = False
+    extra_keys: Sequence[str] = ()
+    accept_incomplete: bool = False
+
+
 @dataclass(frozen=True)
 class IngestReport:
     """What one load read. Every record is counted in exactly one of the three row counts."""
@@ -37,46 +55,81 @@ def ingest_responses(
     responses: DataFrame,
     window: DayWindow,
     ingestion_ts: int,
-    extra_keys: Sequence[str] = (),
-    strict: bool = False,
-    delivery: str | None = None,
+    options: IngestOptions = IngestOptions(),
     progress: Progress = log_progress,
 ) -> IngestReport:
-    """Replace the days of ``window`` that the pages have good rows for, and append the rejects.
+    """`store_window` from the `validated_records` of ``responses``."""
+    with validated_records(responses, ingestion_ts, options) as records:
+        return store_window(lake, records, window, options, progress)
 
-    Good rows outside the window are left out, or a few late rows would replace a complete day.
-    ``extra_keys`` are record keys to store as further text columns of the good table.
 
-    The rejects of a ``delivery`` are stored once, however often it is loaded. Unless it is named,
-    a delivery is known by its window and ``ingestion_ts``.
+@contextmanager
+def validated_records(
+    responses: DataFrame, ingestion_ts: int, options: IngestOptions
+) -> Iterator[DataFrame]:
+    """The classified records of the pages that count, parsed once for all who read them.
+
+    A page without records leaves one row with a null ``record_no``. Raises `IncompleteDownload` if
+    a request has a failed, absent or short page, unless the options accept that.
+    """
+    pages, extra_keys = counted_pages(responses), options.extra_keys
+    records = flatten_pages(pages, extra_keys, keep_empty_pages=True, carried=["declared_count"])
+    classified = classify(stamped(records, ingestion_ts), options.strict)
+    with cached(slimmed(classified, *PAGE_KEY, "declared_count", "record_no", *extra_keys)) as rows:
+        if not options.accept_incomplete:
+            _require_complete(request_completeness(responses.select("request_id").distinct(), rows))
+        yield rows
+
+
+def store_window(
+    lake: Lake,
+    records: DataFrame,
+    window: DayWindow,
+    options: IngestOptions,
+    progress: Progress = log_progress,
+) -> IngestReport:
+    """Replace the days of ``window`` that ``records`` have good rows for, and store the rejects.
+
+    Good rows outside the window are left out, or a few late rows would replace a complete day.
     """
-    delivery = delivery or f"{window} at {ingestion_ts}"
-    note = f"{'strict' if strict else 'basic'} rejects of {delivery}"
-    lake.good.add_columns(columns(**dict.fromkeys(extra_keys, TEXT)))
-    records = flatten_pages(counted_pages(responses), extra_keys, keep_empty_pages=True)
-    is_record = F.col("record_no").isNotNull()
     valid = F.col("bad_reason").isNull()
     in_window = event_day().between(window.start, window.end)
-    classified = classify(stamped(records, ingestion_ts), strict)
-    with cached(slimmed(classified, "record_no", *extra_keys)) as rows:
-        counts = rows.agg(
-            F.count_if(~is_record | (F.col("record_no") == 1)),
-            F.count_if(valid & in_window),
-            F.count_if(is_record & ~valid),
-            F.count_if(valid & ~in_window),
-        )
-        report = IngestReport(*counts.first())
-        lake.good.overwrite_days(good_rows(rows.where(in_window), *extra_keys))
-        progress(GOOD_STORED, report)
-        if note not in lake.bad.head.notes:
-            lake.bad.append(bad_rows(rows.where(is_record)), notes={note: True})
-        progress(REJECTS_STORED, report)
+    counts = records.agg(
+        F.count_if(_opens_page()),
+        F.count_if(valid & in_window),
+        F.count_if(F.col("record_no").isNotNull() & ~valid),
+        F.count_if(valid & ~in_window),
+    )
+    report = IngestReport(*counts.first())
+    lake.good.add_columns(columns(**dict.fromkeys(options.extra_keys, TEXT)))
+    lake.good.overwrite_days(good_rows(records.where(in_window), *options.extra_keys))
+    progress(GOOD_STORED, report)
+    store_rejects(lake.bad, records, options.extra_keys)
+    progress(REJECTS_STORED, report)
     return report
 
 
+def store_rejects(bad: Table, records: DataFrame, extra_keys: Sequence[str] = ()) -> None:
+    """Let the rejects of each page replace those of its earlier loads, so that none is doubled."""
+    added = columns(**dict.fromkeys(PAGE_KEY, LONG), **dict.fromkeys(extra_keys, TEXT))
+    bad.add_columns(added)
+    rejects = bad_rows(records.where(F.col("record_no").isNotNull()), *added.names)
+    bad.replace_rows(records.where(_opens_page()).select(PAGE_KEY), rejects)
+
+
 def quarantine_responses(quarantine: Table, responses: DataFrame) -> None:
     """Make ``quarantine`` hold the unusable ones among ``responses``, with their whole bodies."""
     body_if_unusable = F.when(F.col("problem").isNotNull(), F.col("body"))
     verdicts = materialize(assess(responses).withColumn("body", body_if_unusable))
     unusable = unusable_responses(verdicts).drop("declared_count")
     quarantine.create(unusable.schema.toNullable()).overwrite(unusable)
+
+
+def _opens_page() -> Column:
+    return F.coalesce("record_no", F.lit(1)) == 1
+
+
+def _require_complete(requests: DataFrame) -> None:
+    count, example = requests.where("NOT complete").agg(F.count("*"), F.min("request_id")).first()
+    if count:
+        raise IncompleteDownload(f"{count} requests lack pages or records, among them {example}")

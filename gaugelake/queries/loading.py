@@ -1,6 +1,7 @@
 """Queries that load a working lake and return what it holds afterwards."""
 
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from gaugelake.domain import DEFAULT_WINDOW, METRICS_JOB, DayWindow
 from gaugelake.frames import union_all
 from gaugelake.functions.measures import is_missing
 from gaugelake.operators import deliveries, validation
-from gaugelake.plans import backfill, ingest, runs
+from gaugelake.plans import areas, backfill, ingest, runs
 from gaugelake.plans.end_to_end import load_window
 from gaugelake.plans.initialise import create_tables, initialise
 from gaugelake.plans.progress import Stopped, stop_after
@@ -40,6 +41,11 @@ from gaugelake.storage.scratch import scratch_folder
 
 BACKFILL_CHUNK_DAYS = 7
 SENSOR_WINDOW = DayWindow(date(2010, 5, 25), date(2010, 5, 31))
+RERUN_TIME_MS = RUN_TIME_MS + 3_600_000
+
+# An export holds many downloads, of which some are always incomplete.
+AS_LANDED = ingest.IngestOptions(accept_incomplete=True)
+WITH_SENSOR = replace(AS_LANDED, extra_keys=["sensor"])
 
 
 def init_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +88,8 @@ def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = scratch_folder(spark, "landing").path
     land_responses(read_dataset(spark, data_dir, "landed_pages"), landing)
     lake = create_tables(working_lake(spark))
-    ingest.ingest_responses(lake, read_responses(spark, landing), DEFAULT_WINDOW, RUN_TIME_MS)
+    responses = read_responses(spark, landing)
+    ingest.ingest_responses(lake, responses, DEFAULT_WINDOW, RUN_TIME_MS, AS_LANDED)
     both = lake.good.read().unionByName(lake.bad.read(), allowMissingColumns=True)
     return both.select("bad_reason", "date", "attributes", *GOOD.names)
 
@@ -102,7 +109,8 @@ FROM judged WHERE bad_reason IS NOT NULL
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """From nothing to station metrics: initialise, ingest a month of pages, and transform."""
     lake = working_lake(spark)
-    load_window(lake, read_dataset(spark, data_dir, "landed_pages"), now_ms=RUN_TIME_MS)
+    responses = read_dataset(spark, data_dir, "landed_pages")
+    load_window(lake, responses, now_ms=RUN_TIME_MS, options=AS_LANDED)
     return metrics_with_mark(lake).drop("updated_at_ms")
 
 
@@ -117,7 +125,7 @@ def ingest_added_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload a week with the source's new field ``sensor``, and count all days by that field."""
     lake = create_tables(lake_with(spark, data_dir, "lake_good"))
     responses = read_dataset(spark, data_dir, "landed_pages")
-    ingest.ingest_responses(lake, responses, SENSOR_WINDOW, RUN_TIME_MS, extra_keys=["sensor"])
+    ingest.ingest_responses(lake, responses, SENSOR_WINDOW, RUN_TIME_MS, WITH_SENSOR)
     return (
         lake.good.read()
         .groupBy("event_day", "sensor")
@@ -137,6 +145,77 @@ GROUP BY ALL
 """
 
 
+def ingest_complete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the areas whose downloads are complete, and count their rows before and after."""
+    lake = create_tables(lake_with(spark, data_dir, "lake_good"))
+    before = lake.good.read()
+    requests, responses, station_areas = (
+        read_dataset(spark, data_dir, name)
+        for name in ("page_requests", "landed_pages", "station_areas")
+    )
+    areas.reload_areas(lake, requests, responses, station_areas, RUN_TIME_MS)
+    return areas.area_day_changes(before, lake.good.read(), station_areas)
+
+
+INGEST_COMPLETE_REQUESTS_SQL = f"""
+WITH {STORED}, {RECORDS},
+complete AS (
+    SELECT request_id FROM counted GROUP BY request_id
+    HAVING bool_or(page_offset = 1) AND coalesce(max(declared), 0) <= sum(len(results))),
+reloaded AS (
+    SELECT area_id, event_day, value
+    FROM judged JOIN complete USING (request_id) JOIN page_requests USING (request_id)
+    JOIN station_areas USING (station, area_id)
+    WHERE bad_reason IS NULL AND event_day BETWEEN start_day AND end_day
+    QUALIFY rank() OVER (
+        PARTITION BY area_id, event_day ORDER BY requested_at DESC, request_id DESC) = 1),
+earlier AS (SELECT area_id, event_day, value FROM stored LEFT JOIN station_areas USING (station)),
+later AS (FROM reloaded UNION ALL FROM earlier ANTI JOIN reloaded USING (area_id, event_day))
+SELECT area_id, event_day, count(*) FILTER (NOT is_later) AS rows_before,
+    count(*) FILTER (is_later) AS rows_after, (sum(value) FILTER (is_later))::BIGINT AS value_sum
+FROM (SELECT *, false AS is_later FROM earlier UNION ALL SELECT *, true FROM later)
+GROUP BY area_id, event_day HAVING rows_after > 0
+"""
+
+
+def run_strict_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload a month twice, strictly and with ``sensor``, and count what each station then has."""
+    lake = lake_with(spark, data_dir, "lake_good")
+    responses = read_dataset(spark, data_dir, "landed_pages")
+    for now_ms in (RUN_TIME_MS, RERUN_TIME_MS):
+        load_window(lake, responses, DEFAULT_WINDOW, now_ms, replace(WITH_SENSOR, strict=True))
+    counts = "total_observations", "missing_observations", "sensor_rows", "rejected_rows"
+    with_sensor = lake.good.read().groupBy("station").agg(F.count("sensor").alias("sensor_rows"))
+    rejected = lake.bad.read().groupBy("station").agg(F.count("*").alias("rejected_rows"))
+    return (
+        lake.metrics.read()
+        .unionByName(with_sensor, allowMissingColumns=True)
+        .unionByName(rejected, allowMissingColumns=True)
+        .groupBy("station")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+    )
+
+
+RUN_STRICT_RELOAD_SQL = f"""
+WITH {STORED}, {RECORDS},
+tested AS (
+    SELECT *, bad_reason IS NULL AND datatype IN ('RAIN', 'LEVEL')
+        AND regexp_full_match(station, 'GAUGE:[0-9]{{8}}')
+        AND coalesce(len(string_split(attributes, ',')), 3) = 3 AS passes
+    FROM judged),
+reloaded AS (
+    SELECT station, event_day, value, record ->> '$.sensor' AS sensor FROM tested
+    WHERE passes AND event_day {IN_MAY})
+SELECT station, count(value) AS total_observations,
+    count(*) FILTER (value = 99999) AS missing_observations, count(sensor) AS sensor_rows,
+    count(*) - count(value) AS rejected_rows
+FROM (SELECT station, value, sensor FROM reloaded
+      UNION ALL SELECT station, value, NULL FROM stored ANTI JOIN reloaded USING (event_day)
+      UNION ALL SELECT station, NULL, NULL FROM tested WHERE NOT passes)
+GROUP BY station
+"""
+
+
 def ingest_runs_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good table after every run, replays and late backfills included, replaced its days."""
     good = lake_with(spark, data_dir, "lake_good").good

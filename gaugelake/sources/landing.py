@@ -4,13 +4,10 @@ The body is kept as an opaque string beside the facts of the attempt. A broken b
 never breaks its file, and everything downstream can be rebuilt without asking the service again.
 """
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.schemas import RESPONSE
 from gaugelake.sources.datasets import FILES_PER_BATCH
-from gaugelake.storage.location import Location
 
 _FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 _READING = {**_FORMAT, "mode": "FAILFAST", "recursiveFileLookup": "true"}
@@ -27,13 +24,6 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RESPONSE).options(**_READING).json(path)
 
 
-def delivery_name(spark: SparkSession, path: str) -> str:
-    """A name for what the landing folder holds, which changes when more responses land."""
-    folder = Location(spark, path)
-    contents = repr((folder.path, folder.names(), folder.total_bytes()))
-    return hashlib.sha256(contents.encode()).hexdigest()
-
-
 def stream_responses(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

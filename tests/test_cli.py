@@ -1,5 +1,6 @@
 """The commands as an operator would chain them."""
 
+import json
 import subprocess
 import sys
 from functools import partial
@@ -64,18 +65,46 @@ def test_an_incomplete_download_is_not_loaded(gaugelake, lake, into_lake, tmp_pa
     assert lake.stored_tables() == {}
 
 
+@pytest.mark.parametrize("command", ["run", "ingest"])
+def test_a_partial_download_wipes_out_no_stored_row(gaugelake, lake, into_lake, tmp_path, command):
+    gaugelake("run", *into_lake, *landing_with(tmp_path / "whole", page(*[record()] * 1500)))
+    partial_download = landing_with(tmp_path / "partial", page(*[record()] * 1000, count=1500))
+    land_responses(responses(response(2, "", offset=1001, status=503)), partial_download[1])
+    assert gaugelake(command, *into_lake, *partial_download) == 1
+    assert lake.good.read().count() == 1500
+    assert gaugelake(command, *into_lake, *partial_download, "--accept-incomplete") == 0
+    assert lake.reopened().good.read().count() == 1000
+
+
+def test_a_run_takes_every_setting_of_its_stages(gaugelake, lake, into_lake, tmp_path, monkeypatch):
+    misnamed = record(station="A")
+
+    def answer(url, _, timeout_s):
+        asked = f"{url.rpartition('&')[2]} within {timeout_s}"
+        sound = {**misnamed, "station": "GAUGE:00000001", "sensor": asked}
+        return Reply(200, json.dumps({"results": [sound, misnamed]}))
+
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, TOKEN)
+    monkeypatch.setattr(cli, "Service", partial(Service, get=answer))
+    settings = ["--strict", "--extra-key", "sensor", "--page-size", 50, "--timeout", 5]
+    settings += ["--good-table", "kept", "--bad-table", "refused", "--landing", tmp_path / "pages"]
+    assert gaugelake("run", *into_lake, *TWO_DAYS, *SOURCE, *settings) == 0
+    assert column_of(lake.table("kept").read(), "sensor") == ["limit=50 within 5.0"]
+    assert column_of(lake.table("refused").read(), "bad_reason") == ["malformed station"]
+
+
 def test_fetching_needs_a_token(gaugelake, tmp_path, monkeypatch, capsys):
     monkeypatch.delenv(cli.TOKEN_VARIABLE, raising=False)
     assert gaugelake("fetch", "--landing", tmp_path, *SOURCE) == 1
     assert cli.TOKEN_VARIABLE in capsys.readouterr().err
 
 
-def test_rejects_are_stored_again_only_when_more_has_landed(gaugelake, lake, into_lake, tmp_path):
+def test_each_reject_is_stored_once_while_more_pages_land(gaugelake, lake, into_lake, tmp_path):
     gaugelake("init", *into_lake)
     landing = landing_with(tmp_path / "pages", page(record(value=-1)))
     for _ in range(2):
         gaugelake("ingest", *into_lake, *landing)
-    land_responses(responses(response(2, page(record(value=-2)))), landing[1])
+    land_responses(responses(response(2, page(record(value=-2)), request=2)), landing[1])
     gaugelake("ingest", *into_lake, *landing)
     assert column_of(lake.bad.read()) == [-2, -1]
 

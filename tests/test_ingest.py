@@ -3,28 +3,34 @@
 import pytest
 
 from gaugelake import DayWindow
+from gaugelake.plans.areas import reload_areas
 from gaugelake.plans.backfill import CHUNK_FINISHED, backfill
 from gaugelake.plans.end_to_end import load_window
 from gaugelake.plans.ingest import (
     GOOD_STORED,
     REJECTS_STORED,
+    IncompleteDownload,
+    IngestOptions,
     IngestReport,
     ingest_responses,
     quarantine_responses,
 )
 from gaugelake.plans.progress import Stopped, stop_after
 from gaugelake.plans.runs import RUN_FINISHED, ingest_runs, overwrite_runs, quarantine_runs
+from gaugelake.schemas import STATION_AREA
 from tests.samples import (
     at,
     column_of,
     counts_in,
     delivered,
     deliveries,
+    frame,
     may,
     page,
     reading,
     readings,
     record,
+    requests,
     response,
     responses,
     rows_of,
@@ -33,6 +39,7 @@ from tests.samples import (
 )
 
 WINDOW = DayWindow(may(1), may(2))
+AS_LANDED = IngestOptions(accept_incomplete=True)
 
 
 @pytest.fixture
@@ -54,7 +61,7 @@ def queue():
 
 def test_a_load_accounts_for_every_record_and_spares_days_outside_its_window(lake, landed):
     lake.good.append(readings(reading(at(1), 50), reading(at(9), 60)))
-    assert ingest_responses(lake, landed, WINDOW, 2000) == IngestReport(
+    assert ingest_responses(lake, landed, WINDOW, 2000, AS_LANDED) == IngestReport(
         pages_read=2, accepted_rows=2, rejected_rows=1, outside_window_rows=1
     )
     assert column_of(lake.good.read()) == [1, 60, 99999]
@@ -64,19 +71,54 @@ def test_a_load_accounts_for_every_record_and_spares_days_outside_its_window(lak
 @pytest.mark.parametrize("step", [GOOD_STORED, REJECTS_STORED])
 def test_a_restarted_load_stores_everything_once(lake, landed, step):
     with pytest.raises(Stopped):
-        ingest_responses(lake, landed, WINDOW, 2000, progress=stop_after(step))
+        ingest_responses(lake, landed, WINDOW, 2000, AS_LANDED, stop_after(step))
     lake = lake.reopened()
-    ingest_responses(lake, landed, WINDOW, 2000)
+    ingest_responses(lake, landed, WINDOW, 2000, AS_LANDED)
     assert (column_of(lake.good.read()), column_of(lake.bad.read())) == ([1, 99999], [-4])
 
 
 def test_loading_a_window_again_does_not_count_it_twice(lake, landed):
-    load_window(lake, landed, WINDOW, now_ms=1000)
-    load_window(lake, landed, WINDOW, now_ms=2000, with_maintenance=True)
+    load_window(lake, landed, WINDOW, 1000, AS_LANDED)
+    load_window(lake, landed, WINDOW, 2000, AS_LANDED, with_maintenance=True)
+    assert column_of(lake.bad.read()) == [-4]
     assert counts_in(lake.metrics.read()) == [("A", 2, 1)]
     assert column_of(lake.state.read(), "last_ingestion_ts_ms") == [2000]
 
 
+@pytest.mark.parametrize(
+    "attempts",
+    [
+        [response(1, page(record(), count=2))],
+        [response(1, page(record(), count=2)), response(2, "", offset=2, status=503)],
+        [response(1, page(record())), response(2, page(count=2), offset=2)],
+        [response(1, page(record()), offset=2)],
+        [response(1, page(record())), response(2, None, request=2, status=None)],
+    ],
+    ids=["absent page", "failed page", "count moved", "no first page", "request unanswered"],
+)
+def test_an_incomplete_download_is_refused_before_any_write(lake, attempts):
+    with pytest.raises(IncompleteDownload):
+        load_window(lake, responses(*attempts), options=IngestOptions(extra_keys=["sensor"]))
+    assert [table.head.number for table in lake.reopened().stored_tables().values()] == [0] * 4
+
+
+def test_only_complete_requests_reload_their_own_areas_and_a_rerun_adds_nothing(lake):
+    areas = frame(STATION_AREA, [("A", 1), ("B", 1), ("C", 2)])
+    lake.good.append(readings(*(reading(station=name) for name in "ABCD"), reading(at(2), 2)))
+    own, foreign, late = record(value=5), record(value=6, station="C"), record(at(9), 7)
+    landed = responses(
+        response(1, page(own, foreign, late, record(value=-1))),
+        response(2, page(foreign, record(value=-2), count=3), request=2),
+    )
+    for now_ms in (2000, 3000):
+        held_back = reload_areas(lake, requests(1, 2, 3), landed, areas, now_ms)
+        counts = rows_of(held_back, "request_id", "declared_records", "records_read")
+        assert counts == [(2, 3, 2), (3, 0, 0)]
+        stored = rows_of(lake.good.read(), "station", "value")
+        assert stored == [("A", 2), ("A", 5), ("C", 1), ("D", 1)]
+        assert column_of(lake.bad.read()) == [-1]
+
+
 def test_unusable_responses_are_set_aside_with_their_whole_body(lake):
     # A page cut off on purpose.
     body = page(*[record()] * 100)[:-1]
@@ -114,6 +156,15 @@ def test_a_run_that_was_rolled_back_and_expired_can_be_applied_again(lake, queue
     assert column_of(lake.good.read()) == [1, 4]
 
 
+def test_a_finished_run_becomes_pending_again_when_a_table_is_rolled_back(lake, queue):
+    assert ingest_runs(lake, *queue) == [7, 2, 5]
+    lake.good.restore(1)
+    assert ingest_runs(lake, *queue) == [2]
+    lake.bad.restore(0)
+    assert ingest_runs(lake, *queue) == [7, 2]
+    assert (column_of(lake.good.read()), column_of(lake.bad.read())) == ([1, 4], [-7, -2])
+
+
 def test_a_backfill_resumes_with_the_chunk_after_the_last_finished_one(lake, queue):
     lake.good.append(readings(reading(at(2), 70), reading(at(3), 80), reading(at(9), 90)))
     chunks = DayWindow(may(1), may(3)).chunks(1)
