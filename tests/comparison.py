@@ -1,6 +1,7 @@
 """Holding a Spark result to the DuckDB statement of the same result."""
 
 import math
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -24,14 +25,21 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Same columns in the same order, and the same rows with their repeats in any order."""
+    """Same columns and types in the same order, and the same rows with their repeats."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert actual.column_names == expected.column_names
+    assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def _types(table: pa.Table) -> dict[str, str]:
+    """Without what the two engines only spell differently: zones and the names of list items."""
+    spelling = re.compile(r", tz=[^\]]*|\w+: | not null")
+    return {column.name: spelling.sub("", str(column.type)) for column in table.schema}
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
     return sorted(
