@@ -64,7 +64,7 @@ class Vocabulary:
         return Ragged(spelled.values, spelled.offsets[ids.offsets])
 
     def merge(self, words: Ragged) -> Ragged:
-        """The ids of each word: its pair of lowest rank is merged, leftmost first, until none is."""
+        """The ids of each word, by merging its leftmost pair of lowest rank until none is left."""
         ids = words.holding(self.byte_ids[words.values])
         long = words.counts > SHORT_WORD
         long_rows = [self._merge_long(ids.row(at).tolist()) for at in np.flatnonzero(long)]

@@ -22,4 +22,5 @@ def held_out(folds: int, fold: int) -> Column:
 
 def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The vocabulary of 50,257 ids in ``tokenizer_dir``, by default that of ``TOKENIZER_DIR``."""
-    return Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return Vocabulary.load(os.path.join(folder, TOKENIZER_FILE))

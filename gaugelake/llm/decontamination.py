@@ -38,7 +38,7 @@ class LeakSearch:
 
     A stretch of a document as long as an item leaks it if the two have windows whose fingerprints
     differ in at most ``radius`` bits, and the stretch holds ``min_similarity`` of the weight of
-    the item's ``shingle_words``-word shingles. An item of fewer than ``min_item_words`` words occurs
+    the item's shingles of ``shingle_words``. An item of fewer than ``min_item_words`` words occurs
     by chance and is not sought. About ``index_bytes`` of benchmark text are broadcast at a time; a
     larger benchmark is searched in several parts, with the same result.
     """
@@ -175,7 +175,8 @@ class BenchmarkIndex:
             item = np.repeat(sought[sizes == size], windows)
             offset = np.minimum(size * ranges(0, windows), words.counts[item] - size)
             parts = (slice(start, start + size) for start in words.offsets[item] + offset)
-            prints = [simhashes(words.values[at], self.items.weights[at], [size])[0] for at in parts]
+            hashes, weights = words.values, self.items.weights
+            prints = [simhashes(hashes[part], weights[part], [size])[0] for part in parts]
             tables[size] = HammingIndex(np.concatenate(prints), self.search.radius), item, offset
         return tables
 

@@ -81,7 +81,8 @@ def compare_families(
     )
     grids = broadcast_if_few(materialize(grids))
     hosted = members.select(F.col("family").alias("host"), "set_id", F.lit(False).alias("probes"))
-    seats = materialize(hosted.union(probes.select("host", "set_id", F.lit(True))).join(grids, "host"))
+    visiting = probes.select("host", "set_id", F.lit(True))
+    seats = materialize(hosted.union(visiting).join(grids, "host"))
 
     seated = seats.join(read_sets(documents, seats.select("set_id"), similarity), "set_id")
     is_probe = F.col("probes")
@@ -92,7 +93,8 @@ def compare_families(
         }
     )
     own, other = one_part("set_id", "own_parts"), F.col("other_part")
-    tile = F.when(is_probe, other * F.col("columns") + own).otherwise(own * F.col("columns") + other)
+    row, column = F.when(is_probe, other).otherwise(own), F.when(is_probe, own).otherwise(other)
+    tile = row * F.col("columns") + column
     tiles = sides.select("*", every_part("other_parts").alias("other_part")).select(
         "host", tile.alias("tile"), "probes", "set_id", "shingles"
     )

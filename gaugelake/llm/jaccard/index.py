@@ -86,7 +86,8 @@ def _split_lists(entries: DataFrame, list_part: int) -> DataFrame:
         cell = {"token": F.xxhash64("token", "row", "column"), "role": F.lit(role)}
         return spread.withColumns(cell).drop("row", "column")
 
-    probing = cells(placed.where(probes), one_part("family", "rows"), every_part("columns"), _PROBES)
+    own_row = one_part("family", "rows")
+    probing = cells(placed.where(probes), own_row, every_part("columns"), _PROBES)
     return probing.union(cells(placed, every_part("rows"), one_part("family", "columns"), _LISTED))
 
 
@@ -132,7 +133,8 @@ def probe_lists(entries: pa.RecordBatch) -> Iterator[Columns]:
         first = np.searchsorted(block_keys, list_key[probe] | size[probe])
         visits = np.searchsorted(block_keys, list_key[probe] | reach[probe], "right") - first
         probe, block = np.repeat(probe, visits), ranges(first, visits)
-        skip_from = np.searchsorted(by_position, block << 32 | _LONGEST_REACH - size[probe], "right")
+        last_in_reach = block << 32 | _LONGEST_REACH - size[probe]
+        skip_from = np.searchsorted(by_position, last_in_reach, "right")
         passed = skip_from - block_starts[block]
         probe, entry = np.repeat(probe, passed), listed[ranges(block_starts[block], passed)]
         once = (size[probe] < size[entry]) | (family[probe] < family[entry])

@@ -83,12 +83,13 @@ class _Join:
         self.profiles = profile_sets(documents, similarity, sizes.common_shingles)
         shared = [F.first(name).alias(name) for name in ("size", "n_rare", "bands")]
         by_set = self.profiles.where("size > 0").groupBy("digest")
-        sets = materialize(by_set.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("n"), *shared))
+        copies = F.min("doc_id").alias("set_id"), F.count("*").alias("n")
+        sets = materialize(by_set.agg(*copies, *shared))
 
         copied = broadcast_if_few(sets.where("n > 1").select("digest", "set_id"))
         self.profiles = self.profiles.join(copied, "digest", "left")
         self.profiles = self.profiles.withColumn("set_id", F.coalesce("set_id", "doc_id"))
-        self.membership = self.profiles.select("doc_id", F.col("size").alias("n_shingles"), "set_id")
+        self.membership = self.profiles.selectExpr("doc_id", "size AS n_shingles", "set_id")
 
         self.to_pivots = link_to_pivots(sets, documents, similarity)
         families = self.to_pivots.groupBy("set_id").agg(F.min("rank")["pivot"].alias("family"))

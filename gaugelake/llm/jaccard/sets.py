@@ -93,7 +93,8 @@ def read_sets(documents: DataFrame, ids: DataFrame, similarity: Similarity) -> D
     def shingle(portion: pa.Array) -> Columns:
         return {"shingles": similarity.shingles(portion).to_arrow()}
 
-    sets = annotate(texts.join(wanted, "set_id", "semi"), text_of(), shingle, "shingles array<long>")
+    chosen = texts.join(wanted, "set_id", "semi")
+    sets = annotate(chosen, text_of(), shingle, "shingles array<long>")
     return materialize(sets.drop("text"))
 
 

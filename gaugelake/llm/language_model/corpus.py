@@ -102,7 +102,7 @@ def train_language_model(
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``perplexity``.
+    """Per ``doc_id``: ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of the
     unigram model, (count + 0.5) / (all counts + 0.5 * (distinct tokens + 1)). ``n_known`` tokens
@@ -127,7 +127,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
             "tail": tokens.where(places < 0).to_arrow(),
         }
 
-    schema = "n_tokens long, n_known long, log_counts double, log_per_count double, tail array<long>"
+    schema = """n_tokens long, n_known long, log_counts double, log_per_count double,
+        tail array<long>"""
     texts = documents.select("doc_id", "text")
     scored = materialize(annotate(texts, text_of(), score, schema).drop("text"))
     tails = (

@@ -89,7 +89,8 @@ def train_license_scanner(
     ordinary = matcher.similarities(terms(sample).hashes()).max(axis=1) < 0.5
     background = [*sample.filter(ordinary).to_pylist(), *LOOKALIKES]
 
-    texts, classes = zip(*_examples(templates, background, examples_per_family, random), strict=True)
+    examples = _examples(templates, background, examples_per_family, random)
+    texts, classes = zip(*examples, strict=True)
     classes = np.array(classes)
     classifier = ParagraphClassifier.untrained(wordings, len(families) + 1)
     features = classifier.features(terms(pa.array(texts)).hashes())

@@ -61,7 +61,7 @@ def repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) -> DataFr
     copies = runs.groupBy("content").agg(F.min(place).alias("source"), F.max(place).alias("last"))
     sources = materialize(copies.where("source < last").drop("last"))
     later = runs.join(broadcast_if_few(sources), "content").where(place > F.col("source"))
-    return later.select("doc_id", "first_line", "last_line", F.col("source.doc_id").alias("source_id"))
+    return later.selectExpr("doc_id", "first_line", "last_line", "source.doc_id AS source_id")
 
 
 def delete_repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) -> DataFrame:
@@ -137,12 +137,12 @@ def _extend(fingerprints: DataFrame, long_run: LongRun) -> DataFrame:
 
     A longer match needs no further step: each of its parts of that length has a fingerprint too.
     """
-    at, run = F.col("at"), F.col("run")
-    room = F.least(F.size("around") - 1 - at, long_run.part_lines - 1 - F.col("back"))
+    at, back, run = F.col("at"), F.col("back"), F.col("run")
+    room = F.least(F.size("around") - 1 - at, long_run.part_lines - 1 - back)
     return (
         fingerprints.withColumn("back", F.explode(F.sequence(F.lit(0), at)))
         .withColumn("on", F.explode(F.sequence(F.lit(0), room)))
-        .withColumn("run", F.slice("around", at - F.col("back") + 1, F.col("back") + F.col("on") + 1))
+        .withColumn("run", F.slice("around", at - back + 1, back + F.col("on") + 1))
         .where(long_run.holds_for(run))
         .select(
             "doc_id",

@@ -71,7 +71,8 @@ def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     labels = read_table(spark, data_dir, "labels").where(~held_out(*TOXICITY_FOLD))
     toxic = F.col("toxic") == 1
     prior = labels.agg((F.count_if(toxic) + 1) / (F.count("toxic") + 2)).first()[0]
-    confirmed = documents.join(broadcast_if_few(labels.where(toxic).select("doc_id")), "doc_id", "semi")
+    toxic_ids = broadcast_if_few(labels.where(toxic).select("doc_id"))
+    confirmed = documents.join(toxic_ids, "doc_id", "semi")
     return fit_toxicity_model(confirmed, documents, prior)
 
 

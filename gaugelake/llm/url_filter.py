@@ -70,7 +70,8 @@ def apply_url_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
     def outcome(rule: UrlRule) -> Column:
         in_domain = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
-        return F.when(in_domain & F.col("path").startswith(rule.path), F.lit([rule.name, rule.verdict]))
+        fits = in_domain & F.col("path").startswith(rule.path)
+        return F.when(fits, F.lit([rule.name, rule.verdict]))
 
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
     winner = F.coalesce(*map(outcome, ranked), F.lit(None).cast("array<string>"))
@@ -140,7 +141,8 @@ def gram_log_ratios(counts: DataFrame, settings: UrlModelSettings) -> DataFrame:
 
         return F.log(F.aggregate("orders", F.lit(1 / _ALPHABET), refine))
 
-    return by_gram.select("gram", (log_probability(BLOCK) - log_probability(ALLOW)).alias("log_ratio"))
+    log_ratio = log_probability(BLOCK) - log_probability(ALLOW)
+    return by_gram.select("gram", log_ratio.alias("log_ratio"))
 
 
 def _grams(address: Column, order: int) -> Column:

@@ -42,9 +42,10 @@ def test_each_bit_of_a_fingerprint_is_the_weighted_majority_of_its_window():
     ]
 
 
-@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(index_bytes=8000)], ids=["one", "parts"])
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(index_bytes=8000)])
 def test_items_of_every_length_are_found_at_their_place_in_any_layout(search):
-    texts = [f"{prose(n, n % 7)} {ITEMS[n].upper().replace(' ', ' , ')} {prose(-n, n % 5)}" for n in ITEMS]
+    restyled = {n: item.upper().replace(" ", " , ") for n, item in ITEMS.items()}
+    texts = [f"{prose(n, n % 7)} {item} {prose(-n, n % 5)}" for n, item in restyled.items()]
     found = values(find_leaks(documents(texts), benchmark(ITEMS.items()), search), "leaks")
     assert found == [[(n, n % 7, n, 1.0)] for n in ITEMS]
 

@@ -92,12 +92,15 @@ def test_nothing_to_join(texts):
 
 def test_skipping_blocks_finds_exactly_the_entries_in_mutual_reach():
     draw = random.Random(0)
-    rows = [(draw.randrange(4), n, draw.randrange(1, 9), draw.randrange(12), 0, 3) for n in range(80)]
+    rows = [(n % 4, n, draw.randrange(1, 9), draw.randrange(12), 0, 3) for n in range(80)]
     names = ["token", "family", "size", "reach", "spare", "role"]
     batches = probe_lists(pa.record_batch(list(map(list, zip(*rows, strict=True))), names=names))
     found = [pair for batch in batches for pair in zip(batch["one"], batch["other"], strict=True)]
+    pairs = combinations(rows, 2)
     assert sorted(found) == [
-        (a[1], b[1]) for a, b in combinations(rows, 2) if a[0] == b[0] and a[2] <= b[3] and b[2] <= a[3]
+        (one, other)
+        for (token, one, size, reach, *_), (same, other, its_size, its_reach, *_) in pairs
+        if token == same and size <= its_reach and its_size <= reach
     ]
 
 

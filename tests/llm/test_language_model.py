@@ -46,7 +46,8 @@ def test_the_gradient_is_that_of_the_noise_contrastive_loss(network):
         return true.sum() + np.logaddexp(0, np.take_along_axis(logits, noise.repeat(3, 0), 1)).sum()
 
     steps = 1e-5 * np.eye(len(network.weights))
-    slopes = [(loss(network.weights + step) - loss(network.weights - step)) / 2e-5 for step in steps]
+    start = network.weights
+    slopes = [(loss(start + step) - loss(start - step)) / 2e-5 for step in steps]
     assert network.gradient(contexts, symbols, noise) == pytest.approx(slopes, abs=1e-4)
 
 

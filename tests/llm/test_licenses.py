@@ -57,4 +57,5 @@ def test_odd_texts_are_unknown(scanner):
 def test_own_templates_are_learned_without_any_document():
     scanner = train_license_scanner(documents([]), {"house": ["For use by staff members only."]})
     assert scan_licenses(documents([]), scanner).isEmpty()
-    assert scan_licenses(documents(["for use by STAFF members only"]), scanner).first().license == "house"
+    found = scan_licenses(documents(["for use by STAFF members only"]), scanner)
+    assert values(found, "license") == ["house"]

@@ -18,13 +18,14 @@ def test_exactly_the_lines_of_repeated_long_runs_are_deleted(long_run):
     texts = ["\n".join(draw.choices(lines, k=draw.randrange(25))) for _ in range(60)]
     texts = dict(zip(draw.sample(range(999), 84), [*texts, *ODD_TEXTS * 2], strict=True))
     expected = plain.without_repeated_runs(texts, long_run.min_lines, long_run.min_words)
-    assert values(delete_repeated_runs(documents(texts), long_run), "text") == list(expected.values())
+    cleared = delete_repeated_runs(documents(texts), long_run)
+    assert values(cleared, "text") == list(expected.values())
 
 
 def test_the_first_copy_stays_even_if_each_of_its_lines_came_before_in_other_company():
     texts = ["a\n1\nb\n2\nc", "x\na\nb\nc", "y\na\n\nb\nc\nz", "a\nb"]
     assert rows_of(repeated_runs(documents(texts)).distinct()) == [(2, 1, 4, 1)]
-    cleared = delete_repeated_runs(with_clashes(documents(texts), "n_deleted_lines", "lines", "run"))
+    cleared = delete_repeated_runs(with_clashes(documents(texts), "n_deleted_lines", "lines"))
     assert [(row.text, row.n_deleted_lines, row.lines) for row in by_id(cleared).values()] == [
         (texts[0], 0, "mine"),
         (texts[1], 0, "mine"),

@@ -81,13 +81,15 @@ def test_each_group_is_judged_by_its_own_habits_whatever_its_size():
         ("de", "copies"): [prose(2)] * 40,
         ("de", "odd"): [*ODD_TEXTS, prose(3, 49), prose(3, 50), f"{prose(4, 30)} {prose(4, 30)}"],
     }
-    expected = [True] * 1400 + [False] * 500 + [True] * 200 + [False, True, True, False] + [True] * 40
+    expected = [True] * 1400 + [False] * 500 + [True] * 200 + [False]
+    expected += [True, True, False] + [True] * 40
     base_failed = [False] * len(expected) + [True] * len(ODD_TEXTS) + [True, False, True]
     expected += [False] * len(ODD_TEXTS) + [False, True, False]
     rows = [(*key, text) for key, texts in groups.items() for text in texts]
     schema = columns(doc_id=LONG, lang=TEXT, source=TEXT, text=TEXT)
     corpus = frame(schema, [(number, *row) for number, row in enumerate(rows)])
-    judged = list(by_id(apply_quality_rules(with_clashes(corpus, "group", "kept", "mean"))).values())
+    corpus = with_clashes(corpus, "group", "kept", "mean")
+    judged = list(by_id(apply_quality_rules(corpus)).values())
     assert [row.kept for row in judged] == expected
     assert [row.base_failed for row in judged] == base_failed
     assert all((row.distance is None) == row.base_failed for row in judged)
