@@ -89,15 +89,17 @@ def filter_urls(
     verdict. Unless both verdicts occur among the calibration URLs, the probability is 0.5 and only
     rules block. No pages give no rows.
     """
-    ruled = materialize(apply_url_rules(pages.select("page_id", "url"), rules).drop("url"))
     address = F.concat("host", "path")
     calibrates = F.pmod(F.xxhash64(address), F.lit(settings.calibration_folds)) == 0
+    ruled = apply_url_rules(pages.select("page_id", "url"), rules).drop("url")
+    ruled = materialize(ruled.withColumn("trains", F.when(~calibrates, F.col("verdict"))))
     grams = ruled.withColumn("gram", F.explode(_grams(address, settings.max_order)))
 
-    trains = [F.count_if(~calibrates & (F.col("verdict") == side)).alias(side) for side in VERDICTS]
+    trains = [F.count_if(F.col("trains") == side).alias(side) for side in VERDICTS]
     ratios = materialize(gram_log_ratios(materialize(grams.groupBy("gram").agg(*trains)), settings))
-    scored = grams.join(broadcast_if_few(ratios), "gram").groupBy(*ruled.columns)
-    scored = materialize(scored.agg(F.avg("log_ratio").alias("log_ratio")))
+    by_page = grams.join(broadcast_if_few(ratios), "gram").groupBy("page_id")
+    means = by_page.agg(F.avg("log_ratio").alias("log_ratio"))
+    scored = materialize(ruled.drop("trains").join(means, "page_id"))
 
     slope, intercept = _calibration(scored.where(calibrates & F.col("rule").isNotNull()))
     probability = 0.5 + 0.5 * F.tanh((slope * F.col("log_ratio") + intercept) / 2)
