@@ -2,7 +2,7 @@
 
 At every word of a document, windows of the items' sizes get a 64-bit SimHash (Charikar, 2002).
 A multi-index table (Norouzi et al., 2012) returns every item fingerprint within a Hamming radius,
-and each such candidate is verified on its weighted shingles. The corpus is never shuffled.
+and each such candidate is verified on its weighted shingles. The search needs no shuffle.
 
 Words are compared without case and punctuation. A word weighs its length in bytes, up to eight,
 so function words count little and no weight depends on the other items or documents.
@@ -19,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.frames import union_all
 from gaugelake.llm.common.arrays import Ragged, ranges
-from gaugelake.llm.common.tasks import annotate, text_of, unused_name
+from gaugelake.llm.common.tasks import Columns, annotate, text_of, unused_name
 from gaugelake.llm.common.words import terms
+from gaugelake.storage.scratch import materialize
 
 # An item's size is rounded down to one of these, so that documents need few kinds of window.
 # The item is then covered by windows of that size, from its first word to its last.
@@ -40,7 +42,7 @@ class LeakSearch:
     differ in at most ``radius`` bits, and the stretch holds ``min_similarity`` of the weight of
     the item's shingles of ``shingle_words``. An item of fewer than ``min_item_words`` words occurs
     by chance and is not sought. About ``index_bytes`` of benchmark text are broadcast at a time; a
-    larger benchmark is searched in several parts, with the same result.
+    larger benchmark is searched in one pass per part, and the hits are joined to the documents.
     """
 
     radius: int = 11
@@ -69,17 +71,25 @@ def find_leaks(
     id_type = items.schema["item_id"].dataType.simpleString()
     leak = f"struct<item_id: {id_type}, first_word: long, n_words: long, similarity: double>"
 
-    def search_part(rows: DataFrame, part: int, name: str) -> DataFrame:
+    def search_part(rows: DataFrame, part: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         index = rows.sparkSession.sparkContext.broadcast(BenchmarkIndex(chosen.toArrow(), search))
-        return annotate(
-            rows, text_of(), lambda texts: {name: index.value.leaks(texts)}, f"{name} array<{leak}>"
-        )
-
-    names = [unused_name() for _ in range(parts)]
-    for part, name in enumerate(names):
-        documents = search_part(documents, part, name)
-    found = documents.withColumn("leaks", F.sort_array(F.concat(*names))).drop(*names)
+
+        def search_texts(texts: pa.Array) -> Columns:
+            return {"leaks": index.value.leaks(texts)}
+
+        return annotate(rows, text_of(), search_texts, f"leaks array<{leak}>")
+
+    def hits_of(part: int) -> DataFrame:
+        searched = search_part(documents.select("doc_id", "text"), part)
+        return materialize(searched.select("doc_id", F.explode("leaks").alias("leak")))
+
+    found, leaks, further = search_part(documents, 0), F.col("leaks"), unused_name()
+    if parts > 1:
+        hits = union_all(map(hits_of, range(1, parts))).groupBy("doc_id")
+        found = found.join(hits.agg(F.collect_list("leak").alias(further)), "doc_id", "left")
+        leaks = F.concat(leaks, F.coalesce(further, F.array()))
+    found = found.withColumn("leaks", F.sort_array(leaks)).drop(further)
     return found.withColumn("contaminated", F.size("leaks") > 0)
 
 
