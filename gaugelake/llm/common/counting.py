@@ -43,13 +43,9 @@ def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     Keys of equal count are taken or left together. The cut comes from a histogram of the counts,
     which has fewer than sqrt(2 * total) rows, so the table is never sorted.
     """
-    histogram = counts.groupBy(F.col("count").alias("times")).count().collect()
-    taken, cut = 0, 0
-    for times, keys in sorted(histogram, reverse=True):
-        taken += keys
-        if taken > limit:
-            cut = times
-            break
+    histogram = counts.groupBy(F.col("count").alias("times")).count().toArrow()
+    times, keys = map(np.asarray, histogram.sort_by([("times", "descending")]).columns)
+    cut = int(times[np.cumsum(keys) > limit].max(initial=0))
     top = counts.where(F.col("count") > cut).toArrow()
     return top.sort_by([("count", "descending"), ("key", "ascending")]).combine_chunks()
 

@@ -21,6 +21,9 @@ from gaugelake.storage.scratch import materialize
 
 _BLANKS = " \t\x0b\x0c\r"
 
+# So many line numbers take the room of one narrow row in a broadcast.
+_NUMBERS_PER_ROW = 10
+
 
 @dataclass(frozen=True)
 class LongRun:
@@ -76,7 +79,8 @@ def delete_repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) ->
     doomed = unused_name()
     lines = repeated_runs(documents, long_run).select("doc_id", numbers)
     deletions = materialize(lines.groupBy("doc_id").agg(F.collect_set("line").alias(doomed)))
-    if (deletions.agg(F.sum(F.size(doomed))).first()[0] or 0) <= BROADCAST_ROWS:
+    weight = F.sum(1 + F.size(doomed) / _NUMBERS_PER_ROW)
+    if (deletions.agg(weight).first()[0] or 0) <= BROADCAST_ROWS:
         deletions = F.broadcast(deletions)
 
     def rest(all_lines: Column) -> Column:
