@@ -40,7 +40,7 @@ class ToxicityTraining:
     min_precision: float = 0.5
     min_evidence: float = 4.0
     max_examples: int = 100_000
-    sparsity: float = 1e-5
+    sparsity: float = 1e-6
     steps: int = 400
     learning_rate: float = 0.1
 
