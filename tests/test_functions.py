@@ -121,7 +121,7 @@ def test_arrays_and_objects_keep_all_but_the_white_space_between_their_tokens():
         "[1e3, -0]": "[1e3,-0]",
         '{"value" : 1.50}': '{"value":1.50}',
         '{"s": "n1.50", "n1": [true, null], "s": "s"}': '{"s":"n1.50","n1":[true,null],"s":"s"}',
-        r'["a \/ é é 🌧", {"\n": ""}]': r'["a \/ é é 🌧",{"\n":""}]',
+        r'["a \/ \u00e9 é 🌧", {"\n": ""}]': r'["a \/ \u00e9 é 🌧",{"\n":""}]',
         r'[ "\"1.50\": \\" ]': r'["\"1.50\": \\"]',
         r'"[1.50, \"s\u00e9\"]", "other": [], "date": 1e3': '[1.50, "sé"]',
     }
