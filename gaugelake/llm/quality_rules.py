@@ -158,9 +158,8 @@ def _concentrate(
     sums = moment_sums([F.col(name) for name in TOLERANCES]).alias("sums")
     outwards = F.flatten(F.sort_array(F.collect_list(F.struct("ring", "sums")))["sums"])
     for _ in range(rules.max_steps):
-        current = F.broadcast(estimates) if n_estimates <= _BROADCAST_ESTIMATES else estimates
         rings = (
-            vectors.join(current, "group")
+            _with_estimates(vectors, estimates, n_estimates)
             .groupBy("group", "start", F.col("log_det").alias("before"), ring)
             .agg(sums)
             .coalesce(tasks)
@@ -174,6 +173,15 @@ def _concentrate(
     return estimates
 
 
+def _with_estimates(vectors: DataFrame, estimates: DataFrame, n_estimates: int) -> DataFrame:
+    """Each row with each estimate of its group. A single one, as of the corpus, needs no join."""
+    if n_estimates == 1:
+        only = estimates.first()
+        return vectors.withColumns({name: F.lit(only[name]) for name in estimates.columns})
+    few = n_estimates <= _BROADCAST_ESTIMATES
+    return vectors.join(F.broadcast(estimates) if few else estimates, "group")
+
+
 def _estimates(groups: DataFrame, rules: QualityRules, prior: tuple | None) -> DataFrame:
     """Turn each group's ``rings``, moment sums from the centre outwards, into its estimate."""
     # The inner part of a normal distribution is narrower than the whole by this factor.
