@@ -1,6 +1,9 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Documents are rows with a unique, non-null integer ``doc_id`` and a ``text``. Any other column may
-hold anything. Operators that add columns replace input columns of the same name and leave the
-rest alone; operators that return a table of their own ignore the other columns.
+Documents are rows with an integer ``doc_id`` and a ``text``. Any other column may hold anything.
+Operators that add columns replace input columns of the same name and leave the rest alone;
+operators that return a table of their own ignore the other columns.
+
+Every row gets a result, also one that is repeated or has a null id. Only the two operators that
+compare documents with each other rely on ids: to them, rows that share an id are one document.
 """

@@ -80,16 +80,19 @@ def find_leaks(
 
         return annotate(rows, text_of(), search_texts, f"leaks array<{leak}>")
 
+    row, further = unused_name(), unused_name()
+    keyed = documents.withColumn(row, F.xxhash64("doc_id", "text"))
+
     def hits_of(part: int) -> DataFrame:
-        searched = search_part(documents.select("doc_id", "text"), part)
-        return materialize(searched.select("doc_id", F.explode("leaks").alias("leak")))
+        searched = search_part(keyed.select(row, "text"), part)
+        return materialize(searched.select(row, F.explode("leaks").alias("leak")))
 
-    found, leaks, further = search_part(documents, 0), F.col("leaks"), unused_name()
+    found, leaks = search_part(keyed, 0), F.col("leaks")
     if parts > 1:
-        hits = union_all(map(hits_of, range(1, parts))).groupBy("doc_id")
-        found = found.join(hits.agg(F.collect_list("leak").alias(further)), "doc_id", "left")
+        hits = union_all(map(hits_of, range(1, parts))).groupBy(row)
+        found = found.join(hits.agg(F.collect_set("leak").alias(further)), row, "left")
         leaks = F.concat(leaks, F.coalesce(further, F.array()))
-    found = found.withColumn("leaks", F.sort_array(leaks)).drop(further)
+    found = found.withColumn("leaks", F.sort_array(F.array_distinct(leaks))).drop(row, further)
     return found.withColumn("contaminated", F.size("leaks") > 0)
 
 

@@ -40,7 +40,8 @@ def similarity_classes(
     the same shingles. Words lie between ASCII white space, with A to Z in lower case. A text with
     fewer words than a shingle is one shingle. A null or wordless text has none and is linked with
     nothing, not even its like. A similarity exactly at the threshold links. Whole texts of any
-    length are compared, and no documents give no rows.
+    length are compared, and no documents give no rows. A repeated row is answered each time. A row
+    without an id belongs to the class of an exact copy, or else has a null ``component_id``.
     """
     join = _Join(documents, similarity, sizes)
     relatives = join.to_pivots.join(join.families, "set_id").select(

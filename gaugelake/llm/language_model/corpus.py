@@ -129,20 +129,20 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     schema = """n_tokens long, n_known long, log_counts double, log_per_count double,
         tail array<long>"""
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     scored = materialize(annotate(texts, text_of(), score, schema).drop("text"))
     tails = (
-        scored.select("doc_id", F.explode("tail").alias("key"))
+        scored.select("row", F.explode("tail").alias("key"))
         .join(model.counts, "key")
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.count("*"), F.sum(F.log10(F.col("count") + SMOOTHING)))
-        .toDF("doc_id", "n_tail", "log_tail")
+        .toDF("row", "n_tail", "log_tail")
     )
     n_tokens, n_known = F.col("n_tokens"), F.col("n_known") + F.zeroifnull("n_tail")
     unseen = (n_tokens - n_known) * math.log10(SMOOTHING)
     log_counts = F.col("log_counts") + F.zeroifnull("log_tail") + unseen
     log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
-    result = scored.join(tails, "doc_id", "left").select(
+    result = scored.join(tails, "row", "left").select(
         "doc_id",
         "n_tokens",
         n_known.alias("n_known"),

@@ -73,7 +73,8 @@ def delete_repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) ->
     The first copy stays. Blank lines within a deleted run go with it, and all other lines are left
     as they are. A later copy of a whole text thus becomes empty, unless it is too short to be a
     long run. Null and empty texts are unchanged, time grows with a text's length and no faster,
-    and no documents give no rows.
+    and no documents give no rows. Rows that repeat an id are one document and are all changed
+    alike. A row without an id comes before all others and is never changed.
     """
     numbers = F.explode(F.sequence("first_line", "last_line")).alias("line")
     doomed = unused_name()

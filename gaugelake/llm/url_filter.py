@@ -92,14 +92,15 @@ def filter_urls(
     address = F.concat("host", "path")
     calibrates = F.pmod(F.xxhash64(address), F.lit(settings.calibration_folds)) == 0
     ruled = apply_url_rules(pages.select("page_id", "url"), rules).drop("url")
-    ruled = materialize(ruled.withColumn("trains", F.when(~calibrates, F.col("verdict"))))
+    ruled = ruled.withColumn("trains", F.when(~calibrates, F.col("verdict")))
+    ruled = materialize(ruled.withColumn("row", F.monotonically_increasing_id()))
     grams = ruled.withColumn("gram", F.explode(_grams(address, settings.max_order)))
 
     trains = [F.count_if(F.col("trains") == side).alias(side) for side in VERDICTS]
     ratios = materialize(gram_log_ratios(materialize(grams.groupBy("gram").agg(*trains)), settings))
-    by_page = grams.join(broadcast_if_few(ratios), "gram").groupBy("page_id")
+    by_page = grams.join(broadcast_if_few(ratios), "gram").groupBy("row")
     means = by_page.agg(F.avg("log_ratio").alias("log_ratio"))
-    scored = materialize(ruled.drop("trains").join(means, "page_id"))
+    scored = materialize(ruled.join(means, "row").drop("row", "trains"))
 
     slope, intercept = _calibration(scored.where(calibrates & F.col("rule").isNotNull()))
     probability = 0.5 + 0.5 * F.tanh((slope * F.col("log_ratio") + intercept) / 2)
