@@ -59,8 +59,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens``, and whether the ids decode to the text again."""
-    texts, vocabulary = docs.select("doc_id", "text"), standard_vocabulary()
-    decoded = bpe.decode(bpe.encode(texts, bpe.compile_lexicon(texts, vocabulary)), vocabulary)
+    texts = docs.select("doc_id", "text")
+    decoded = bpe.round_trip(texts, bpe.compile_lexicon(texts, standard_vocabulary()))
     return decoded.select(
         "doc_id",
         "token_ids",

@@ -89,7 +89,29 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def text_from(ids: pa.Array) -> Columns:
-        spelled = binary(vocabulary.spell(Ragged.from_arrow(ids))).to_pylist()
-        return {"decoded": [content.decode(errors="replace") for content in spelled]}
+        return {"decoded": _texts(Ragged.from_arrow(ids), vocabulary)}
 
     return annotate(encoded, F.col("token_ids"), text_from, "decoded string")
+
+
+def round_trip(documents: DataFrame, lexicon: Lexicon, packed: bool = False) -> DataFrame:
+    """``encode`` and then ``decode``, within one Python worker per task instead of two.
+
+    If ``packed``, ``token_ids`` is a binary column of little-endian unsigned 32-bit integers, the
+    form in which training programs read them.
+    """
+
+    def both(texts: pa.Array) -> Columns:
+        ids = lexicon.encode(texts)
+        as_bytes = Ragged(ids.values.astype("<u4").view(np.uint8), 4 * ids.offsets)
+        return {
+            "token_ids": binary(as_bytes) if packed else ids.to_arrow(),
+            "decoded": _texts(ids, lexicon.vocabulary),
+        }
+
+    ids_type = "binary" if packed else "array<int>"
+    return annotate(documents, text_of(), both, f"token_ids {ids_type}, decoded string")
+
+
+def _texts(ids: Ragged, vocabulary: Vocabulary) -> list[str]:
+    return [text.decode(errors="replace") for text in binary(vocabulary.spell(ids)).to_pylist()]

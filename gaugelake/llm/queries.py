@@ -1,15 +1,10 @@
 """Each text operator applied to a whole corpus folder, with the settings for production."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.frames import broadcast_if_few
 from gaugelake.llm import bpe
-from gaugelake.llm.common.arrays import Ragged
-from gaugelake.llm.common.tasks import Columns, annotate
 from gaugelake.llm.datasets import held_out, read_table, standard_vocabulary
 from gaugelake.llm.decontamination import find_leaks
 from gaugelake.llm.jaccard import Similarity, similarity_classes
@@ -52,13 +47,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    vocabulary = standard_vocabulary()
-    encoded = bpe.encode(documents, bpe.compile_lexicon(documents, vocabulary)).drop("text")
-    decoded = bpe.decode(encoded, vocabulary)
-    return annotate(decoded, F.col("token_ids"), _digest_ids, "ids_sha256 string").select(
+    lexicon = bpe.compile_lexicon(documents, standard_vocabulary())
+    return bpe.round_trip(documents, lexicon, packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -140,10 +133,3 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _predictions(scored: DataFrame, fold: tuple[int, int], threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(*fold), "score", predicted)
-
-
-def _digest_ids(lists: pa.Array) -> Columns:
-    """SHA-256 over each list as little-endian unsigned 32-bit integers."""
-    ids = Ragged.from_arrow(lists)
-    rows = (ids.row(number).astype("<u4") for number in range(len(ids)))
-    return {"ids_sha256": [hashlib.sha256(row).hexdigest() for row in rows]}
