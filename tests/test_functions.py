@@ -1,5 +1,7 @@
 """Column expressions on awkward input. The broken texts are made up for the tests."""
 
+import json
+import random
 from datetime import date, datetime
 
 import pytest
@@ -130,6 +132,28 @@ def test_arrays_and_objects_keep_all_but_the_white_space_between_their_tokens():
     assert results(lambda body: envelope.page_texts(body, keys).value, expected) == expected
 
 
+def test_random_values_come_back_as_written():
+    draw = random.Random(0)
+    strings = ["", "s", "n1", "true", "[", "{", " :", r"\"", r"\\", r"\u007b", r"x\": \"s", "🌧"]
+    strings = [f'"{content}"' for content in strings]
+    scalars = [*strings, "0", "-0", "1.50", "1E+3", "true", "false", "null"]
+
+    def tokens(depth):
+        kind = draw.choice("s[{"[: 1 + 2 * bool(depth)])
+        if kind == "s":
+            return [draw.choice(scalars)]
+        keys = ([draw.choice(strings), ":"] * (kind == "{") for _ in range(draw.randrange(3)))
+        inside = [token for key in keys for token in (",", *key, *tokens(depth - 1))]
+        return [kind, *inside[1:], "]" if kind == "[" else "}"]
+
+    expected = {}
+    for value in (tokens(3) for _ in range(300)):
+        body = '{"results":[{"value":' + draw.choice(["", " "]).join(value) + "}]}"
+        plain = value[0] in (*strings, "null")
+        expected[body] = [json.loads(value[0]) if plain else "".join(value)]
+    assert results(lambda body: envelope.page_texts(body, ["value"]).value, expected) == expected
+
+
 def test_a_string_that_spells_a_record_is_none_even_beside_a_repeated_key():
     expected = {r'{"results":[{"value":1,"x":1,"x":2}, "{\"value\":5}"]}': ["1", None]}
     assert results(lambda body: envelope.page_texts(body, ["value"]).value, expected) == expected

@@ -72,7 +72,7 @@ def test_metrics_read_only_the_two_columns_they_need(plan_of):
 )
 def test_core_operators_shuffle_no_more_than_they_must_and_stay_in_the_jvm(plan_of, name, shuffles):
     plan = plan_of(name)
-    page_key = r"(request_id|page_offset|count|word|bit_or)#\w+"
+    page_key = r"(request_id|page_offset|count|_groupingexpression|bit_or)#\w+"
     of_page_keys = rf"Exchange\nInput \[\d\]: \[({page_key}(, )?)+\]"
     assert steps(plan, "Exchange") - len(re.findall(of_page_keys, plan)) == shuffles
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
