@@ -25,17 +25,22 @@ _LONGEST_REACH = 2**31 - 1
 _PAIRS_AT_A_TIME = 1 << 20
 
 
-def candidate_families(sets: DataFrame, similarity: Similarity, list_part: int) -> DataFrame:
+def candidate_families(
+    sets: DataFrame, crowded: DataFrame, similarity: Similarity, list_part: int
+) -> DataFrame:
     """``(one, other)``, smaller id first, for all families of which two members may be linked.
 
-    ``sets`` are profiles with ``set_id`` and ``family``, which is null for a set on its own. Lists
-    of common tokens are split into parts of about ``list_part`` entries.
+    ``sets`` are profiles with ``set_id`` and ``family``, which is null for a set on its own. The
+    lists of common and of ``crowded`` tokens are split into parts of about ``list_part`` entries.
     """
-    entries = _entries(sets, similarity)
-    rare = entries.where(F.col("token") < FIRST_COMMON_TOKEN).withColumn("role", F.lit(_BOTH))
     with_common = sets.where(F.size("prefix") > F.col("n_rare"))
-    common = _entries(with_common, similarity).where(F.col("token") >= FIRST_COMMON_TOKEN)
-    lists = rare.unionByName(_split_lists(materialize(common), list_part))
+    long = _entries(with_common, similarity).where(F.col("token") >= FIRST_COMMON_TOKEN)
+    short = _entries(sets, similarity).where(F.col("token") < FIRST_COMMON_TOKEN)
+    if not crowded.isEmpty():
+        crowded = broadcast_if_few(crowded)
+        long = long.union(short.join(crowded, "token", "semi"))
+        short = short.join(crowded, "token", "anti")
+    lists = _split_lists(materialize(long), list_part).union(short.withColumn("role", F.lit(_BOTH)))
     matches = map_batches(
         lists.repartition("token").sortWithinPartitions("token"),
         _probe_partition,

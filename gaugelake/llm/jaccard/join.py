@@ -18,7 +18,7 @@ from gaugelake.frames import broadcast_if_few
 from gaugelake.llm.common.components import connected_components
 from gaugelake.llm.jaccard.families import compare_families, link_to_pivots
 from gaugelake.llm.jaccard.index import candidate_families
-from gaugelake.llm.jaccard.sets import Similarity, profile_sets
+from gaugelake.llm.jaccard.sets import Similarity, order_shingles, profile_sets
 from gaugelake.storage.scratch import materialize
 
 
@@ -81,16 +81,20 @@ class _Join:
 
     def __init__(self, documents: DataFrame, similarity: Similarity, sizes: WorkSizes):
         self.documents, self.similarity, self.sizes = documents, similarity, sizes
-        self.profiles = profile_sets(documents, similarity, sizes.common_shingles)
+        order, self.crowded = order_shingles(
+            documents, similarity, sizes.common_shingles, sizes.list_part
+        )
+        profiles = profile_sets(documents, similarity, order)
+        filled = profiles.where("size > 0")
+        copies = F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
         shared = [F.first(name).alias(name) for name in ("size", "n_rare", "bands")]
-        by_set = self.profiles.where("size > 0").groupBy("digest")
-        copies = F.min("doc_id").alias("set_id"), F.count("*").alias("n")
-        sets = materialize(by_set.agg(*copies, *shared))
+        sets = materialize(filled.groupBy("digest").agg(*copies, *shared))
 
-        copied = broadcast_if_few(sets.where("n > 1").select("digest", "set_id"))
-        self.profiles = self.profiles.join(copied, "digest", "left")
-        self.profiles = self.profiles.withColumn("set_id", F.coalesce("set_id", "doc_id"))
-        self.membership = self.profiles.selectExpr("doc_id", "size AS n_shingles", "set_id")
+        copied = broadcast_if_few(sets.where("copies > 1").select("digest", "set_id"))
+        named = profiles.join(copied, "digest", "left")
+        named = named.withColumn("set_id", F.coalesce("set_id", "doc_id"))
+        self.membership = named.selectExpr("doc_id", "size AS n_shingles", "set_id")
+        self.distinct = named.where("doc_id = set_id AND size > 0")
 
         self.to_pivots = link_to_pivots(sets, documents, similarity)
         families = self.to_pivots.groupBy("set_id").agg(F.min("rank")["pivot"].alias("family"))
@@ -101,9 +105,8 @@ class _Join:
         )
 
     def candidates(self) -> DataFrame:
-        distinct = self.profiles.where("doc_id = set_id AND size > 0")
-        placed = distinct.join(broadcast_if_few(self.families), "set_id", "left")
-        return candidate_families(placed, self.similarity, self.sizes.list_part)
+        placed = self.distinct.join(broadcast_if_few(self.families), "set_id", "left")
+        return candidate_families(placed, self.crowded, self.similarity, self.sizes.list_part)
 
     def compare(self, candidates: DataFrame, every_link: bool) -> DataFrame:
         tile_shingles = self.sizes.tile_shingles

@@ -51,18 +51,30 @@ class Similarity:
         return words.grams(self.words).followed_by(single).distinct()
 
 
-def profile_sets(documents: DataFrame, similarity: Similarity, max_common: int) -> DataFrame:
+def order_shingles(
+    documents: DataFrame, similarity: Similarity, max_common: int, long_list: int
+) -> tuple[pd.Index, DataFrame]:
+    """At most ``max_common`` common shingles by rising count, and a table of those beyond them.
+
+    The table has the ``token`` of each further shingle that occurs over ``long_list`` times.
+    """
+    counts = count_keys(documents, lambda texts: similarity.shingles(texts).values, True)
+    head = most_frequent(counts, max_common)
+    beyond = counts.where(F.col("count") < head["count"][-1].as_py()) if len(head) else counts
+    crowded = beyond.where(F.col("count") > long_list).select(F.shiftright("key", 1).alias("token"))
+    return pd.Index(head["key"].to_numpy()[::-1].copy()), crowded
+
+
+def profile_sets(documents: DataFrame, similarity: Similarity, order: pd.Index) -> DataFrame:
     """A stored table with a row per document, about a fifth as large as the shingles themselves.
 
     ``digest`` identifies the set in 128 bits, and ``bands`` are MinHash keys that highly similar
     sets tend to share. ``prefix`` holds the set's first tokens: enough that every linked set has
     one of them in its own prefix, and ``spare`` more. Two linked sets therefore share more prefix
     tokens than the smaller of their spares, which a chance match does not. Only rare tokens serve
-    as spares, so they never lengthen a long list. At most ``max_common`` shingles count as common.
+    as spares, so they never lengthen a long list.
     """
-    counts = count_keys(documents, lambda texts: similarity.shingles(texts).values, True)
-    by_rising_count = most_frequent(counts, max_common)["key"].to_numpy()[::-1].copy()
-    common = documents.sparkSession.sparkContext.broadcast(pd.Index(by_rising_count))
+    common = documents.sparkSession.sparkContext.broadcast(order)
 
     def profile(texts: pa.Array) -> Columns:
         sets = similarity.shingles(texts)

@@ -17,7 +17,7 @@ from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, edited, prose, val
 from tests.samples import rows_of
 
 TINY_PARTS = WorkSizes(list_part=3, tile_shingles=2000)
-NO_ORDER = WorkSizes(common_shingles=0)
+NO_ORDER = WorkSizes(common_shingles=0, list_part=20)
 
 
 def tangle(seed: int) -> dict[int, str | None]:
