@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.frames import broadcast_if_few
-from gaugelake.llm import bpe
+from gaugelake.llm import bpe, cli
 from gaugelake.llm.datasets import read_table, standard_vocabulary
 from gaugelake.llm.decontamination import find_leaks
 from gaugelake.llm.jaccard import similarity_classes
@@ -89,3 +89,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _packed(docs: DataFrame) -> DataFrame:
     """With the whole row as ``document``, where no column that an operator adds can clash."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    cli.run_job(run)

@@ -133,3 +133,17 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _predictions(scored: DataFrame, fold: tuple[int, int], threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(*fold), "score", predicted)
+
+
+QUERIES = (
+    quality_scores,
+    quality_verdicts,
+    toxicity_scores,
+    language_model_scores,
+    license_findings,
+    url_verdicts,
+    deduplicated_lines,
+    jaccard_components,
+    benchmark_leaks,
+    bpe_round_trip,
+)

@@ -4,6 +4,8 @@ import hashlib
 import os
 import re
 import struct
+import subprocess
+import sys
 import zlib
 
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ from tokenizers import Tokenizer
 
 from gaugelake.llm import queries
 from gaugelake.llm.datasets import TOKENIZER_FILE
+from tests.conftest import ROOT
 from tests.llm import plain
 from tests.llm.corpus import by_id, values
 from tests.samples import rows_of
@@ -133,3 +136,12 @@ def test_exactly_the_documents_with_a_notice_get_a_licence(spark, data_dir, text
     expected = [bool(re.search("[Ll]icense|rights reserved", text)) for text in texts.values()]
     found = values(queries.license_findings(spark, data_dir), "license")
     assert [family != "unknown" for family in found] == expected
+
+
+def test_a_query_runs_as_a_program(data_root, tmp_path):
+    data_dir = str(data_root / "sf0.001")
+    program = [sys.executable, "-m", "gaugelake.llm", "--local-cores", "2"]
+    words = ["license_findings", data_dir, str(tmp_path / "found.parquet")]
+    subprocess.run([*program, *words], cwd=ROOT, check=True, timeout=300)
+    found = column(str(tmp_path), "found", "license")
+    assert list(found) == list(column(data_dir, "documents", "text"))
