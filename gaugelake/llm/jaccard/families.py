@@ -41,7 +41,9 @@ def link_to_pivots(sets: DataFrame, documents: DataFrame, similarity: Similarity
     tried = materialize(tried.where(F.col("set_id") != F.col("pivot")).distinct())
 
     shingles = read_sets(documents, tried.select(F.explode(F.array("set_id", "pivot"))), similarity)
-    both = tried.join(shingles, "set_id").join(shingles.toDF("pivot", "of_pivot"), "pivot")
+    tried = broadcast_if_few(tried)
+    of_pivots = shingles.toDF("pivot", "of_pivot").join(tried, "pivot", "semi")
+    both = shingles.join(tried, "set_id").join(of_pivots, "pivot")
     sizes = F.array_intersect("shingles", "of_pivot"), F.col("shingles"), F.col("of_pivot")
     linked = similarity.links(*(F.size(array).cast("long") for array in sizes))
     return materialize(both.where(linked).select("set_id", "pivot", "rank"))
@@ -62,6 +64,8 @@ def compare_families(
     ``tile_shingles``, and a task gets one part of each. Without ``every_link``, such a tile
     reports one link per probe, which is enough because a family is connected already.
     """
+    involved = materialize(candidates.select(F.explode(F.array("one", "other"))).distinct())
+    members = members.join(broadcast_if_few(involved.toDF("family")), "family", "semi")
     members = members.withColumn("weight", F.greatest("size", F.lit(_LEAST_WEIGHT)))
     weights = broadcast_if_few(materialize(members.groupBy("family").agg(F.sum("weight"))))
     first_hosts = F.col("one_weight") >= F.col("other_weight")
@@ -84,7 +88,8 @@ def compare_families(
     visiting = probes.select("host", "set_id", F.lit(True))
     seats = materialize(hosted.union(visiting).join(grids, "host"))
 
-    seated = seats.join(read_sets(documents, seats.select("set_id"), similarity), "set_id")
+    shingles = read_sets(documents, seats.select("set_id"), similarity)
+    seated = shingles.join(broadcast_if_few(seats), "set_id")
     is_probe = F.col("probes")
     sides = seated.withColumns(
         {
