@@ -4,9 +4,8 @@ A gauge's normal behaviour is learned from its history with medians and other qu
 the faults themselves hardly move. Values are compared as logarithms, because rain is skewed.
 Every fault has a score: 1 is the threshold, and more is worse.
 
-All series are judged by the same rules. The shorter a history, the more its spread and its habit of
-repeating are mixed with those of its datatype, so none is too short or too sparse to be examined.
-The level is always a series' own, since gauges differ in it by far more than a fault does.
+All series are judged by the same rules. The shorter a history, the more it is mixed with what is
+usual for its datatype, so no series is too short or too sparse to be examined.
 """
 
 from dataclasses import dataclass
@@ -28,7 +27,9 @@ SERIES = ["station", "datatype"]
 _LEVEL_STEPS = 256
 
 # How many readings' or days' worth of its datatype's behaviour are mixed into a series' own.
+# Gauges differ far more in their level than in their spread, so the datatype says little about it.
 _PRIOR_READINGS = 20
+_PRIOR_READINGS_OF_LEVEL = 1
 _PRIOR_DAYS = 10
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
@@ -62,11 +63,14 @@ def _spread(prior_rows: int) -> Column:
     return F.greatest(blended, F.log1p(F.exp(-F.col("middle"))), F.lit(1 / _LEVEL_STEPS))
 
 
-def _with_usual_spread(series: DataFrame) -> DataFrame:
-    """Add ``usual_spread``, the median over the series of the same datatype."""
+def _with_usual(series: DataFrame) -> DataFrame:
+    """Add the datatype's ``usual_spread``, and the median and ninth decile of its ``middles``."""
     series = materialize(series)
-    usual = F.percentile(_in_steps(F.col("spread")), 0.5, F.col("rows")).alias("usual_spread")
-    return series.join(series.groupBy("datatype").agg(usual), "datatype")
+    usual = series.groupBy("datatype").agg(
+        F.percentile(_in_steps(F.col("spread")), 0.5, F.col("rows")).alias("usual_spread"),
+        F.percentile(_in_steps(F.col("middle")), [0.5, 0.9]).alias("middles"),
+    )
+    return series.join(usual, "datatype")
 
 
 def _spikes(instants: DataFrame, limits: Sensitivity) -> DataFrame:
@@ -85,18 +89,22 @@ def _spikes(instants: DataFrame, limits: Sensitivity) -> DataFrame:
         F.sum(rows).alias("rows"),
         F.max("value").alias("value"),
     )
-    median, spread = F.col("middle"), _spread(_PRIOR_READINGS)
+    borrowed = _PRIOR_READINGS_OF_LEVEL / (rows + _PRIOR_READINGS_OF_LEVEL)
+    usual, high = F.col("middles")[0], F.col("middles")[1]
+    median = (1 - borrowed) * F.col("middle") + borrowed * usual
+    # As far as the level is borrowed, the differences between gauges add to the spread.
+    spread = F.hypot(_spread(_PRIOR_READINGS), borrowed * (high - usual))
     implausible = F.log1p(F.lit(PLAUSIBLE_RANGE[1] + 1))
     margin = F.least(
         limits.spike_spreads * spread,
         F.when(median + spread < implausible, implausible - median),
     )
-    score = (F.log1p("value") - median) / F.col("margin")
+    score = (F.log1p("value") - F.col("median")) / F.col("margin")
     spiking = materialize(
-        _with_usual_spread(series)
-        .withColumn("margin", margin)
+        _with_usual(series)
+        .withColumns({"median": median, "margin": margin})
         .where(score >= 1)
-        .select(*SERIES, "middle", "margin")
+        .select(*SERIES, "median", "margin")
     )
     return _flagged(instants.join(spiking, SERIES), "spike", score)
 
@@ -180,7 +188,7 @@ def _drifts(instants: DataFrame, limits: Sensitivity) -> DataFrame:
     shift = F.greatest(lower, F.lit(0)) + F.least(upper, F.lit(0))
     drifting = materialize(
         days.withColumn("nearby", F.sort_array(F.collect_list(level).over(around)))
-        .join(_with_usual_spread(series), SERIES)
+        .join(_with_usual(series), SERIES)
         .where((level - middle) * F.signum(shift) > 2 * sigma)
         .withColumn("score", F.abs(shift) * F.sqrt(size) / sigma / limits.drift_sigmas)
         .where(F.col("score") >= 1)

@@ -161,8 +161,9 @@ def test_sparse_and_short_series_are_examined_like_all_others():
             yield reading(time, change(day, int(draw.lognormvariate(2, 0.4))), name)
 
     every_third_day, ten_days = range(0, 90, 3), range(0, 90, 9)
-    rows = gauge("drifting", every_third_day, 4, lambda day, value: value + 40 * (day >= 72))
+    rows = list(gauge("drifting", every_third_day, 4, lambda day, value: value + 40 * (day >= 72)))
     rows += gauge("spiking", ten_days, 1, lambda day, value: 350 if day == 45 else value)
+    rows += gauge("seen once", [0], 1, lambda *_: 10**6)
     rows += gauge("in other units", ten_days, 1, lambda _, value: 20 * value)
     for number in range(10):
         rows += gauge(f"sparse {number}", every_third_day, 4)
@@ -170,7 +171,10 @@ def test_sparse_and_short_series_are_examined_like_all_others():
     found = suspect_readings(readings(*rows))
     assert column_of(found.where("fault = 'drift'"), "station") == ["drifting"] * 24
     others = found.where("station != 'drifting'")
-    assert rows_of(others, "station", "fault", "value") == [("spiking", "spike", 350)]
+    assert rows_of(others, "station", "fault", "value") == [
+        ("seen once", "spike", 10**6),
+        ("spiking", "spike", 350),
+    ]
 
 
 def test_flagged_readings_mostly_agree_with_what_crews_found(spark, data_root):
