@@ -22,7 +22,6 @@ from gaugelake.plans.ingest import GOOD_STORED, REJECTS_STORED
 from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.schemas import DAY, LONG, PAGE_KEY, TIME, columns
 from gaugelake.storage.lake import Lake
-from gaugelake.storage.scratch import materialize
 from gaugelake.storage.table import Table
 from gaugelake.storage.versions import WHOLE_TABLE
 from gaugelake.streaming.sink import BATCH_STORED, Batch, LakeStream, into_lake, tidy
@@ -60,7 +59,9 @@ def ingest_landing(
             return
         now_ms = clock_ms()
         with (
-            cached(_newer_pages(batch.rows, register.read())) as pages,
+            cached(batch.rows.select(PAGE_KEY).distinct()) as keys,
+            cached(_registered(keys, register.read())) as known,
+            cached(_newer_pages(batch.rows, known)) as pages,
             cached(slimmed(classify(stamped(flatten_pages(pages), now_ms)), *PAGE_KEY)) as records,
         ):
             outdated = pages.where(F.col("earlier").isNotNull()).select("earlier.*")
@@ -108,14 +109,17 @@ def _counting(entries: DataFrame) -> DataFrame:
     return entries.groupBy(PAGE_KEY).agg(latest).select("latest.*")
 
 
-def _newer_pages(responses: DataFrame, register: DataFrame) -> DataFrame:
-    """The batch's pages that beat the registered one, which comes along as ``earlier``."""
-    keys = materialize(responses.select(PAGE_KEY).distinct())
+def _registered(keys: DataFrame, register: DataFrame) -> DataFrame:
+    """The entries that count for the pages in ``keys``."""
     requests = keys.select("request_id").distinct().take(_PUSHED_REQUESTS + 1)
     if len(requests) <= _PUSHED_REQUESTS:
         register = register.where(F.col("request_id").isin([number for (number,) in requests]))
-    known = materialize(_counting(register.join(broadcast_if_few(keys), PAGE_KEY, "left_semi")))
-    earlier = known.select(*PAGE_KEY, F.struct("*").alias("earlier"))
+    return _counting(register.join(broadcast_if_few(keys), PAGE_KEY, "left_semi"))
+
+
+def _newer_pages(responses: DataFrame, known: DataFrame) -> DataFrame:
+    """The batch's pages that beat the registered one, which comes along as ``earlier``."""
+    earlier = broadcast_if_few(known.select(*PAGE_KEY, F.struct("*").alias("earlier")))
     beaten = F.struct(*[f"earlier.{name}" for name in ATTEMPT_ORDER]) < F.struct(*ATTEMPT_ORDER)
     pages = counted_pages(responses).join(earlier, PAGE_KEY, "left")
     return pages.where(F.col("earlier").isNull() | beaten)
