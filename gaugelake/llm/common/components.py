@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.frames import broadcast_if_few
+from gaugelake.llm.common.joins import look_up
 from gaugelake.storage.scratch import materialize
 
 
@@ -19,13 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.select(*ends).where("node != other"))
     while True:
         parents = materialize(links.groupBy("node").agg(F.min("other").alias("parent")))
-        parents = broadcast_if_few(parents)
+        with_parent = look_up(links, parents, "node")
         to_parent = F.col("other") == F.col("parent")
         one_end = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
         other_end = F.coalesce("above", "other")
         links = materialize(
-            links.join(parents, "node")
-            .join(parents.toDF("other", "above"), "other", "left")
+            look_up(with_parent, parents.toDF("other", "above"), "other", how="left")
             .select(
                 F.greatest(one_end, other_end).alias("node"),
                 F.least(one_end, other_end).alias("other"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.frames import broadcast_if_few
 from gaugelake.llm.common.arrays import Ragged
+from gaugelake.llm.common.joins import hot_keys, look_up, salted_join
 from gaugelake.llm.jaccard.index import every_part, one_part
 from gaugelake.llm.jaccard.sets import Similarity, read_sets
 from gaugelake.storage.scratch import materialize
@@ -25,25 +26,28 @@ _LEAST_WEIGHT = 512
 _SHINGLES_AT_A_TIME = 2048
 
 
-def link_to_pivots(sets: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
+def link_to_pivots(
+    sets: DataFrame, documents: DataFrame, similarity: Similarity, tile_shingles: int
+) -> DataFrame:
     """Verified links ``(set_id, pivot, rank)`` from distinct sets to the pivots of their bands.
 
     A band's pivot is its set with the fewest rare shingles and then the most shingles, which is
     the original if the others are edits of it. Each set is compared with one pivot per band, so a
     group of near copies costs time in proportion to its size. A link that is not tried here is
-    found through the index.
+    found through the index. A pivot with more sets than fit into a tile is copied to each part.
     """
     rank = F.struct("n_rare", (-F.col("size")).alias("shortness"), F.col("set_id").alias("pivot"))
     banded = sets.select("set_id", rank.alias("own_rank"), F.explode("bands").alias("band"))
     best = banded.groupBy("band").agg(F.min("own_rank").alias("rank"), F.count("*").alias("sets"))
-    pivots = broadcast_if_few(materialize(best.where("sets > 1").drop("sets")))
-    tried = banded.join(pivots, "band").select("set_id", "rank.pivot", "rank")
+    pivots = materialize(best.where("sets > 1").drop("sets"))
+    tried = look_up(banded, pivots, "band").select("set_id", "rank.pivot", "rank")
     tried = materialize(tried.where(F.col("set_id") != F.col("pivot")).distinct())
 
     shingles = read_sets(documents, tried.select(F.explode(F.array("set_id", "pivot"))), similarity)
-    tried = broadcast_if_few(tried)
-    of_pivots = shingles.toDF("pivot", "of_pivot").join(tried, "pivot", "semi")
-    both = shingles.join(tried, "set_id").join(of_pivots, "pivot")
+    chosen = broadcast_if_few(pivots.select("rank.pivot"))
+    of_pivots = shingles.toDF("pivot", "of_pivot").join(chosen, "pivot", "semi")
+    popular = hot_keys(tried, "pivot", part_rows=tile_shingles // _LEAST_WEIGHT + 1)
+    both = salted_join(shingles.join(broadcast_if_few(tried), "set_id"), of_pivots, popular)
     sizes = F.array_intersect("shingles", "of_pivot"), F.col("shingles"), F.col("of_pivot")
     linked = similarity.links(*(F.size(array).cast("long") for array in sizes))
     return materialize(both.where(linked).select("set_id", "pivot", "rank"))
@@ -65,28 +69,25 @@ def compare_families(
     reports one link per probe, which is enough because a family is connected already.
     """
     involved = materialize(candidates.select(F.explode(F.array("one", "other"))).distinct())
-    members = members.join(broadcast_if_few(involved.toDF("family")), "family", "semi")
+    members = look_up(members, involved.toDF("family"), "family", how="semi")
     members = members.withColumn("weight", F.greatest("size", F.lit(_LEAST_WEIGHT)))
-    weights = broadcast_if_few(materialize(members.groupBy("family").agg(F.sum("weight"))))
+    weights = materialize(members.groupBy("family").agg(F.sum("weight")))
+    for side in ("one", "other"):
+        candidates = look_up(candidates, weights.toDF(side, f"{side}_weight"), side)
     first_hosts = F.col("one_weight") >= F.col("other_weight")
-    visits = (
-        candidates.join(weights.toDF("one", "one_weight"), "one")
-        .join(weights.toDF("other", "other_weight"), "other")
-        .select(
-            F.when(first_hosts, F.col("one")).otherwise(F.col("other")).alias("host"),
-            F.when(first_hosts, F.col("other")).otherwise(F.col("one")).alias("family"),
-            F.greatest("one_weight", "other_weight").alias("host_weight"),
-        )
+    visits = candidates.select(
+        F.when(first_hosts, F.col("one")).otherwise(F.col("other")).alias("host"),
+        F.when(first_hosts, F.col("other")).otherwise(F.col("one")).alias("family"),
+        F.greatest("one_weight", "other_weight").alias("host_weight"),
     )
     probes = materialize(visits.join(members, "family"))
     grids = probes.groupBy("host").agg(
         F.ceil(F.max("host_weight") / tile_shingles).alias("rows"),
         F.ceil(F.sum("weight") / tile_shingles).alias("columns"),
     )
-    grids = broadcast_if_few(materialize(grids))
     hosted = members.select(F.col("family").alias("host"), "set_id", F.lit(False).alias("probes"))
     visiting = probes.select("host", "set_id", F.lit(True))
-    seats = materialize(hosted.union(visiting).join(grids, "host"))
+    seats = materialize(look_up(hosted.union(visiting), materialize(grids), "host"))
 
     shingles = read_sets(documents, seats.select("set_id"), similarity)
     seated = shingles.join(broadcast_if_few(seats), "set_id")

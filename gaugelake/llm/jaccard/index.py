@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.frames import broadcast_if_few
 from gaugelake.llm.common.arrays import portions, ranges
+from gaugelake.llm.common.joins import look_up
 from gaugelake.llm.common.tasks import Columns, map_batches
 from gaugelake.llm.jaccard.sets import FIRST_COMMON_TOKEN, Similarity
 from gaugelake.storage.scratch import materialize
@@ -84,7 +85,7 @@ def _split_lists(entries: DataFrame, list_part: int) -> DataFrame:
         F.ceil((F.count(F.lit(1)) - 1) / list_part).alias("columns"),
     )
     grids = materialize(grids.where("rows > 0 AND columns > 0"))
-    placed = entries.join(broadcast_if_few(grids), "token")
+    placed = look_up(entries, grids, "token")
 
     def cells(rows: DataFrame, row: Column, column: Column, role: int) -> DataFrame:
         spread = rows.select(*entries.columns, row.alias("row"), column.alias("column"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.frames import broadcast_if_few
 from gaugelake.llm.common.components import connected_components
+from gaugelake.llm.common.joins import look_up
 from gaugelake.llm.jaccard.families import compare_families, link_to_pivots
 from gaugelake.llm.jaccard.index import candidate_families
 from gaugelake.llm.jaccard.sets import Similarity, order_shingles, profile_sets
@@ -50,8 +51,7 @@ def similarity_classes(
     unsettled = materialize(join.candidates().join(relatives.distinct(), ["one", "other"], "anti"))
     links = join.compare(unsettled, every_link=False).select("member", "probe")
     roots = connected_components(links.union(join.to_pivots.select("set_id", "pivot")))
-    roots = broadcast_if_few(roots.toDF("set_id", "root"))
-    return join.membership.join(roots, "set_id", "left").select(
+    return look_up(join.membership, roots.toDF("set_id", "root"), "set_id", how="left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("component_id"), "set_id"
     )
 
@@ -90,13 +90,17 @@ class _Join:
         shared = [F.first(name).alias(name) for name in ("size", "n_rare", "bands")]
         sets = materialize(filled.groupBy("digest").agg(*copies, *shared))
 
-        copied = broadcast_if_few(sets.where("copies > 1").select("digest", "set_id"))
-        named = profiles.join(copied, "digest", "left")
-        named = named.withColumn("set_id", F.coalesce("set_id", "doc_id"))
-        self.membership = named.selectExpr("doc_id", "size AS n_shingles", "set_id")
-        self.distinct = named.where("doc_id = set_id AND size > 0")
+        copied = sets.where("copies > 1").select("digest", "set_id")
 
-        self.to_pivots = link_to_pivots(sets, documents, similarity)
+        def named(rows: DataFrame) -> DataFrame:
+            rows = look_up(rows, copied, "digest", how="left")
+            return rows.withColumn("set_id", F.coalesce("set_id", "doc_id"))
+
+        membership = named(profiles.select("doc_id", "size", "digest"))
+        self.membership = membership.selectExpr("doc_id", "size AS n_shingles", "set_id")
+        self.distinct = named(filled).where("doc_id = set_id")
+
+        self.to_pivots = link_to_pivots(sets, documents, similarity, sizes.tile_shingles)
         families = self.to_pivots.groupBy("set_id").agg(F.min("rank")["pivot"].alias("family"))
         founders = self.to_pivots.select(F.col("pivot").alias("set_id"), "pivot").distinct()
         self.families = materialize(families.union(founders.join(families, "set_id", "anti")))

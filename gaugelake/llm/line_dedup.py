@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.frames import BROADCAST_ROWS, broadcast_if_few, let, with_computed
+from gaugelake.frames import BROADCAST_ROWS, let, with_computed
+from gaugelake.llm.common.joins import look_up
 from gaugelake.llm.common.tasks import unused_name
 from gaugelake.storage.scratch import materialize
 
@@ -57,13 +58,13 @@ def repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) -> DataFr
     """
     fingerprints = materialize(_fingerprints(documents, long_run))
     shared = fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    matched = fingerprints.join(broadcast_if_few(materialize(shared)), "fingerprint", "semi")
+    matched = look_up(fingerprints, materialize(shared), "fingerprint", how="semi")
     runs = materialize(_extend(matched, long_run))
 
     place = F.struct("doc_id", "first_line")
     copies = runs.groupBy("content").agg(F.min(place).alias("source"), F.max(place).alias("last"))
     sources = materialize(copies.where("source < last").drop("last"))
-    later = runs.join(broadcast_if_few(sources), "content").where(place > F.col("source"))
+    later = look_up(runs, sources, "content").where(place > F.col("source"))
     return later.selectExpr("doc_id", "first_line", "last_line", "source.doc_id AS source_id")
 
 

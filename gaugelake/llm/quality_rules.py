@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.frames import broadcast_if_few
 from gaugelake.llm.common.arrays import Ragged
 from gaugelake.llm.common.gaussian import (
     Gaussian,
@@ -23,6 +22,7 @@ from gaugelake.llm.common.gaussian import (
     moment_sums,
     read_moments,
 )
+from gaugelake.llm.common.joins import look_up
 from gaugelake.llm.common.tasks import Columns, annotate
 from gaugelake.llm.statistics import STATISTICS, log_word_length, root_share, with_statistics
 from gaugelake.storage.scratch import materialize
@@ -87,7 +87,7 @@ def apply_quality_rules(
     estimates = robust_estimates(counted.where("NOT base_failed"), rules)
     squared = F.when(~F.col("base_failed"), _squared_distance())
     within = squared <= chi_square_quantile(rules.confidence, _SIZE)
-    return counted.join(broadcast_if_few(estimates, _BROADCAST_ESTIMATES), "group", "left").select(
+    return look_up(counted, estimates, "group", how="left", limit=_BROADCAST_ESTIMATES).select(
         "doc_id",
         *STATISTICS,
         "base_failed",
@@ -178,8 +178,7 @@ def _with_estimates(vectors: DataFrame, estimates: DataFrame, n_estimates: int)
     if n_estimates == 1:
         only = estimates.first()
         return vectors.withColumns({name: F.lit(only[name]) for name in estimates.columns})
-    few = n_estimates <= _BROADCAST_ESTIMATES
-    return vectors.join(F.broadcast(estimates) if few else estimates, "group")
+    return look_up(vectors, estimates, "group", limit=_BROADCAST_ESTIMATES)
 
 
 def _estimates(groups: DataFrame, rules: QualityRules, prior: tuple | None) -> DataFrame:

@@ -13,7 +13,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.frames import broadcast_if_few, let
+from gaugelake.frames import let
+from gaugelake.llm.common.joins import look_up
 from gaugelake.storage.scratch import materialize
 
 ALLOW, BLOCK = VERDICTS = "allow", "block"
@@ -98,7 +99,7 @@ def filter_urls(
 
     trains = [F.count_if(F.col("trains") == side).alias(side) for side in VERDICTS]
     ratios = materialize(gram_log_ratios(materialize(grams.groupBy("gram").agg(*trains)), settings))
-    by_page = grams.join(broadcast_if_few(ratios), "gram").groupBy("row")
+    by_page = look_up(grams.select("row", "gram"), ratios, "gram").groupBy("row")
     means = by_page.agg(F.avg("log_ratio").alias("log_ratio"))
     scored = materialize(ruled.join(means, "row").drop("row", "trains"))
 
@@ -130,8 +131,7 @@ def gram_log_ratios(counts: DataFrame, settings: UrlModelSettings) -> DataFrame:
 
     figures = [f"{side}_{figure}" for side in VERDICTS for figure in ("seen", "total", "kinds")]
     by_gram = (
-        orders.join(broadcast_if_few(followers), ["context", "next"])
-        .join(broadcast_if_few(contexts), "context")
+        look_up(look_up(orders, followers, "context", "next"), contexts, "context")
         .groupBy("gram")
         .agg(F.sort_array(F.collect_list(F.struct("order", *figures))).alias("orders"))
     )
