@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 BROADCAST_ROWS = 500_000
 
+# A Bloom filter has at most so many 64-bit words, one per broadcast row.
+FILTER_WORDS = 1 << 21
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it vanish."""
@@ -40,6 +43,23 @@ def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+def with_maybe_among(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add the flag ``name``: true for each row whose key is in ``keys``, and by chance for others.
+
+    The keys travel as a Bloom filter of a bounded size, so ``rows`` are never shuffled. With ten
+    million keys, about 7% of the other rows are flagged too.
+    """
+    key, word, bits = F.xxhash64(*keys.columns), f"{name}_word", f"{name}_bits"
+    place = (F.shiftrightunsigned(key, 6) % FILTER_WORDS).alias(word)
+    bit = F.pmod(key, F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    # Equal numbers of different types have different hashes.
+    typed = {part: F.col(part).try_cast(rows.schema[part].dataType) for part in keys.columns}
+    words = keys.withColumns(typed).groupBy(place).agg(F.bit_or(mask).alias(bits))
+    marked = rows.select("*", place).join(F.broadcast(words), word, "left")
+    return marked.withColumn(name, F.bit_get(bits, bit).eqNullSafe(1)).drop(word, bits)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` evaluated once however often ``use`` mentions it."""
     return F.get(F.transform(F.array(value), use), 0)
