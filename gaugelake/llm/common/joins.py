@@ -7,7 +7,7 @@ themselves, so the size of a task depends neither on adaptive execution nor on i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.frames import BROADCAST_ROWS
+from gaugelake.frames import BROADCAST_ROWS, with_maybe_among
 from gaugelake.llm.common.tasks import unused_name
 from gaugelake.storage.scratch import materialize
 
@@ -31,6 +31,24 @@ def look_up(
     return salted_join(rows, table, hot_keys(rows, *key), how)
 
 
+def join_decisions(
+    documents: DataFrame, decisions: DataFrame, key: str, how: str, weight: float | None = None
+) -> DataFrame:
+    """``documents`` joined to stored ``decisions`` about some of them, moving as few as possible.
+
+    Few decisions are broadcast; ``weight`` is their size in narrow rows, by default their number.
+    Otherwise only the documents that pass a Bloom filter of the keys are shuffled. A left or anti
+    join reads the others in a second scan, and they stay in the task that reads them.
+    """
+    if (decisions.count() if weight is None else weight) <= BROADCAST_ROWS:
+        return documents.join(F.broadcast(decisions), key, how)
+    concerned = unused_name()
+    marked = with_maybe_among(documents, decisions.select(key), concerned)
+    joined = marked.where(F.col(concerned)).drop(concerned).join(decisions, key, how)
+    others = marked.where(~F.col(concerned)).drop(concerned)
+    return joined.union(others.join(decisions.limit(0), key, how))
+
+
 def hot_keys(rows: DataFrame, *key: str, part_rows: int | None = None) -> DataFrame:
     """A stored table of the keys with over ``part_rows`` rows, and the ``parts`` that each needs.
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.frames import union_all
 from gaugelake.llm.common.arrays import Ragged, ranges
+from gaugelake.llm.common.joins import join_decisions
 from gaugelake.llm.common.tasks import Columns, annotate, text_of, unused_name
 from gaugelake.llm.common.words import terms
 from gaugelake.storage.scratch import materialize
@@ -87,13 +88,14 @@ def find_leaks(
         searched = search_part(keyed.select(row, "text"), part)
         return materialize(searched.select(row, F.explode("leaks").alias("leak")))
 
-    found, leaks = search_part(keyed, 0), F.col("leaks")
+    marked, leaks = keyed, F.col("leaks")
     if parts > 1:
-        hits = union_all(map(hits_of, range(1, parts))).groupBy(row)
-        found = found.join(hits.agg(F.collect_set("leak").alias(further)), row, "left")
+        hits = union_all(map(hits_of, range(1, parts)))
+        by_row = materialize(hits.groupBy(row).agg(F.collect_set("leak").alias(further)))
+        marked = join_decisions(keyed, by_row, row, "left", weight=hits.count())
         leaks = F.concat(leaks, F.coalesce(further, F.array()))
-    found = found.withColumn("leaks", F.sort_array(F.array_distinct(leaks))).drop(row, further)
-    return found.withColumn("contaminated", F.size("leaks") > 0)
+    found = search_part(marked, 0).withColumn("leaks", F.sort_array(F.array_distinct(leaks)))
+    return found.drop(row, further).withColumn("contaminated", F.size("leaks") > 0)
 
 
 class HammingIndex:

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.frames import broadcast_if_few
 from gaugelake.llm.common.arrays import GOLDEN, Ragged, mix
 from gaugelake.llm.common.counting import count_keys, most_frequent
+from gaugelake.llm.common.joins import join_decisions
 from gaugelake.llm.common.tasks import Columns, annotate, text_of
 from gaugelake.llm.common.words import lower_case_words
 from gaugelake.storage.scratch import materialize
@@ -99,13 +99,13 @@ def profile_sets(documents: DataFrame, similarity: Similarity, order: pd.Index)
 
 def read_sets(documents: DataFrame, ids: DataFrame, similarity: Similarity) -> DataFrame:
     """A stored table ``(set_id, shingles)`` for just the documents in the one column of ``ids``."""
-    wanted = broadcast_if_few(materialize(ids.toDF("set_id").distinct()))
+    wanted = materialize(ids.toDF("set_id").distinct())
     texts = documents.select(F.col("doc_id").cast("long").alias("set_id"), "text")
 
     def shingle(portion: pa.Array) -> Columns:
         return {"shingles": similarity.shingles(portion).to_arrow()}
 
-    chosen = texts.join(wanted, "set_id", "semi")
+    chosen = join_decisions(texts, wanted, "set_id", "semi")
     sets = annotate(chosen, text_of(), shingle, "shingles array<long>")
     return materialize(sets.drop("text"))
 

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.frames import BROADCAST_ROWS, let, with_computed
-from gaugelake.llm.common.joins import look_up
+from gaugelake.frames import let, with_computed
+from gaugelake.llm.common.joins import join_decisions, look_up
 from gaugelake.llm.common.tasks import unused_name
 from gaugelake.storage.scratch import materialize
 
@@ -81,9 +81,8 @@ def delete_repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) ->
     doomed = unused_name()
     lines = repeated_runs(documents, long_run).select("doc_id", numbers)
     deletions = materialize(lines.groupBy("doc_id").agg(F.collect_set("line").alias(doomed)))
-    weight = F.sum(1 + F.size(doomed) / _NUMBERS_PER_ROW)
-    if (deletions.agg(weight).first()[0] or 0) <= BROADCAST_ROWS:
-        deletions = F.broadcast(deletions)
+    weight = deletions.agg(F.sum(1 + F.size(doomed) / _NUMBERS_PER_ROW)).first()[0] or 0
+    marked = join_decisions(documents, deletions, "doc_id", "left", weight)
 
     def rest(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), doomed)
@@ -94,7 +93,7 @@ def delete_repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) ->
         "text": F.coalesce(cleared, "text"),
         "n_deleted_lines": F.coalesce(F.array_size(doomed), F.lit(0)).cast("long"),
     }
-    return documents.join(deletions, "doc_id", "left").withColumns(changes).drop(doomed)
+    return marked.withColumns(changes).drop(doomed)
 
 
 def _hashed_lines(text: Column, long_run: LongRun) -> Column:

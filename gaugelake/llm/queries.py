@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugelake.frames import broadcast_if_few
 from gaugelake.llm import bpe
+from gaugelake.llm.common.joins import join_decisions
 from gaugelake.llm.datasets import held_out, read_table, standard_vocabulary
 from gaugelake.llm.decontamination import find_leaks
 from gaugelake.llm.jaccard import Similarity, similarity_classes
@@ -64,8 +64,7 @@ def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     labels = read_table(spark, data_dir, "labels").where(~held_out(*TOXICITY_FOLD))
     toxic = F.col("toxic") == 1
     prior = labels.agg((F.count_if(toxic) + 1) / (F.count("toxic") + 2)).first()[0]
-    toxic_ids = broadcast_if_few(labels.where(toxic).select("doc_id"))
-    confirmed = documents.join(toxic_ids, "doc_id", "semi")
+    confirmed = join_decisions(documents, labels.where(toxic).select("doc_id"), "doc_id", "semi")
     return fit_toxicity_model(confirmed, documents, prior)
 
 
