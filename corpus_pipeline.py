@@ -12,8 +12,8 @@ text passes every stage and ends with no tokens; no documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugelake.frames import broadcast_if_few
 from gaugelake.llm import bpe, cli
+from gaugelake.llm.common.joins import join_decisions
 from gaugelake.llm.datasets import read_table, standard_vocabulary
 from gaugelake.llm.decontamination import find_leaks
 from gaugelake.llm.jaccard import similarity_classes
@@ -47,7 +47,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of each group that shares 80% of its five-word shingles."""
     copies = similarity_classes(docs).where("doc_id != component_id").select("doc_id")
-    kept = _packed(docs).join(broadcast_if_few(materialize(copies)), "doc_id", "anti")
+    kept = join_decisions(_packed(docs), materialize(copies), "doc_id", "anti")
     return kept.select("document.*")
 
 
