@@ -126,15 +126,23 @@ class Ragged:
         values[ranges(offsets[:-1] + self.counts, other.counts)] = other.values
         return Ragged(values, offsets)
 
-    def distinct(self) -> Ragged:
-        """Each row as a set in ascending order."""
+    def ascending(self) -> Ragged:
         values = self.values.copy()
         for start, end in pairwise(self.offsets.tolist()):
             values[start:end].sort()
-        new = np.ones(len(values) + 1, bool)
-        new[1:-1] = values[1:] != values[:-1]
-        new[self.offsets] = True
-        return self.holding(values).where(new[:-1])
+        return self.holding(values)
+
+    def repeats(self) -> np.ndarray:
+        """Which values equal the one before them in their row."""
+        same = np.zeros(len(self.values) + 1, bool)
+        same[1:-1] = self.values[1:] == self.values[:-1]
+        same[self.offsets] = False
+        return same[:-1]
+
+    def distinct(self) -> Ragged:
+        """Each row as a set in ascending order."""
+        ordered = self.ascending()
+        return ordered.where(~ordered.repeats())
 
     def grams(self, length: int) -> Ragged:
         """For rows of hashes, a hash of every ``length`` consecutive values within a row."""

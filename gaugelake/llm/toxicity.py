@@ -7,7 +7,7 @@ harmless text is the loss on the corpus less that share of the loss on the confi
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,10 @@ from gaugelake.llm.common.tasks import Columns, annotate, text_of
 from gaugelake.llm.common.words import terms
 
 # Besides whole words, their beginnings of so many bytes are cues, which covers inflected forms.
-STEM_LENGTHS = (3, 4, 5)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
+
+# The bit of a cue's hash which says that several different words of the text have this stem.
+_SEVERAL = 1
 
 
 @dataclass(frozen=True)
@@ -110,22 +113,38 @@ class _Examples:
         return float(self.shares @ scores), np.append(by_cue, slopes.sum())
 
 
-def _cue_kinds(texts: pa.Array) -> list[Ragged]:
+def _spellings(texts: pa.Array) -> tuple[Ragged, Ragged]:
+    """Each text's words as numbers, and for each number the hashes of the word and its stems."""
     spans = terms(texts)
-    return [spans.hashes(), *(spans.cut_to(length).hashes() for length in STEM_LENGTHS)]
+    words = spans.hashes()
+    numbers, hashes = pd.factorize(words.values)
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
+    distinct = replace(spans, starts=spans.starts[first], ends=spans.ends[first])
+    stems = (~distinct.cut_to(length).hashes().values for length in STEM_LENGTHS)
+    keys = np.stack([hashes, *stems], axis=1) & ~_SEVERAL
+    longer = distinct.lengths[:, None] > np.array([0, *STEM_LENGTHS])
+    return words.holding(numbers), Ragged.of_counts(keys[longer], longer.sum(axis=1))
+
 
+def _cues(words: Ragged, keys: Ragged) -> Ragged:
+    """Each text's set of cues, from its ``_spellings``.
 
-def _merged(kinds: list[Ragged]) -> Ragged:
-    merged, *others = kinds
-    for other in others:
-        merged = merged.followed_by(other)
-    return merged.distinct()
+    One harmless word may begin like an insult, but several different ones seldom do. A stem that
+    different words share is therefore a further cue.
+    """
+    words = words.where(keys.counts[words.values] > 0).distinct()
+    of_words = keys.take(words.values)
+    found = Ragged(of_words.values, of_words.offsets[words.offsets]).ascending()
+    return found.holding(found.values | _SEVERAL * found.repeats()).distinct()
 
 
 def _present(texts: pa.Array, cues: pd.Index) -> Ragged:
     """For each text, the places in ``cues`` of those that it holds."""
-    places = (kind.holding(cues.get_indexer(kind.values)) for kind in _cue_kinds(texts))
-    return _merged([kind.where(kind.values >= 0) for kind in places])
+    words, keys = _spellings(texts)
+    known = (cues.get_indexer(keys.values) >= 0) | (cues.get_indexer(keys.values | _SEVERAL) >= 0)
+    found = _cues(words, keys.where(known))
+    places = cues.get_indexer(found.values)
+    return found.holding(places).where(places >= 0)
 
 
 def _telling_cues(
@@ -136,7 +155,7 @@ def _telling_cues(
     prior: float,
     training: ToxicityTraining,
 ) -> pd.Index:
-    in_confirmed = count_keys(confirmed, lambda texts: _merged(_cue_kinds(texts)).values)
+    in_confirmed = count_keys(confirmed, lambda texts: _cues(*_spellings(texts)).values)
     frequent = most_frequent(in_confirmed.where("count > 1"), training.max_candidates)
     candidates = pd.Index(frequent["key"].to_numpy())
     in_corpus = count_keys(unlabelled, lambda texts: _present(texts, candidates).values).toArrow()

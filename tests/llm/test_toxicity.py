@@ -33,6 +33,17 @@ def test_case_punctuation_and_padding_do_not_hide_an_insult(model):
     assert min(values(score_toxicity(documents(texts), model), "score")) > 0.7
 
 
+def test_several_forms_of_a_stem_tell_where_one_form_does_not():
+    def with_forms(seed: int, count: int) -> str:
+        return " ".join([prose(seed, 60), *(f"vrumblet{seed}x{n}" for n in range(count))])
+
+    corpus = documents([with_forms(n, 3 if n < 100 else 1) for n in range(600)])
+    model = fit_toxicity_model(corpus.where("doc_id < 50"), corpus, prior=1 / 6)
+    texts = ["vrumblets, vrumbleted", "vrumblets", "vrumblets vrumblets"]
+    scores = values(score_toxicity(documents(texts, partitions=1), model), "score")
+    assert [score > 0.7 for score in scores] == [True, False, False]
+
+
 def test_odd_texts_get_the_lowest_score_and_other_columns_stay(model):
     scored = score_toxicity(with_clashes(documents(ODD_TEXTS * 2), "score", "cues"), model)
     (lowest,) = set(values(scored, "score"))
