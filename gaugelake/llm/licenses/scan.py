@@ -1,8 +1,8 @@
 """A trained classifier names each paragraph's licence family, and a template confirms it.
 
-A paragraph ends at a line feed. The classifier learns from the templates, damaged and set into
-text of the corpus, and learns the unknown class from that text alone, from sentences that only
-sound like a notice, and from notices that name no known licence.
+A paragraph ends at a line feed, unless that merely wraps a sentence. The classifier learns from the
+templates, damaged and set into text of the corpus, and learns the unknown class from that text
+alone, from sentences that only sound like a notice, and from notices that name no known licence.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ _FINDINGS = """findings array<struct<start: long, end: long, family: string, pro
 _LONGEST_EXAMPLE = 2000
 _PARAGRAPHS_AT_A_TIME = 10_000
 
+# A wrapped line has between so many characters. A shorter one is a heading or a tag.
+_NARROWEST_WRAP, _WIDEST_WRAP = 50, 120
+
 
 class TemplateMatcher:
     """Compares paragraphs with templates by their pairs of neighbouring words."""
@@ -78,7 +81,7 @@ def train_license_scanner(
 ) -> LicenseScanner:
     """Learn the families of ``templates`` against the ordinary text of ``documents``.
 
-    That text is one paragraph each from about ``max_paragraphs`` documents, drawn by id, without
+    That text is one line each from about ``max_paragraphs`` documents, drawn by id, without
     those that hold half a template. A fifth of all examples is held out for calibration. Null and
     empty texts add nothing, and without any document the templates alone are learned.
     """
@@ -116,8 +119,7 @@ def scan_licenses(
     """
 
     def scan(texts: pa.Array) -> dict[str, list]:
-        split = pc.split_pattern(texts, "\n")
-        paragraphs, rows = split.flatten(), pc.list_parent_indices(split).to_numpy()
+        paragraphs, rows = _paragraphs(texts)
         lengths = pc.utf8_length(paragraphs).to_numpy().astype(np.int64)
         starts = np.cumsum(lengths + 1) - lengths - 1
         starts -= starts[np.searchsorted(rows, rows)]
@@ -133,6 +135,20 @@ def scan_licenses(
     return scanned.withColumn("license", F.coalesce(F.get("licenses", 0), F.lit("unknown")))
 
 
+def _paragraphs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All paragraphs in order, and the text that each belongs to."""
+    split = pc.split_pattern(texts, "\n")
+    lines, rows = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    widths = pc.utf8_length(lines).to_numpy()
+    closed = np.asarray(pc.match_substring_regex(lines, r"[.!?]\s*$"))
+    worded = np.asarray(pc.match_substring_regex(lines, r"[\pL\pN]"))
+    wrapped = (widths >= _NARROWEST_WRAP) & (widths <= _WIDEST_WRAP) & worded & ~closed
+    continues = np.roll(wrapped, 1) & worded & (np.diff(rows, prepend=-1) == 0)
+    starts = np.flatnonzero(~continues)
+    grouped = pa.ListArray.from_arrays(np.append(starts, len(lines)).astype(np.int32), lines)
+    return pc.binary_join(grouped, pa.scalar("\n", lines.type)), rows[starts]
+
+
 def _sample_paragraphs(documents: DataFrame, limit: int) -> pa.Array:
     chosen = documents.where(drawn(F.col("doc_id"), limit, documents.count()))
     split = chosen.select("doc_id", F.split(text_of(), "\n").alias("paragraphs"))

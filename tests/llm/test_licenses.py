@@ -42,6 +42,19 @@ def test_findings_point_at_their_paragraphs_anywhere_in_a_long_text(scanner):
     assert (row.license, row.licenses) == ("proprietary", ["proprietary", "MIT"])
 
 
+def test_a_wrapped_notice_is_one_paragraph_and_short_tags_are_not(scanner):
+    wrapped = (
+        " * This library is free software; you can redistribute it and/or\r\n"
+        " * modify it under the terms of the GNU Lesser General Public\r\n"
+        " * License as published by the Free Software Foundation."
+    )
+    tags = ["SPDX-License-Identifier: MIT", "SPDX-License-Identifier: Apache-2.0"]
+    texts = ["an unfinished line " * 4, "\n".join([wrapped, *tags])]
+    found = by_id(scan_licenses(documents(texts, partitions=1), scanner))
+    assert [texts[1][one.start : one.end] for one in found[1].findings] == [wrapped, *tags]
+    assert (found[0].licenses, found[1].licenses) == ([], ["LGPL", "MIT", "Apache"])
+
+
 def test_a_prediction_without_a_similar_template_is_reported_but_not_confirmed(scanner):
     corpus = documents(["Photos are licensed under CC BY-NC 2.0 by their owners"])
     row = scan_licenses(corpus, scanner, min_similarity=1).first()
