@@ -1,6 +1,6 @@
 """An exact Jaccard self-join over word shingles, by set-relation skipping (Wang et al., 2017)."""
 
-from gaugelake.llm.jaccard.join import similar_pairs, similarity_classes
+from gaugelake.llm.jaccard.join import counted_classes, similar_pairs, similarity_classes
 from gaugelake.llm.jaccard.sets import Similarity
 
-__all__ = ["Similarity", "similar_pairs", "similarity_classes"]
+__all__ = ["Similarity", "counted_classes", "similar_pairs", "similarity_classes"]

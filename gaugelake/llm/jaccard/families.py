@@ -5,13 +5,16 @@ If a member R' differs from the set R by the added shingles A and the removed sh
     |R' & S| = |R & S| + |A & S| - |D & S|
 
 for every set S. So only R is compared with S in full, and each member costs its differences.
+Members that are *close* to the family's pivot are known to link to each other without even that.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugelake.frames import broadcast_if_few
@@ -29,7 +32,7 @@ _SHINGLES_AT_A_TIME = 2048
 def link_to_pivots(
     sets: DataFrame, documents: DataFrame, similarity: Similarity, tile_shingles: int
 ) -> DataFrame:
-    """Verified links ``(set_id, pivot, rank)`` from distinct sets to the pivots of their bands.
+    """Verified links ``(set_id, pivot, rank, close)`` from distinct sets to their bands' pivots.
 
     A band's pivot is its set with the fewest rare shingles and then the most shingles, which is
     the original if the others are edits of it. Each set is compared with one pivot per band, so a
@@ -48,9 +51,11 @@ def link_to_pivots(
     of_pivots = shingles.toDF("pivot", "of_pivot").join(chosen, "pivot", "semi")
     popular = hot_keys(tried, "pivot", part_rows=tile_shingles // _LEAST_WEIGHT + 1)
     both = salted_join(shingles.join(broadcast_if_few(tried), "set_id"), of_pivots, popular)
-    sizes = F.array_intersect("shingles", "of_pivot"), F.col("shingles"), F.col("of_pivot")
-    linked = similarity.links(*(F.size(array).cast("long") for array in sizes))
-    return materialize(both.where(linked).select("set_id", "pivot", "rank"))
+    arrays = F.array_intersect("shingles", "of_pivot"), F.col("shingles"), F.col("of_pivot")
+    sizes = [F.size(array).cast("long") for array in arrays]
+    verdicts = similarity.links(*sizes).alias("linked"), similarity.is_close(*sizes).alias("close")
+    verified = materialize(both.select("set_id", "pivot", "rank", *verdicts))
+    return verified.where("linked").drop("linked")
 
 
 def compare_families(
@@ -63,15 +68,53 @@ def compare_families(
 ) -> DataFrame:
     """Links ``(member, probe, overlap, combined)`` between the sets of candidate families.
 
-    ``members`` has ``(set_id, size, family)`` for every set. The heavier family of a pair is the
-    host, and the sets of the other are its probes. Both sides of a host are cut into parts of about
-    ``tile_shingles``, and a task gets one part of each. Without ``every_link``, such a tile
-    reports one link per probe, which is enough because a family is connected already.
+    Without ``every_link``, a tile reports one link per probe, which is enough because a family is
+    connected already.
+    """
+
+    def compare(sets: pa.Table) -> pa.Table:
+        return _compare_tile(sets, similarity, every_link)
+
+    members = members.withColumn("close", F.lit(False))
+    tiles = _tiles(candidates, members, documents, similarity, tile_shingles)
+    return tiles.applyInArrow(compare, "member long, probe long, overlap long, combined long")
+
+
+def tally_families(
+    candidates: DataFrame,
+    members: DataFrame,
+    documents: DataFrame,
+    similarity: Similarity,
+    tile_shingles: int,
+) -> DataFrame:
+    """Partial sums ``(set_id, n_links, partner)`` of the copies that each set links to.
+
+    A tile adds up its links, so no pair leaves it but one ``partner`` per probe. Links between two
+    close members of a family are left out.
+    """
+
+    def tally(sets: pa.Table) -> pa.Table:
+        return _tally_tile(sets, similarity)
+
+    tiles = _tiles(candidates, members, documents, similarity, tile_shingles)
+    return tiles.applyInArrow(tally, "set_id long, n_links long, partner long")
+
+
+def _seats(candidates: DataFrame, members: DataFrame, tile_shingles: int) -> DataFrame:
+    """A stored table of each host's members and probes, with the size of the host's grid.
+
+    The heavier family of a pair is the host, and the sets of the other are its probes. A family
+    that is paired with itself is probed by its members that are not close. A visit is made by each
+    part of a family, so neither a large family nor one with many hosts is a hot key.
     """
     involved = materialize(candidates.select(F.explode(F.array("one", "other"))).distinct())
     members = look_up(members, involved.toDF("family"), "family", how="semi")
     members = members.withColumn("weight", F.greatest("size", F.lit(_LEAST_WEIGHT)))
-    weights = materialize(members.groupBy("family").agg(F.sum("weight")))
+    weights = materialize(members.groupBy("family").agg(F.sum("weight").alias("total")))
+    parts = weights.select("family", F.ceil(F.col("total") / tile_shingles).alias("parts"))
+    members = look_up(members, parts, "family").withColumn("part", one_part("set_id", "parts"))
+    members = materialize(members.drop("size", "parts"))
+
     for side in ("one", "other"):
         candidates = look_up(candidates, weights.toDF(side, f"{side}_weight"), side)
     first_hosts = F.col("one_weight") >= F.col("other_weight")
@@ -79,16 +122,33 @@ def compare_families(
         F.when(first_hosts, F.col("one")).otherwise(F.col("other")).alias("host"),
         F.when(first_hosts, F.col("other")).otherwise(F.col("one")).alias("family"),
         F.greatest("one_weight", "other_weight").alias("host_weight"),
-    )
-    probes = materialize(visits.join(members, "family"))
+        F.ceil(F.least("one_weight", "other_weight") / tile_shingles).alias("parts"),
+    ).withColumn("part", every_part("parts"))
+    probes = look_up(visits, members, "family", "part")
+    probes = materialize(probes.where("host != family OR NOT close"))
     grids = probes.groupBy("host").agg(
         F.ceil(F.max("host_weight") / tile_shingles).alias("rows"),
         F.ceil(F.sum("weight") / tile_shingles).alias("columns"),
     )
-    hosted = members.select(F.col("family").alias("host"), "set_id", F.lit(False).alias("probes"))
-    visiting = probes.select("host", "set_id", F.lit(True))
-    seats = materialize(look_up(hosted.union(visiting), materialize(grids), "host"))
+    facts = "set_id", "family", "copies", "close"
+    hosted = members.select(F.col("family").alias("host"), F.lit(False).alias("probes"), *facts)
+    visiting = probes.select("host", F.lit(True), *facts)
+    return materialize(look_up(hosted.union(visiting), materialize(grids), "host"))
+
+
+def _tiles(
+    candidates: DataFrame,
+    members: DataFrame,
+    documents: DataFrame,
+    similarity: Similarity,
+    tile_shingles: int,
+) -> GroupedData:
+    """The sets of candidate families, grouped so that each probe meets each of its host's once.
 
+    ``members`` has ``(set_id, size, copies, family, close)`` for every set. Both sides of a host
+    are cut into parts of about ``tile_shingles``, and a tile is one part of each.
+    """
+    seats = _seats(candidates, members, tile_shingles)
     shingles = read_sets(documents, seats.select("set_id"), similarity)
     seated = shingles.join(broadcast_if_few(seats), "set_id")
     is_probe = F.col("probes")
@@ -102,19 +162,40 @@ def compare_families(
     row, column = F.when(is_probe, other).otherwise(own), F.when(is_probe, own).otherwise(other)
     tile = row * F.col("columns") + column
     tiles = sides.select("*", every_part("other_parts").alias("other_part")).select(
-        "host", tile.alias("tile"), "probes", "set_id", "shingles"
+        "host", tile.alias("tile"), "probes", "set_id", "family", "copies", "close", "shingles"
     )
+    return tiles.groupBy("host", "tile")
 
-    def compare(sets: pa.Table) -> pa.Table:
-        return _compare_tile(sets, similarity, every_link)
 
-    schema = "member long, probe long, overlap long, combined long"
-    return tiles.groupBy("host", "tile").applyInArrow(compare, schema)
+def _sides(tile: pa.Table) -> Iterator[pa.Table]:
+    """The members and the probes by ``set_id``, each once even if its document's row repeats."""
+    for side in (tile.filter(pc.invert(tile["probes"])), tile.filter(tile["probes"])):
+        yield side.take(np.unique(side["set_id"].to_numpy(), return_index=True)[1])
+
+
+def _tally_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    members, probes = _sides(tile)
+    member_ids, probe_ids = members["set_id"].to_numpy(), probes["set_id"].to_numpy()
+    member_sets, probe_sets = (Ragged.from_arrow(side["shingles"]) for side in (members, probes))
+    overlaps = derived_overlaps(member_sets, probe_sets)
+    linked = similarity.links(overlaps, member_sets.counts[:, None], probe_sets.counts)
+    linked &= member_ids[:, None] != probe_ids
+
+    # A member that is not close probes its own family, and counts those links as a probe.
+    foreign = probes["family"].to_numpy() != probes["host"].to_numpy()
+    of_members = linked & (members["close"].to_numpy()[:, None] | foreign)
+    n_links = of_members @ probes["copies"].to_numpy(), members["copies"].to_numpy() @ linked
+    partners = member_ids[linked.argmax(axis=0)] if len(members) else probe_ids
+    tallies = {
+        "set_id": np.concatenate((member_ids, probe_ids)),
+        "n_links": np.concatenate(n_links),
+        "partner": pa.concat_arrays([pa.nulls(len(members), pa.int64()), pa.array(partners)]),
+    }
+    return pa.table(tallies).filter(pa.array(tallies["n_links"] > 0))
 
 
 def _compare_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:
-    members, probes = tile.filter(pc.invert(tile["probes"])), tile.filter(tile["probes"])
-    members = members.sort_by("set_id")
+    members, probes = _sides(tile)
     member_sets, probe_sets = (Ragged.from_arrow(side["shingles"]) for side in (members, probes))
     overlaps = derived_overlaps(member_sets, probe_sets)
     linked = similarity.links(overlaps, member_sets.counts[:, None], probe_sets.counts)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gaugelake.frames import broadcast_if_few
 from gaugelake.llm.common.components import connected_components
 from gaugelake.llm.common.joins import look_up
-from gaugelake.llm.jaccard.families import compare_families, link_to_pivots
+from gaugelake.llm.jaccard.families import compare_families, link_to_pivots, tally_families
 from gaugelake.llm.jaccard.index import candidate_families
 from gaugelake.llm.jaccard.sets import Similarity, order_shingles, profile_sets
 from gaugelake.storage.scratch import materialize
@@ -49,11 +49,31 @@ def similarity_classes(
         F.least("family", "pivot").alias("one"), F.greatest("family", "pivot").alias("other")
     )
     unsettled = materialize(join.candidates().join(relatives.distinct(), ["one", "other"], "anti"))
-    links = join.compare(unsettled, every_link=False).select("member", "probe")
-    roots = connected_components(links.union(join.to_pivots.select("set_id", "pivot")))
-    return look_up(join.membership, roots.toDF("set_id", "root"), "set_id", how="left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("component_id"), "set_id"
-    )
+    return join.classes(join.compare(unsettled, every_link=False).select("member", "probe"))
+
+
+def counted_classes(
+    documents: DataFrame, similarity: Similarity = Similarity(), sizes: WorkSizes = WorkSizes()
+) -> DataFrame:
+    """``similarity_classes`` with ``n_links``, the exact number of other rows that a row links to.
+
+    Links are added up and never listed. Exact copies, and near copies that are close to their
+    pivot, are counted by one sum per family; only its other members are compared with it. A
+    repeated row links to its repeats. A row without words or without a class has no links.
+    """
+    join = _Join(documents, similarity, sizes)
+    within = join.families.where("NOT close").select("family", F.col("family").alias("same"))
+    tallies = materialize(join.tally(materialize(join.candidates().union(within.distinct()))))
+
+    cliques = join.members.where("close").groupBy("family").agg(F.sum("copies").alias("clique"))
+    members = look_up(join.members, materialize(cliques.where("clique > 1")), "family", how="left")
+    certain = F.coalesce(F.when(F.col("close"), F.col("clique")), "copies") - 1
+    shares = tallies.select("set_id", "n_links").union(members.select("set_id", certain))
+    counts = shares.where("n_links > 0").groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+
+    classes = join.classes(tallies.where("partner IS NOT NULL").select("partner", "set_id"))
+    counted = look_up(classes, materialize(counts), "set_id", how="left")
+    return counted.select(*classes.columns, F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def similar_pairs(
@@ -77,7 +97,7 @@ def similar_pairs(
 
 
 class _Join:
-    """The stored tables that both results are made from."""
+    """The stored tables that all results are made from."""
 
     def __init__(self, documents: DataFrame, similarity: Similarity, sizes: WorkSizes):
         self.documents, self.similarity, self.sizes = documents, similarity, sizes
@@ -101,11 +121,17 @@ class _Join:
         self.distinct = named(filled).where("doc_id = set_id")
 
         self.to_pivots = link_to_pivots(sets, documents, similarity, sizes.tile_shingles)
-        families = self.to_pivots.groupBy("set_id").agg(F.min("rank")["pivot"].alias("family"))
-        founders = self.to_pivots.select(F.col("pivot").alias("set_id"), "pivot").distinct()
+        families = self.to_pivots.groupBy("set_id").agg(
+            F.min("rank")["pivot"].alias("family"), F.min_by("close", "rank").alias("close")
+        )
+        founders = self.to_pivots.selectExpr("pivot AS set_id", "pivot", "true").distinct()
         self.families = materialize(families.union(founders.join(families, "set_id", "anti")))
         self.members = sets.join(broadcast_if_few(self.families), "set_id", "left").select(
-            "set_id", "size", F.coalesce("family", "set_id").alias("family")
+            "set_id",
+            "size",
+            "copies",
+            F.coalesce("family", "set_id").alias("family"),
+            F.coalesce("close", F.lit(True)).alias("close"),
         )
 
     def candidates(self) -> DataFrame:
@@ -117,3 +143,15 @@ class _Join:
         return compare_families(
             candidates, self.members, self.documents, self.similarity, tile_shingles, every_link
         )
+
+    def tally(self, candidates: DataFrame) -> DataFrame:
+        return tally_families(
+            candidates, self.members, self.documents, self.similarity, self.sizes.tile_shingles
+        )
+
+    def classes(self, links: DataFrame) -> DataFrame:
+        """Each document's component under ``links`` between sets and those to the pivots."""
+        roots = connected_components(links.union(self.to_pivots.select("set_id", "pivot")))
+        return look_up(self.membership, roots.toDF("set_id", "root"), "set_id", how="left").select(
+            "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("component_id"), "set_id"
+        )

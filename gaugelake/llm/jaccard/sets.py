@@ -42,6 +42,14 @@ class Similarity:
         """The test in whole numbers, for columns and numpy arrays alike."""
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
+    def is_close(self, overlap: Any, size: Any, pivot_size: Any) -> Any:
+        """Whether a set is so near a pivot that it links to every other set which is.
+
+        Sets with the overlaps a and b share at least ``a + b - pivot_size`` shingles. With that
+        overlap, ``links`` is the sum of this test for the one set and for the other.
+        """
+        return (100 + self.percent) * (2 * overlap - pivot_size) >= 2 * self.percent * size
+
     def shingles(self, texts: pa.Array) -> Ragged:
         """Each text's shingle hashes as a set. A text with too few words is one shingle."""
         words = lower_case_words(texts).hashes()

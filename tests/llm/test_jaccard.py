@@ -1,6 +1,7 @@
 """The Jaccard join against the comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,13 @@ import pyarrow as pa
 import pytest
 
 from gaugelake.llm.common.arrays import Ragged
-from gaugelake.llm.jaccard import Similarity, join, similar_pairs, similarity_classes
+from gaugelake.llm.jaccard import (
+    Similarity,
+    counted_classes,
+    join,
+    similar_pairs,
+    similarity_classes,
+)
 from gaugelake.llm.jaccard.families import derived_overlaps
 from gaugelake.llm.jaccard.index import probe_lists
 from gaugelake.llm.jaccard.join import WorkSizes
@@ -62,6 +69,50 @@ def test_no_link_between_different_sets_is_lost():
     ]
 
 
+@pytest.mark.parametrize(
+    ("similarity", "sizes"), [(Similarity(4, 85), TINY_PARTS), (Similarity(2, 60), WorkSizes())]
+)
+def test_link_counts_equal_those_of_all_pairs_with_repeated_rows(similarity, sizes):
+    texts = tangle(similarity.percent)
+    repeated = {doc_id: text for doc_id, text in texts.items() if doc_id % 5 == 0}
+    ids = sorted([*texts, *repeated])
+    sets = {row: plain.shingles(texts[doc_id], similarity.words) for row, doc_id in enumerate(ids)}
+    links = plain.jaccard_links(sets, similarity.percent)
+    roots, degrees = plain.components(sets, links), Counter(row for link in links for row in link)
+    corpus = with_clashes(documents(texts).union(documents(repeated)), "n_links", "copies", "close")
+    found = counted_classes(corpus, similarity, sizes)
+    assert rows_of(found, "doc_id", "component_id", "n_links") == [
+        (doc_id, ids[roots[row]], degrees[row]) for row, doc_id in enumerate(ids)
+    ]
+
+
+@pytest.mark.parametrize("percent", [30, 50, 85, 100])
+def test_sets_close_to_a_pivot_link_to_each_other(percent):
+    similarity, pivot, draw = Similarity(1, percent), set(range(40)), random.Random(percent)
+    edits = [pivot ^ set(draw.sample(range(80), draw.randrange(25))) for _ in range(400)]
+    close = [one for one in edits if similarity.is_close(len(one & pivot), len(one), len(pivot))]
+    assert 1 < len(close) < len(edits)
+    assert all(100 * len(a & b) >= percent * len(a | b) for a, b in combinations(close, 2))
+
+
+def test_the_links_of_close_copies_are_counted_without_comparing_them(monkeypatch):
+    compared, tally = [], join.tally_families
+
+    def counting(candidates, *arguments):
+        compared.append(candidates.count())
+        return tally(candidates, *arguments)
+
+    monkeypatch.setattr(join, "tally_families", counting)
+    original = prose(0, 400)
+    texts = [*(edited(original, [n % 400], n) for n in range(1500)), *[original] * 500]
+    assert set(values(counted_classes(documents(texts)), "n_links")) == {1999}
+    assert compared == [0]
+
+
+def test_no_rows_have_no_link_counts():
+    assert counted_classes(documents([])).isEmpty()
+
+
 def test_the_threshold_itself_links_and_long_texts_are_compared_whole():
     words = [f"w{number}" for number in range(40)]
     half = LONG_TEXT[: len(LONG_TEXT) // 2]
