@@ -7,7 +7,7 @@ from gaugelake.llm import bpe
 from gaugelake.llm.common.joins import join_decisions
 from gaugelake.llm.datasets import held_out, read_table, standard_vocabulary
 from gaugelake.llm.decontamination import find_leaks
-from gaugelake.llm.jaccard import Similarity, similarity_classes
+from gaugelake.llm.jaccard import Similarity, counted_classes
 from gaugelake.llm.language_model import score_texts, train_language_model
 from gaugelake.llm.licenses import scan_licenses, train_license_scanner
 from gaugelake.llm.line_dedup import delete_repeated_runs
@@ -76,9 +76,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, linked by a Jaccard similarity of 85% over four-word shingles."""
+    """Each document's group and number of links, at 85% Jaccard similarity of 4-word shingles."""
     documents = read_table(spark, data_dir, "documents")
-    return similarity_classes(documents, Similarity(words=4, percent=85))
+    return counted_classes(documents, Similarity(words=4, percent=85))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import struct
 import subprocess
 import sys
 import zlib
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -75,12 +76,14 @@ def test_token_digests_are_those_of_the_tokenizers_library(spark, data_dir, text
     assert rows_of(queries.bpe_round_trip(spark, data_dir)) == expected
 
 
-def test_components_are_those_of_all_pairs(spark, data_dir, texts):
+def test_components_and_link_counts_are_those_of_all_pairs(spark, data_dir, texts):
     sets = {doc_id: set(map(hash, plain.shingles(text, 4))) for doc_id, text in texts.items()}
-    roots = plain.components(sets, plain.jaccard_links(sets, 85))
+    links = plain.jaccard_links(sets, 85)
+    roots, degrees = plain.components(sets, links), Counter(end for link in links for end in link)
     result = queries.jaccard_components(spark, data_dir)
     assert starts_with(result, "doc_id bigint, n_shingles bigint, component_id bigint")
-    assert rows_of(result.drop("set_id")) == [(n, len(sets[n]), roots[n]) for n in texts]
+    expected = [(n, len(sets[n]), roots[n], degrees[n]) for n in texts]
+    assert rows_of(result.drop("set_id")) == expected
 
 
 def test_every_page_gets_a_verdict_and_the_model_agrees_with_most_rules(spark, data_dir):
