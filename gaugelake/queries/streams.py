@@ -115,7 +115,7 @@ def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of which stations report, send only missing readings, or are silent."""
     lake = working_lake(spark)
     drain(monitors.track_status(stream_dataset(spark, data_dir, "lake_good"), lake))
-    return monitors.board_table(lake).read()
+    return monitors.station_board(lake)
 
 
 STREAM_STATION_STATUS_SQL = f"""

@@ -4,20 +4,19 @@ Spark holds one row of state per station or per hour and emits the rows that a b
 They carry totals and not increments, so storing a batch twice does no harm. There is no
 watermark: however late a row is, it corrects its station or hour.
 
-Changed counts are appended, so a batch costs its own rows and not those of the table. A count only
-grows, so the row with the greatest one is current; the others go when writes are merged.
+Changed rows are appended, so a batch costs its own rows and not those of the table. Counts and
+times only grow, so the row with the greatest is current; the others go when writes are merged.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from gaugelake.frames import cached
 from gaugelake.functions.measures import is_missing, missing_pct, observation_counts
 from gaugelake.functions.time import HOUR_MICROS
-from gaugelake.operators.merge import replace_or_insert
 from gaugelake.operators.validation import classify
 from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.schemas import DOUBLE, INT, LONG, TEXT, TIME, columns
@@ -36,6 +35,9 @@ ALERT_MIN_ROWS = 10
 ALERT_MISSING_PCT = 10
 SILENT_AFTER_HOURS = 72
 
+# The board's note of the time, in epoch microseconds, before which its stations count as silent.
+_SILENT_BEFORE = "silent before"
+
 
 def live_metrics_table(lake: Lake) -> Table:
     """The table that `track_stations` keeps, created on first use."""
@@ -62,6 +64,11 @@ def hourly_missing(lake: Lake) -> DataFrame:
     return _current(hourly_table(lake).read(), _HOUR)
 
 
+def station_board(lake: Lake) -> DataFrame:
+    """The current row of each station in `board_table`."""
+    return _current_entries(board_table(lake).read())
+
+
 def track_stations(good: DataFrame, lake: Lake, progress: Progress = log_progress) -> LakeStream:
     """Keep each station's share of missing readings current in `live_metrics`."""
     totals = (
@@ -87,7 +94,7 @@ def track_hours(raw: DataFrame, lake: Lake, progress: Progress = log_progress) -
 
 
 def track_status(good: DataFrame, lake: Lake, progress: Progress = log_progress) -> LakeStream:
-    """Keep `board_table` showing which stations are ok, in an outage or silent.
+    """Keep `station_board` showing which stations are ok, in an outage or silent.
 
     Rows dated after their own load are ignored, or one wrong clock would silence all stations.
     """
@@ -106,31 +113,54 @@ def track_status(good: DataFrame, lake: Lake, progress: Progress = log_progress)
     board = board_table(lake)
 
     def store(batch: Batch) -> None:
-        stored = board.read().select(batch.rows.columns)
-        _write_board(board, replace_or_insert(stored, batch.rows, _STATION))
-        tidy(board)
+        # The batch claims the sort order of its aggregation, with which Spark cannot cache it.
+        with cached(batch.rows.repartition(*_STATION)) as changed:
+            _update_board(board, changed)
+        tidy(board, _current_entries)
         progress(BATCH_STORED, batch.number)
 
     return into_lake(stations, lake, board.name, store, mode="update")
 
 
-def _write_board(table: Table, stations: DataFrame) -> None:
-    """Judge all stations anew, since a station falls silent by the others moving on."""
+def _update_board(board: Table, changed: DataFrame) -> None:
+    """Append the ``changed`` stations, and those that fall silent because these have moved on.
+
+    The latter were last seen between the old and the new limit of silence. That range is pushed
+    into the scan, and a batch that leaves the limit where it was reads nothing.
+    """
     last_seen, last_measured = F.col("last_seen"), F.col("last_measured")
-    with cached(stations):
-        latest = stations.agg(F.max(F.unix_micros(last_seen))).first()[0]
-        silence = F.lit(latest) - F.unix_micros(last_seen)
-        status = (
-            F.when(silence > SILENT_AFTER_HOURS * HOUR_MICROS, "silent")
-            .when(last_measured.isNull() | (last_measured < last_seen), "outage")
-            .otherwise("ok")
-        )
-        table.overwrite(stations.withColumn("status", status))
+    newest = changed.agg(F.max(F.unix_micros(last_seen))).first()[0]
+    if newest is None:
+        return
+    own_limit = newest - SILENT_AFTER_HOURS * HOUR_MICROS
+    old_limit = board.head.notes.get(_SILENT_BEFORE, own_limit)
+    new_limit = max(old_limit, own_limit)
+
+    def seen_before(micros: int) -> Column:
+        return last_seen < F.timestamp_micros(F.lit(micros))
+
+    if new_limit > old_limit:
+        overtaken = board.read().where(seen_before(new_limit) & ~seen_before(old_limit))
+        changed = changed.unionByName(overtaken.drop("status"))
+    status = (
+        F.when(seen_before(new_limit), "silent")
+        .when(last_measured.isNull() | (last_measured < last_seen), "outage")
+        .otherwise("ok")
+    )
+    board.append(changed.withColumn("status", status), {_SILENT_BEFORE: new_limit})
+
+
+def _current_entries(board: DataFrame) -> DataFrame:
+    """Of two entries with the same readings, the silent one is the later."""
+    silent = F.col("status") == "silent"
+    return _current(board, _STATION, F.struct("last_seen", "last_measured", "last_value", silent))
 
 
-def _current(counts: DataFrame, key: list[str]) -> DataFrame:
-    figures = F.struct(*(name for name in counts.columns if name not in key))
-    latest = counts.groupBy(key).agg(F.max_by(figures, "total_observations").alias("latest"))
+def _current(
+    rows: DataFrame, key: list[str], order: Column | str = "total_observations"
+) -> DataFrame:
+    figures = F.struct(*(name for name in rows.columns if name not in key))
+    latest = rows.groupBy(key).agg(F.max_by(figures, order).alias("latest"))
     return latest.select(*key, "latest.*")
 
 

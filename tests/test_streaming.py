@@ -132,8 +132,25 @@ def test_a_station_falls_silent_when_the_others_move_on(lake, feed):
     wrong_clock = (31, 4, "quiet")
     later = rows((5, 99999, "failing"), (1, 99999, "late"), wrong_clock)
     feed(monitors.track_status, later, BATCH_STORED)
-    assert rows_of(monitors.board_table(lake).read(), "station", "last_value", "status") == [
+    assert rows_of(monitors.station_board(lake), "station", "last_value", "status") == [
         ("failing", 3, "outage"),
         ("late", 2, "ok"),
         ("quiet", 1, "silent"),
     ]
+
+
+def test_the_board_stores_only_stations_that_change_or_fall_silent(lake, feed):
+    loaded, others = epoch_ms(instant(at(20))), [f"other {number}" for number in range(50)]
+
+    def entries_after(day, *stations):
+        rows = readings(*[reading(at(day), 1, station, loaded=loaded) for station in stations])
+        feed(monitors.track_status, rows)
+        return monitors.board_table(lake).read().count()
+
+    def reporting():
+        return rows_of(monitors.station_board(lake).where("status != 'silent'"), "station")
+
+    assert entries_after(1, "busy", *others) == 51
+    assert (entries_after(4, "busy"), len(reporting())) == (52, 51)
+    assert (entries_after(5, "busy"), reporting()) == (52 + 1 + 51, [("busy",)])
+    assert (entries_after(2, "other 7"), reporting()) == (105, [("busy",), ("other 7",)])
