@@ -16,6 +16,7 @@ from gaugelake.operators.validation import bad_rows, normalise, reclassify, stam
 from gaugelake.plans.ingest import GOOD_STORED, REJECTS_STORED
 from gaugelake.plans.progress import Progress, log_progress
 from gaugelake.schemas import LONG, columns
+from gaugelake.sizing import small_tasks, tasks_for
 from gaugelake.storage.lake import Lake
 from gaugelake.storage.scratch import materialize
 from gaugelake.storage.table import Table
@@ -33,10 +34,16 @@ def upsert_readings(good: Table, deliveries: DataFrame) -> None:
 
     Only the days that ``deliveries`` touch are read and rewritten, and no reading is ever lost.
     Columns that were added to the table keep the values of the winning row.
+
+    Rows are shuffled once, into ranges of time. That brings a reading's candidates together and
+    leaves each task with few days, so the task that picks the winners also writes them.
     """
     good.add_columns(columns(candidates=LONG))
-    stored = good.read_days_of(deliveries)
-    good.overwrite_days(latest_readings(stored.unionByName(deliveries, allowMissingColumns=True)))
+    candidates = good.read_days_of(deliveries).unionByName(deliveries, allowMissingColumns=True)
+    tasks = tasks_for(good.spark, candidates.count())
+    in_ranges = candidates.repartitionByRange(tasks, "eventtime", "station", "datatype")
+    with small_tasks(good.spark, tasks):
+        good.overwrite_days(latest_readings(in_ranges), arranged=True)
 
 
 def recover_rejects(lake: Lake, ingestion_ts: int, progress: Progress = log_progress) -> DataFrame:
