@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from gaugelake.domain import PLAUSIBLE_RANGE
 from gaugelake.functions.measures import is_missing
 from gaugelake.functions.time import event_day
-from gaugelake.operators.series import sliced, unbroken_runs
+from gaugelake.operators.series import sliced, spread_slices, unbroken_runs
 from gaugelake.schemas import READING_KEY
+from gaugelake.sizing import small_tasks, tasks_for
 from gaugelake.storage.scratch import materialize
 
 SERIES = ["station", "datatype"]
@@ -109,14 +110,15 @@ def _spikes(instants: DataFrame, limits: Sensitivity) -> DataFrame:
     return _flagged(instants.join(spiking, SERIES), "spike", score)
 
 
-def _stuck(instants: DataFrame, limits: Sensitivity) -> DataFrame:
+def _stuck(instants: DataFrame, limits: Sensitivity, tasks: int) -> DataFrame:
     """Readings in a run of one value that is too long for how readily such values repeat.
 
     Drizzle repeats all the time and a downpour hardly ever, so the chance is learned per order
     of magnitude, from all runs but the one being judged. Zero may last: that is dry weather.
     """
+    slices = spread_slices(sliced(instants), SERIES, tasks)
     runs = (
-        unbroken_runs(sliced(instants), SERIES, state="value")
+        unbroken_runs(slices, SERIES, state="value", tasks=tasks)
         .where(F.col("value") > 0)
         .withColumn("octave", F.floor(F.log2("value")))
     )
@@ -207,13 +209,17 @@ def suspect_readings(good: DataFrame, limits: Sensitivity | None = None) -> Data
     """One row per reading and ``fault`` ('spike', 'stuck' or 'drift'), with its ``score``.
 
     Each detector first narrows down the few series or days in question and stores them, so that
-    Spark can usually find their readings without shuffling all the others.
+    Spark can usually find their readings without shuffling all the others. More readings make
+    more tasks and not larger ones.
     """
     limits = limits or Sensitivity()
     level = _in_steps(F.log1p("value"))
-    instants = materialize(measured_instants(good)).select("*", event_day(), level.alias("level"))
-    return (
-        _spikes(instants, limits)
-        .unionByName(_stuck(instants, limits))
-        .unionByName(_drifts(instants, limits))
-    )
+    tasks = tasks_for(good.sparkSession, good.count())
+    with small_tasks(good.sparkSession, tasks):
+        measured = materialize(measured_instants(good))
+        instants = measured.select("*", event_day(), level.alias("level"))
+        return materialize(
+            _spikes(instants, limits)
+            .unionByName(_stuck(instants, limits, tasks))
+            .unionByName(_drifts(instants, limits))
+        )

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from gaugelake.domain import PLAUSIBLE_RANGE
 from gaugelake.functions.time import HOUR_MICROS, event_day
-from gaugelake.operators.series import in_own_slice, sliced, sum_between, unbroken_runs
+from gaugelake.operators.series import (
+    in_own_slice,
+    sliced,
+    spread_slices,
+    sum_between,
+    unbroken_runs,
+)
+from gaugelake.sizing import tasks_for
 
 RAIN = "RAIN"
 
@@ -41,12 +48,15 @@ def rain_spells(good: DataFrame, dry_hours: int = 6) -> DataFrame:
     series = ["station"]
     wet = rain_instants(good.where(F.col("value").between(1, PLAUSIBLE_RANGE[1])))
     amount = F.col("amount")
+    tasks = tasks_for(good.sparkSession, good.count())
     with_hours = (
-        sliced(wet, look_back=HOUR_MICROS)
+        spread_slices(sliced(wet, look_back=HOUR_MICROS), series, tasks)
         .withColumn("peak_hour_amount", sum_between(amount, series, -HOUR_MICROS, 0))
         .where(in_own_slice())
         .withColumnRenamed("amount", "total_amount")
     )
     measures = {"total_amount": F.sum, "peak_hour_amount": F.max}
-    events = unbroken_runs(with_hours, series, max_gap=dry_hours * HOUR_MICROS, measures=measures)
+    events = unbroken_runs(
+        with_hours, series, max_gap=dry_hours * HOUR_MICROS, measures=measures, tasks=tasks
+    )
     return events.drop("next_time")

@@ -11,8 +11,9 @@ from gaugelake.functions.measures import (
     summed_counts,
 )
 from gaugelake.functions.time import event_day, event_month
-from gaugelake.operators.series import along_slice, sliced, unbroken_runs
+from gaugelake.operators.series import along_slice, sliced, spread_slices, unbroken_runs
 from gaugelake.schemas import READING_KEY
+from gaugelake.sizing import tasks_for
 
 
 def missing_cube(good: DataFrame) -> DataFrame:
@@ -96,9 +97,11 @@ def outages(good: DataFrame) -> DataFrame:
     series = ["station", "datatype"]
     instants = good.groupBy(READING_KEY).agg(F.bool_and(is_missing()).alias("missing"))
     telling = F.col("missing") | F.lag("missing", default=True).over(along_slice(series))
-    thinned = sliced(instants).withColumn("telling", telling).where("telling")
+    tasks = tasks_for(good.sparkSession, good.count())
+    slices = spread_slices(sliced(instants), series, tasks)
+    thinned = slices.withColumn("telling", telling).where("telling")
     return (
-        unbroken_runs(thinned, series, state="missing")
+        unbroken_runs(thinned, series, state="missing", tasks=tasks)
         .where("missing")
         .drop("missing")
         .withColumnRenamed("next_time", "recovered_at")

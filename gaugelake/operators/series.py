@@ -33,6 +33,11 @@ def in_own_slice() -> Column:
     return F.col("slice") == day_number(F.col("micros"))
 
 
+def spread_slices(instants: DataFrame, series: list[str], tasks: int) -> DataFrame:
+    """Deal `sliced` rows out to so many tasks. Windows `along_slice` then need no other shuffle."""
+    return instants.repartition(tasks, *series, "slice")
+
+
 def along_slice(series: list[str]) -> WindowSpec:
     """A window over one slice of a series, in order of time."""
     return Window.partitionBy(*series, "slice").orderBy("micros")
@@ -58,6 +63,7 @@ def unbroken_runs(
     state: str | None = None,
     max_gap: int | None = None,
     measures: Mapping[str, Callable[[str], Column]] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Split each `sliced` series into maximal runs of consecutive instants.
 
@@ -67,7 +73,8 @@ def unbroken_runs(
     aggregate that can be applied to its own results, such as sum or max.
 
     Runs are first found within each slice. Only the pieces at the two ends of a slice can go on
-    in another, so at most two pieces per day meet in the step that joins them.
+    in another, so at most two pieces per day meet in the step that joins them. There may be as
+    many pieces as instants, so give that step the same number of ``tasks`` as `spread_slices`.
     """
     states = [state] if state else []
     folds = {"first_time": F.min, "last_time": F.max, "instants": F.sum, **(measures or {})}
@@ -109,9 +116,11 @@ def unbroken_runs(
     opens, closes = F.col("opens_slice"), F.col("closes_slice")
     in_lane = Window.partitionBy(*series, "lane").orderBy("first_time")
     next_time = F.when(closes, F.lead("first_time").over(in_lane)).otherwise(F.col("next_time"))
+    lanes = pieces.withColumn("lane", F.when(~opens & ~closes, F.col("slice")))
+    if tasks:
+        lanes = lanes.repartition(tasks, *series, "lane")
     return (
-        pieces.withColumn("lane", F.when(~opens & ~closes, F.col("slice")))
-        .withColumns({"joins": opens & follows_on(in_lane), "next_time": next_time})
+        lanes.withColumns({"joins": opens & follows_on(in_lane), "next_time": next_time})
         .withColumn("run", run_number(in_lane))
         .groupBy(*series, "lane", "run", *states)
         .agg(*folded, F.max_by("next_time", "last_time").alias("next_time"))

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from gaugelake import sizing
+from gaugelake.models.faults import suspect_readings
+from gaugelake.operators.rain import rain_spells
+from gaugelake.operators.reports import outages
 from gaugelake.plans.repair import upsert_readings
 from tests.samples import reading, readings, rows_of
 
@@ -63,3 +66,15 @@ def test_an_upsert_shuffles_its_rows_once_and_writes_few_files_from_small_tasks(
     days, tasks = 10, 2000 // TASK_ROWS
     assert lake.good.files().count() < days + tasks
     assert rows_of(lake.good.read(), "value", "candidates") == [(2, 2)] * 1000
+
+
+def test_the_runs_of_stuck_gauges_are_sought_in_small_tasks(written):
+    suspect_readings(gauges(1, 2))
+    (runs,) = [rows for rows in written if "octave" in rows.columns]
+    assert runs.count() == 1000 and largest_task(runs) <= 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("find_runs", [outages, rain_spells])
+def test_outages_and_rain_events_are_sought_in_small_tasks(find_runs):
+    runs = find_runs(gauges(1, 99999))
+    assert runs.count() == 500 and largest_task(runs) <= 2 * TASK_ROWS
