@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from gaugelake import sizing
 from gaugelake.models.faults import suspect_readings
+from gaugelake.operators.page_audit import overlapping_pages
 from gaugelake.operators.rain import rain_spells
 from gaugelake.operators.reports import outages
 from gaugelake.plans.repair import upsert_readings
-from tests.samples import reading, readings, rows_of
+from tests.samples import page, reading, readings, record, response, responses, rows_of
 
 TASK_ROWS = 100
 
@@ -78,3 +79,15 @@ def test_the_runs_of_stuck_gauges_are_sought_in_small_tasks(written):
 def test_outages_and_rain_events_are_sought_in_small_tasks(find_runs):
     runs = find_runs(gauges(1, 99999))
     assert runs.count() == 500 and largest_task(runs) <= 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("pages", [2, 4])
+def test_records_are_shuffled_once_for_overlaps_and_more_pages_get_more_tasks(written, pages):
+    landed = [
+        response(n, page(record(value=n), record(value=n + 1)), offset=1 + 1000 * n)
+        for n in range(pages)
+    ]
+    overlaps = overlapping_pages(responses(*landed))
+    of_records = [how for rows in (*written, overlaps) for how in shuffles(rows) if "date" in how]
+    assert len(of_records) == 1 and f", {pages * 1000 // TASK_ROWS})" in of_records[0]
+    assert rows_of(overlaps) == [(1, 1 + 1000 * n, 2, 1) for n in range(1, pages)]
